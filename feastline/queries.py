@@ -9,8 +9,10 @@ change tables also publish their output below the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feastline.operators import ledger
+from feastline.operators import accounts, catalog, ledger, reports
+from feastline.operators import bookings as booking_reads
 from feastline.sources.tables import Tables
 
 
@@ -45,8 +47,6 @@ def customer_total_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- accounts -------------------------------------------------------------
-from feastline.operators import accounts, bookings as booking_reads, catalog, reports  # noqa: E402
-
 
 def staff_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.staff_list(Tables(spark, tables_dir).users)
@@ -157,3 +157,211 @@ def staff_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.customer_dashboard(t.users, t.bookings, t.payments)
+
+
+# --- request log ----------------------------------------------------------
+from feastline.plans import checks
+from feastline.sources import requests as request_log
+
+
+def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_log.ingest(Tables(spark, tables_dir).api_requests)
+
+
+def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the log, write typed per-kind commands and the quarantine, report per seq."""
+    from feastline.session import run_dir
+
+    ing = _ingested(spark, tables_dir)
+    out = run_dir(spark, "ingest_requests")
+    request_log.write_ingested(ing, out)
+    return ing.select("seq", "ts", "actor_id", "kind", "accepted", "reason")
+
+
+def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    auth = checks.authorize(request_log.accepted(request_log.ingest(t.api_requests)), t.users)
+    return auth.select("seq", "kind", "actor_role", "allowed", F.col("auth_reason").alias("reason"))
+
+
+def validate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.validate_accounts(request_log.accepted(_ingested(spark, tables_dir)))
+
+
+def validate_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.validate_commands(request_log.accepted(_ingested(spark, tables_dir)))
+
+
+def normalize_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.normalize_fields(request_log.accepted(_ingested(spark, tables_dir)))
+
+
+# --- batch jobs that change tables --------------------------------------------
+from feastline.plans import accounts as account_jobs
+from feastline.plans import bookings as booking_jobs
+from feastline.plans import catalog as catalog_jobs
+from feastline.plans.store import BatchResult, SnapshotStore, publish_result
+from feastline.session import run_dir
+
+
+def _publish(spark: SparkSession, tables_dir: str, name: str, result: BatchResult, batch_id: int = 1) -> DataFrame:
+    store = SnapshotStore(spark, run_dir(spark, name), tables_dir)
+    return publish_result(store, batch_id, result, name)
+
+
+def register_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = account_jobs.register_customers(request_log.ingest(t.api_requests), t.users, t.notifications)
+    return _publish(spark, tables_dir, "register_customers", res)
+
+
+def create_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = account_jobs.create_users(request_log.ingest(t.api_requests), t.users, t.notifications)
+    return _publish(spark, tables_dir, "create_users", res)
+
+
+def notify_admins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications for every customer account created by the log's requests."""
+    t = Tables(spark, tables_dir)
+    ing = request_log.ingest(t.api_requests)
+    created = account_jobs._created(ing, t.users)
+    new_customers = created.where(F.col("reason").isNull() & (F.col("role") == "customer")).select(
+        "seq", "ts", F.try_variant_get("v", "$.firstname", "string").alias("firstname"),
+        F.try_variant_get("v", "$.lastname", "string").alias("lastname"),
+    )
+    notes = account_jobs.notify_admins(new_customers, t.users, t.notifications)
+    res = BatchResult(output=notes, appends={"notifications": notes.drop("seq")})
+    return _publish(spark, tables_dir, "notify_admins", res)
+
+
+def unused_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    cand = account_jobs.account_candidates(request_log.ingest(t.api_requests), t.users)
+    return account_jobs.unused_emails(cand, t.users)
+
+
+def verify_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = account_jobs.verify_customers(request_log.ingest(t.api_requests), t.users, t.verification_logs)
+    return _publish(spark, tables_dir, "verify_customers", res)
+
+
+def set_account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = account_jobs.set_account_status(request_log.ingest(t.api_requests), t.users)
+    return _publish(spark, tables_dir, "set_account_status", res)
+
+
+def update_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = account_jobs.update_profiles(request_log.ingest(t.api_requests), t.users)
+    return _publish(spark, tables_dir, "update_profiles", res)
+
+
+def last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = account_jobs.last_write_wins(request_log.ingest(t.api_requests), t.users)
+    return _publish(spark, tables_dir, "last_write_wins", res)
+
+
+def resolve_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return account_jobs.resolve_logins(request_log.ingest(t.api_requests), t.users)
+
+
+def user_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    logins = account_jobs.login_requests(request_log.ingest(t.api_requests)).where(
+        F.col("email").isNotNull() & (F.col("email") != "")
+    )
+    return accounts.user_by_email(t.users, logins)
+
+
+def user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    ids = t.api_requests.select(F.col("actor_id").alias("user_id"))
+    return accounts.user_profile(t.users, ids)
+
+
+def customer_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_jobs.customer_numbers(Tables(spark, tables_dir).users)
+
+
+def backfill_customer_no(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    filled = account_jobs.backfill_customer_no(t.users)
+    res = BatchResult(output=filled.select("user_id", "customer_no", "role", "created_at"), tables={"users": filled})
+    return _publish(spark, tables_dir, "backfill_customer_no", res)
+
+
+def backfill_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    filled = catalog.backfill_images(t.services)
+    res = BatchResult(output=filled.select("service_id", "service_name", "image_url"), tables={"services": filled})
+    return _publish(spark, tables_dir, "backfill_images", res)
+
+
+def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking ids for the log's create_booking requests, above the current maximum."""
+    from feastline.operators.common import with_scalars
+    from feastline.operators.ordering import dense_keys
+
+    t = Tables(spark, tables_dir)
+    seqs = request_log.dedupe(t.api_requests).where(F.col("kind") == "create_booking").select("seq")
+    start = t.bookings.agg(F.coalesce(F.max("booking_id"), F.lit(0)).cast("bigint").alias("_max"))
+    return dense_keys(with_scalars(seqs, start), [F.col("seq")], F.col("_max"), "booking_id").select(
+        "seq", "booking_id"
+    )
+
+
+def create_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = catalog_jobs.create_categories(request_log.ingest(t.api_requests), t.service_categories, t.users)
+    return _publish(spark, tables_dir, "create_categories", res)
+
+
+def create_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = catalog_jobs.create_services(request_log.ingest(t.api_requests), t.services, t.service_categories, t.users)
+    return _publish(spark, tables_dir, "create_services", res)
+
+
+def update_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = catalog_jobs.update_services(request_log.ingest(t.api_requests), t.services, t.service_categories, t.users)
+    return _publish(spark, tables_dir, "update_services", res)
+
+
+def price_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = booking_jobs.price_items(request_log.ingest(t.api_requests), t.services)
+    return _publish(spark, tables_dir, "price_items", res)
+
+
+def create_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = booking_jobs.create_bookings(
+        request_log.ingest(t.api_requests), t.users, t.services, t.bookings, t.booking_items
+    )
+    return _publish(spark, tables_dir, "create_bookings", res)
+
+
+def add_booking_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = booking_jobs.add_booking_items(
+        request_log.ingest(t.api_requests), t.users, t.services, t.bookings, t.booking_items
+    )
+    return _publish(spark, tables_dir, "add_booking_items", res)
+
+
+def update_booking_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = booking_jobs.update_booking_status(request_log.ingest(t.api_requests), t.users, t.bookings)
+    return _publish(spark, tables_dir, "update_booking_status", res)
+
+
+def record_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    res = booking_jobs.record_payments(request_log.ingest(t.api_requests), t.users, t.bookings, t.payments)
+    return _publish(spark, tables_dir, "record_payments", res)
