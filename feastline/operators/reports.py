@@ -188,3 +188,38 @@ from bookings b join users u on u.user_id = b.customer_id
 where b.status not in ('completed', 'cancelled')
 order by b.event_date, b.booking_id limit 10
 """
+
+
+def booking_detail(bookings: DataFrame, users: DataFrame, items: DataFrame, services: DataFrame,
+                   payments: DataFrame) -> DataFrame:
+    """Each booking's detail page: header, lines and payments nested, paid and floored balance.
+
+    Lines and payments are collected per booking separately, then joined to the
+    header, so neither multiplies the other; missing children are empty arrays.
+    """
+    from feastline.operators.bookings import booking_header, booking_lines, booking_payments
+    from feastline.operators.ledger import booking_balance
+
+    header = booking_header(bookings, users)
+    line_fields = ["item_id", "service_id", "service_name", "unit", "quantity", "unit_price", "subtotal"]
+    pay_fields = ["payment_id", "amount_paid", "payment_method", "reference_no", "recorded_by", "payment_date",
+                  "recorded_by_firstname", "recorded_by_lastname"]
+    lines = booking_lines(items, services).groupBy("booking_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", *line_fields))).alias("_l")
+    )
+    pays = booking_payments(payments, users).groupBy("booking_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", *pay_fields))).alias("_p")
+    )
+    bal = booking_balance(bookings, payments)
+    j = header.join(lines, "booking_id", "left").join(pays, "booking_id", "left").join(bal, "booking_id", "left")
+    larr = F.transform("_l", lambda x: F.struct(*[x[f].alias(f) for f in line_fields]))
+    parr = F.transform("_p", lambda x: F.struct(*[x[f].alias(f) for f in pay_fields]))
+    ltype = "array<struct<item_id:bigint,service_id:bigint,service_name:string,unit:string,quantity:int,unit_price:decimal(10,2),subtotal:decimal(10,2)>>"
+    ptype = "array<struct<payment_id:bigint,amount_paid:decimal(10,2),payment_method:string,reference_no:string,recorded_by:bigint,payment_date:timestamp_ntz,recorded_by_firstname:string,recorded_by_lastname:string>>"
+    return j.select(
+        *header.columns,
+        F.coalesce(larr, F.array().cast(ltype)).alias("items"),
+        F.coalesce(parr, F.array().cast(ptype)).alias("payments"),
+        "total_paid",
+        "balance",
+    )

@@ -365,3 +365,123 @@ def record_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     res = booking_jobs.record_payments(request_log.ingest(t.api_requests), t.users, t.bookings, t.payments)
     return _publish(spark, tables_dir, "record_payments", res)
+
+
+# --- integrity ------------------------------------------------------------
+from feastline.operators import integrity
+from feastline.schema import STATE_TABLES
+
+
+def _state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {name: t[name] for name in STATE_TABLES}
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_domains(_state(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_unique(_state(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_state(spark, tables_dir))
+
+
+def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.integrity_report(_state(spark, tables_dir))
+
+
+def quarantine_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each table's clean and quarantined rows; report the counts."""
+    import os
+
+    tables = _state(spark, tables_dir)
+    out = run_dir(spark, "quarantine_tables")
+    for name in STATE_TABLES:
+        clean, held = integrity.quarantine(tables, name)
+        clean.write.parquet(os.path.join(out, "clean", name))
+        held.write.parquet(os.path.join(out, "quarantined", name))
+    rows = []
+    for name in STATE_TABLES:
+        c = spark.read.parquet(os.path.join(out, "clean", name)).groupBy().count()
+        q = spark.read.parquet(os.path.join(out, "quarantined", name)).groupBy().count()
+        rows.append(
+            c.select(F.col("count").alias("clean_rows")).join(q.select(F.col("count").alias("quarantined_rows")))
+            .select(F.lit(name).alias("table_name"), "clean_rows", "quarantined_rows")
+        )
+    result = rows[0]
+    for r in rows[1:]:
+        result = result.unionByName(r)
+    return result
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete rejected customers with their dependants; publish one snapshot; report counts."""
+    tables = _state(spark, tables_dir)
+    doomed = tables["users"].where((F.col("role") == "customer") & (F.col("account_status") == "rejected")).select("user_id")
+    after = integrity.cascade_delete(tables, doomed)
+    store = SnapshotStore(spark, run_dir(spark, "cascade_delete"), tables_dir)
+    return store.publish(1, after)
+
+
+# --- lake jobs --------------------------------------------------------------
+from feastline.plans import startup
+from feastline.sources import json_out
+from feastline.sources.tables import load_tables as _load_tables
+
+
+def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_tables(spark, tables_dir)
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the tables as one batch (twice: the repeat is a no-op) and report what readers see."""
+    from feastline.schema import APPEND_ONLY
+
+    tables = _state(spark, tables_dir)
+    store = SnapshotStore(spark, run_dir(spark, "publish_snapshot"), None)
+    replaced = {k: v for k, v in tables.items() if k not in APPEND_ONLY}
+    appended = {k: v for k, v in tables.items() if k in APPEND_ONLY}
+    store.publish(1, replaced, appended)
+    return store.publish(1, replaced, appended)
+
+
+def startup_init(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return startup.startup_init(spark, tables_dir, run_dir(spark, "startup_init"))
+
+
+def seed_if_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed the catalog and users only where empty; write seeded tables; report counts."""
+    tables = _state(spark, tables_dir)
+    seeded = catalog_jobs.seed_if_empty(tables, startup.default_seeds(spark))
+    names = ["service_categories", "services", "users"]
+    store = SnapshotStore(spark, run_dir(spark, "seed_if_empty"), tables_dir)
+    counts = store.publish(1, {n: seeded[n] for n in names})
+    return counts.where(F.col("table_name").isin(names))
+
+
+def booking_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.booking_detail(t.bookings, t.users, t.booking_items, t.services, t.payments)
+
+
+def export_json_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each booking's detail as a JSON document and return (booking_id, json)."""
+    import os
+
+    docs = json_out.to_documents(booking_detail(spark, tables_dir), "booking_id")
+    out = os.path.join(run_dir(spark, "export_json_results"), "documents")
+    docs.write.parquet(out)
+    written = spark.read.parquet(out)
+    json_out.write_documents(written, out + "_text")
+    return written
+
+
+def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feastline.sources.tables import table_path
+    from feastline.streaming.ledger import run_stream_ledger
+
+    t = Tables(spark, tables_dir)
+    return run_stream_ledger(spark, table_path(tables_dir, "payments"), t.bookings, run_dir(spark, "stream_ledger"))
