@@ -465,3 +465,10 @@ def customer_numbers(users: DataFrame) -> DataFrame:
     )
 
 
+
+
+def create_accounts(ingested: DataFrame, users: DataFrame, notifications: DataFrame) -> BatchResult:
+    """All account-creating kinds at once, on one shared id sequence."""
+    return _creation_result(
+        ingested, users, notifications, checks.CREATING_KINDS, ["seq", "user_id", "role", "account_status"]
+    )

@@ -485,3 +485,12 @@ def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return run_stream_ledger(spark, table_path(tables_dir, "payments"), t.bookings, run_dir(spark, "stream_ledger"))
+
+
+def stream_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feastline.sources.tables import table_path
+    from feastline.streaming.requests import run_stream_requests
+
+    return run_stream_requests(
+        spark, table_path(tables_dir, "api_requests"), tables_dir, run_dir(spark, "stream_requests")
+    )
