@@ -155,7 +155,8 @@ def _created(ingested: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _creation_result(ingested, users, notifications, kinds: list[str], report: list[str]) -> BatchResult:
-    created = _created(ingested, users).where(F.col("kind").isin(kinds))
+    # Pinned once: the report, the new users, the notifications and the rejects all read it.
+    created = _created(ingested, users).where(F.col("kind").isin(kinds)).checkpoint(eager=True)
     acc = created.where(F.col("reason").isNull())
     new_users = _new_user_rows(acc)
     customers = acc.where(F.col("role") == "customer").select(

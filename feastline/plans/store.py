@@ -45,6 +45,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root
         self.base_dir = base_dir
+        self._known: tuple[list[int], dict[str, list[str]]] | None = None
 
     def _manifests(self) -> DataFrame | None:
         try:
@@ -52,21 +53,27 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
+    def _load(self) -> tuple[list[int], dict[str, list[str]]]:
+        """Published batch ids and the latest manifest, read once per publish."""
+        if self._known is None:
+            m = self._manifests()
+            paths = {t: [table_path(self.base_dir, t)] for t in STATE_TABLES} if self.base_dir else {}
+            batches: list[int] = []
+            if m is not None:
+                rows = m.collect()
+                batches = sorted({r["batch"] for r in rows})
+                if batches:
+                    for r in rows:
+                        if r["batch"] == batches[-1]:
+                            paths[r["table_name"]] = list(r["paths"])
+            self._known = (batches, paths)
+        return self._known
+
     def published_batches(self) -> list[int]:
-        m = self._manifests()
-        if m is None:
-            return []
-        return sorted(r[0] for r in m.select("batch").distinct().collect())
+        return list(self._load()[0])
 
     def current_paths(self) -> dict[str, list[str]]:
-        m = self._manifests()
-        paths = {t: [table_path(self.base_dir, t)] for t in STATE_TABLES} if self.base_dir else {}
-        if m is not None:
-            latest = m.agg(F.max("batch")).first()[0]
-            if latest is not None:
-                for row in m.where(F.col("batch") == latest).collect():
-                    paths[row["table_name"]] = list(row["paths"])
-        return paths
+        return dict(self._load()[1])
 
     def read(self, name: str) -> DataFrame:
         paths = self.current_paths().get(name)
@@ -83,6 +90,7 @@ class SnapshotStore:
         appends = appends or {}
         if batch_id in self.published_batches():
             return self.counts()
+        self._known = None
         current = self.current_paths()
         new_paths = dict(current)
         for name, df in tables.items():
@@ -101,13 +109,15 @@ class SnapshotStore:
             [(name, paths) for name, paths in sorted(new_paths.items())], MANIFEST_SCHEMA
         )
         manifest.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, "_manifests", f"batch={batch_id}"))
+        self._known = None
         return self.counts()
 
     def counts(self) -> DataFrame:
         """(table_name, rows) of what readers see now."""
         out = None
+        paths = self.current_paths()
         for name in STATE_TABLES:
-            if name not in self.current_paths():
+            if name not in paths:
                 continue
             one = self.read(name).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
             out = one if out is None else out.unionByName(one)

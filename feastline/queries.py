@@ -494,3 +494,9 @@ def stream_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stream_requests(
         spark, table_path(tables_dir, "api_requests"), tables_dir, run_dir(spark, "stream_requests")
     )
+
+
+def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feastline.streaming.requests import replay_requests as _replay
+
+    return _replay(spark, tables_dir, run_dir(spark, "replay_requests"))
