@@ -213,3 +213,51 @@ def cascade_delete(tables: dict[str, DataFrame], doomed_users: DataFrame) -> dic
     pays = drop_by(tables["payments"], "booking_id", removed_bookings, "booking_id")
     out["payments"] = drop_by(pays, "recorded_by", gone, "user_id")
     return out
+
+
+def _domains_sql() -> str:
+    parts = []
+    for name in STATE_TABLES:
+        key = PRIMARY_KEY[name]
+        for c in SCHEMAS[name].fieldNames():
+            if c in REQUIRED_COLUMNS[name]:
+                parts.append(f"select '{name}' as table_name, {key}::bigint as row_key, '{c}' as column_name, "
+                             f"'null' as rule from {name} where {c} is null")
+            if (name, c) in ENUMS:
+                domain = ", ".join(f"'{v}'" for v in ENUMS[(name, c)])
+                parts.append(f"select '{name}', {key}::bigint, '{c}', 'enum' from {name} "
+                             f"where {c} is not null and {c} not in ({domain})")
+            if (name, c) in MAX_LENGTH:
+                parts.append(f"select '{name}', {key}::bigint, '{c}', 'length' from {name} "
+                             f"where length({c}) > {MAX_LENGTH[(name, c)]}")
+    return "\nunion all\n".join(parts)
+
+
+def _unique_sql() -> str:
+    parts = []
+    for name in STATE_TABLES:
+        key = PRIMARY_KEY[name]
+        parts.append(f"select '{name}' as table_name, '{key}' as column_name, {key}::varchar as value, "
+                     f"count(*)::bigint as rows from {name} where {key} is not null group by 3 having count(*) > 1")
+        for t, c in UNIQUE_TEXT:
+            if t == name:
+                parts.append(f"select '{name}', '{c}', rtrim(lower({c}), ' '), count(*)::bigint from {name} "
+                             f"where {c} is not null group by 3 having count(*) > 1")
+    return "\nunion all\n".join(parts)
+
+
+def _foreign_keys_sql() -> str:
+    parts = []
+    for table, column, parent, parent_key, _ in REFERENCES:
+        parts.append(
+            f"select '{table}.{column}' as reference, c.{PRIMARY_KEY[table]}::bigint as row_key, "
+            f"c.{column}::bigint as value from {table} c where c.{column} is not null and not exists "
+            f"(select 1 from {parent} p where p.{parent_key} = c.{column})"
+        )
+    return "\nunion all\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect), generated from the same constraint metadata.
+CHECK_DOMAINS_SQL = _domains_sql()
+CHECK_UNIQUE_SQL = _unique_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()

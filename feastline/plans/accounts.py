@@ -473,3 +473,23 @@ def create_accounts(ingested: DataFrame, users: DataFrame, notifications: DataFr
     return _creation_result(
         ingested, users, notifications, checks.CREATING_KINDS, ["seq", "user_id", "role", "account_status"]
     )
+
+
+# Reference SQL (DuckDB dialect) for the numbering jobs.
+CUSTOMER_NUMBER_SQL = """
+select user_id,
+       case when customer_no is not null and customer_no <> '' then customer_no
+            else 'CUST-' || year(created_at) || '-' || case when user_id < 1000 then lpad(user_id::varchar, 4, '0')
+                                                             else user_id::varchar end end as customer_no
+from users where role = 'customer'
+"""
+
+BACKFILL_CUSTOMER_NO_SQL = """
+select user_id,
+       case when role = 'customer' and customer_no is null
+            then 'CUST-' || year(created_at) || '-' || case when user_id < 1000 then lpad(user_id::varchar, 4, '0')
+                                                            else user_id::varchar end
+            else customer_no end as customer_no,
+       role, created_at
+from users
+"""
