@@ -49,9 +49,11 @@ def ordered_scan(
     n = _partitions(df, partitions)
     tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
     base = df.select("*", *[expr.alias(tmp[name]) for name, expr in sums.items()])
-    # The partition id is pinned by a checkpoint, so the ranks, the boundary
-    # statistics and any re-execution after a lost executor all see one
-    # partitioning rather than re-sampling the range bounds.
+    # The partition id is pinned by a checkpoint of the range-partitioned
+    # frame. Re-running the exchange in each branch is not safe: the optimizer
+    # may push a branch's filters below it, which changes the sampled bounds.
+    # Pinned, the ranks, the boundary statistics and any re-run after a lost
+    # executor all see one partitioning.
     shared_dir(df.sparkSession)
     ranged = (
         base.repartitionByRange(n, *[F.col(g) for g in group], *order)

@@ -85,6 +85,8 @@ def creation_outcome(ingested: DataFrame, users: DataFrame) -> DataFrame:
         F.coalesce(F.col("_no_held"), F.lit(False)) | (F.col("seq") != F.col("_no_first"))
     )
     c = c.withColumn("reason", F.coalesce(F.col("reason"), F.when(no_taken, F.lit("customer_no_taken"))))
+    # Pinned once: both the accepted and the rejected branches read it.
+    c = c.checkpoint(eager=True)
     ok = with_scalars(c.where(F.col("reason").isNull()), _max_key(users, "user_id", "_max_user"))
     numbered = dense_keys(ok, [F.col("seq")], F.col("_max_user"), "user_id")
     return numbered.unionByName(c.where(F.col("reason").isNotNull()), allowMissingColumns=True)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from feastline.plans.parallel import run_all
 from feastline.schema import APPEND_ONLY, PRIMARY_KEY, SCHEMAS, STATE_TABLES
 from feastline.sources.tables import table_path
 
@@ -93,9 +94,11 @@ class SnapshotStore:
         self._known = None
         current = self.current_paths()
         new_paths = dict(current)
+        writes = []
         for name, df in tables.items():
             target = os.path.join(self.root, name, f"batch={batch_id}")
-            df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(target)
+            out = df.select(*SCHEMAS[name].fieldNames())
+            writes.append(lambda out=out, target=target: out.write.mode("overwrite").parquet(target))
             new_paths[name] = [target]
         for name, df in appends.items():
             assert name in APPEND_ONLY, f"{name} is not append-only"
@@ -103,8 +106,10 @@ class SnapshotStore:
             stored = self.read(name).select(key)
             delta = df.select(*SCHEMAS[name].fieldNames()).join(stored, key, "left_anti")
             target = os.path.join(self.root, name, f"batch={batch_id}")
-            delta.write.mode("overwrite").parquet(target)
+            writes.append(lambda delta=delta, target=target: delta.write.mode("overwrite").parquet(target))
             new_paths[name] = list(current.get(name, [])) + [target]
+        # Table folders first, all side by side; the manifest last, as the commit point.
+        run_all(writes)
         manifest = self.spark.createDataFrame(
             [(name, paths) for name, paths in sorted(new_paths.items())], MANIFEST_SCHEMA
         )
@@ -126,11 +131,12 @@ class SnapshotStore:
 
 def publish_result(store: SnapshotStore, batch_id: int, result: BatchResult, name: str) -> DataFrame:
     """Publish a job's tables, write its rejects and report, and return the report as written."""
-    store.publish(batch_id, result.tables, result.appends)
     spark = store.spark
     base = os.path.join(store.root, "_results", name, f"batch={batch_id}")
-    if result.rejects is not None:
-        result.rejects.write.mode("overwrite").parquet(os.path.join(base, "rejects"))
     out = os.path.join(base, "output")
-    result.output.write.mode("overwrite").parquet(out)
+    side = [lambda: result.output.write.mode("overwrite").parquet(out)]
+    if result.rejects is not None:
+        side.append(lambda: result.rejects.write.mode("overwrite").parquet(os.path.join(base, "rejects")))
+    run_all(side)
+    store.publish(batch_id, result.tables, result.appends)
     return spark.read.parquet(out)

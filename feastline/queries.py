@@ -397,23 +397,23 @@ def quarantine_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each table's clean and quarantined rows; report the counts."""
     import os
 
+    from feastline.operators.common import with_scalars
+    from feastline.plans.parallel import run_all
+
     tables = _state(spark, tables_dir)
     out = run_dir(spark, "quarantine_tables")
+    writes = []
     for name in STATE_TABLES:
         clean, held = integrity.quarantine(tables, name)
-        clean.write.parquet(os.path.join(out, "clean", name))
-        held.write.parquet(os.path.join(out, "quarantined", name))
-    rows = []
+        writes.append(lambda clean=clean, name=name: clean.write.parquet(os.path.join(out, "clean", name)))
+        writes.append(lambda held=held, name=name: held.write.parquet(os.path.join(out, "quarantined", name)))
+    run_all(writes)
+    result = None
     for name in STATE_TABLES:
-        c = spark.read.parquet(os.path.join(out, "clean", name)).groupBy().count()
-        q = spark.read.parquet(os.path.join(out, "quarantined", name)).groupBy().count()
-        rows.append(
-            c.select(F.col("count").alias("clean_rows")).join(q.select(F.col("count").alias("quarantined_rows")))
-            .select(F.lit(name).alias("table_name"), "clean_rows", "quarantined_rows")
-        )
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
+        c = spark.read.parquet(os.path.join(out, "clean", name)).agg(F.count(F.lit(1)).alias("clean_rows"))
+        q = spark.read.parquet(os.path.join(out, "quarantined", name)).agg(F.count(F.lit(1)).alias("quarantined_rows"))
+        one = with_scalars(c, q).select(F.lit(name).alias("table_name"), "clean_rows", "quarantined_rows")
+        result = one if result is None else result.unionByName(one)
     return result
 
 

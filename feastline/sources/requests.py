@@ -112,14 +112,18 @@ def write_ingested(ingested: DataFrame, out_dir: str) -> dict[str, str]:
 
     Returns the folder of each written table.
     """
+    from feastline.plans.parallel import run_all
+
     paths = {}
+    writes = []
     for kind in KINDS:
         p = os.path.join(out_dir, "commands", kind)
-        typed_commands(ingested, kind).write.mode("errorifexists").parquet(p)
+        typed = typed_commands(ingested, kind)
+        writes.append(lambda typed=typed, p=p: typed.write.mode("errorifexists").parquet(p))
         paths[kind] = p
     q = os.path.join(out_dir, "quarantine")
-    ingested.where(~F.col("accepted")).select("seq", "ts", "actor_id", "kind", "body", "reason").write.mode(
-        "errorifexists"
-    ).parquet(q)
+    held = ingested.where(~F.col("accepted")).select("seq", "ts", "actor_id", "kind", "body", "reason")
+    writes.append(lambda: held.write.mode("errorifexists").parquet(q))
     paths["quarantine"] = q
+    run_all(writes)
     return paths
