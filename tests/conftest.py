@@ -44,3 +44,10 @@ def sf_mid():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def sample(spark, tmp_path_factory):
+    from tests.golden import write_sample
+
+    return write_sample(spark, str(tmp_path_factory.mktemp("golden")))
