@@ -76,11 +76,12 @@ def booking_header(bookings: DataFrame, users: DataFrame) -> DataFrame:
 def booking_lines(items: DataFrame, services: DataFrame) -> DataFrame:
     """Stored lines with the service's current name and unit, by item_id within the booking.
 
-    The catalog is small and does not grow with bookings, so it is broadcast.
+    The catalog is small and does not grow with bookings, so the planner's
+    size check broadcasts it; a hot service then costs no shuffle skew.
     """
     svc = services.select("service_id", "service_name", "unit")
     lines = items.select("item_id", "booking_id", "service_id", "quantity", "unit_price", "subtotal").join(
-        F.broadcast(svc), "service_id", "inner"
+        svc, "service_id", "inner"
     )
     ranked = ordered_scan(lines, [F.col("item_id")], group=["booking_id"])
     return ranked.select(

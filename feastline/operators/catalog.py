@@ -1,7 +1,9 @@
 """The catalog: category and service lists, the public catalog, placeholder images.
 
-Categories and services are small tables that do not grow with bookings, so
-they are broadcast into joins and ranked with plain windows.
+Categories and services are small tables that do not grow with bookings: the
+planner's size check broadcasts them into joins (falling back to a shuffle
+join if they ever grow past the threshold), and they are ranked with plain
+windows.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def category_list(categories: DataFrame) -> DataFrame:
 def service_list(services: DataFrame, categories: DataFrame) -> DataFrame:
     """Every service whose category exists, with the category name, by id."""
     cats = categories.select("category_id", "category_name")
-    s = services.join(F.broadcast(cats), "category_id", "inner")
+    s = services.join(cats, "category_id", "inner")
     w = Window.orderBy("service_id")
     return s.select(
         F.row_number().over(w).alias("position"),
@@ -54,7 +56,7 @@ def active_catalog(services: DataFrame, categories: DataFrame) -> DataFrame:
         "service_id", "category_id", "service_name", F.col("description").alias("service_description"),
         "base_price", "unit", "image_url",
     )
-    joined = s.join(F.broadcast(cats), "category_id", "inner")
+    joined = s.join(cats, "category_id", "inner")
     w = Window.orderBy(*catalog_order())
     return joined.select(
         F.row_number().over(w).alias("position"),

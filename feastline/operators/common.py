@@ -37,13 +37,13 @@ def lookup(
 
 
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df``.
+    """Attach the columns of a one-row frame (a global aggregate) to every row.
 
-    Runs as an equi-join on a constant key, so the one-row side is broadcast.
+    The frame becomes one scalar subquery of a struct: it is computed once and
+    its value is inlined into the projection, with no join.
     """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one", "left"
-    ).drop("_one")
+    value = scalars.select(F.struct(*scalars.columns).alias("_s")).scalar()
+    return df.withColumn("_s", value).select(*df.columns, *[F.col(f"_s.{c}").alias(c) for c in scalars.columns])
 
 
 def zero_money(c: Column, type_: str = "decimal(20,2)") -> Column:

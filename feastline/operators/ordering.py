@@ -105,14 +105,37 @@ def ordered_scan(
     return joined.select(*out_cols)
 
 
+# Width of the seq buckets used to number new rows; a bucket holds at most
+# this many distinct values of the leading key.
+KEY_BUCKET = 1 << 17
+
+
 def dense_keys(
-    df: DataFrame, order: Sequence[Column], start: Column | int, name: str, partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    start: Column | int,
+    name: str,
+    partitions: int | None = None,
+    bucket_width: int = KEY_BUCKET,
 ) -> DataFrame:
     """Number rows start+1, start+2, ... in ``order``, the same on every layout.
 
-    ``start`` is usually a one-row aggregate such as the current maximum key,
-    passed as a literal or as a column of a one-row frame joined beforehand.
+    ``order`` must begin with an ascending integer column (such as ``seq``)
+    and make rows unique. Rows are numbered inside fixed-width buckets of that
+    column, which a plain hash exchange spreads over the tasks, and each
+    bucket adds the row counts of the buckets before it. The bucket-count
+    table has one row per non-empty bucket. ``start`` is usually the current
+    maximum key, as a literal or as a column attached beforehand.
     """
-    ranked = ordered_scan(df, order, group=(), position="_rank", partitions=partitions)
+    lead = order[0]
+    bucket = F.floor(lead / F.lit(bucket_width)).cast("bigint")
+    b = df.withColumn("_bucket", bucket)
+    local = b.withColumn("_lrank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     start_col = F.lit(start) if isinstance(start, int) else start
-    return ranked.withColumn(name, (start_col + F.col("_rank")).cast("bigint")).drop("_rank")
+    joined = local.join(offsets, "_bucket", "inner")
+    return joined.withColumn(name, (start_col + F.col("_off") + F.col("_lrank")).cast("bigint")).drop(
+        "_bucket", "_lrank", "_off"
+    )

@@ -47,6 +47,16 @@ def test_dense_keys_are_dense_and_start_above(spark):
     assert [r.seq for r in out] == [3, 5, 17, 40, 99]
 
 
+def test_dense_keys_across_many_buckets_match_row_number(spark):
+    rnd = random.Random(3)
+    seqs = rnd.sample(range(1, 200000), 2000)
+    rows = [(s, p) for s in seqs for p in range(1, rnd.randint(1, 3) + 1)]
+    df = spark.createDataFrame(rows, "seq long, pos int")
+    got = dense_keys(df, [F.col("seq"), F.col("pos")], 7, "k", bucket_width=64)
+    want = df.select("*", (F.row_number().over(Window.orderBy("seq", "pos")) + 7).cast("bigint").alias("k"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, g long")
     assert ordered_scan(df, [F.col("id")], group=["g"]).count() == 0
