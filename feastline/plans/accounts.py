@@ -118,17 +118,18 @@ def _new_user_rows(acc: DataFrame) -> DataFrame:
 def notify_admins(new_customers: DataFrame, users: DataFrame, notifications: DataFrame) -> DataFrame:
     """One notification per new customer and admin, numbered by (seq, admin id).
 
-    Every new customer is paired with every admin, as the review queue needs;
-    the admins are a handful of accounts, broadcast to the customers.
+    Every new customer is paired with every admin, as the review queue needs.
+    The admins' ids travel as one sorted array in a scalar subquery and are
+    exploded next to each customer, so the customers never move.
     """
-    admins = users.where(F.col("role") == "admin").select(F.col("user_id").alias("admin_id"), F.lit(1).alias("_one"))
-    pairs = new_customers.select("seq", "ts", "firstname", "lastname", F.lit(1).alias("_one")).join(
-        F.broadcast(admins), "_one"
+    admin_ids = users.where(F.col("role") == "admin").agg(F.array_sort(F.collect_set("user_id")).alias("ids"))
+    pairs = new_customers.select(
+        "seq", "ts", "firstname", "lastname", F.explode(admin_ids.scalar()).alias("user_id")
     )
     msg = F.concat(F.lit('New customer account "'), F.col("firstname"), F.lit(" "), F.col("lastname"),
                    F.lit('" awaiting verification.'))
     rows = with_scalars(
-        pairs.select("seq", F.col("admin_id").alias("user_id"), msg.alias("message"), F.col("ts").alias("created_at")),
+        pairs.select("seq", "user_id", msg.alias("message"), F.col("ts").alias("created_at")),
         _max_key(notifications, "notification_id", "_max_n"),
     )
     numbered = dense_keys(rows, [F.col("seq"), F.col("user_id")], F.col("_max_n"), "notification_id")
