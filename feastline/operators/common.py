@@ -48,3 +48,14 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
 
 def zero_money(c: Column, type_: str = "decimal(20,2)") -> Column:
     return F.coalesce(c, F.lit(0).cast(type_))
+
+
+def latest_per(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """The row with the highest ``order`` value per key.
+
+    A ``max_by`` aggregate combines partially on the map side, so a key named
+    by a large share of the rows still costs one small row per task.
+    """
+    others = [c for c in df.columns if c != key]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"))
+    return latest.select(key, *[F.col(f"_last.{c}").alias(c) for c in others])

@@ -8,7 +8,7 @@ returns a BatchResult: the report rows, the replaced or appended tables, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feastline.functions import json as J
@@ -16,7 +16,7 @@ from feastline.functions.ids import customer_number
 from feastline.functions.numbers import leading_int, leading_long
 from feastline.functions.text import fold, strip_ws
 from feastline.operators.accounts import eligibility_columns
-from feastline.operators.common import with_scalars
+from feastline.operators.common import latest_per, with_scalars
 from feastline.operators.ordering import dense_keys
 from feastline.plans import checks
 from feastline.plans.store import BatchResult
@@ -34,12 +34,6 @@ def _max_key(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias(alias))
 
 
-def _latest_per(df: DataFrame, key: str) -> DataFrame:
-    """The row with the highest seq per key (requests per target are few)."""
-    w = Window.partitionBy(key).orderBy(F.col("seq").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 # --- emails -----------------------------------------------------------------
 def account_candidates(ingested: DataFrame, users: DataFrame) -> DataFrame:
     """Account-creating requests with their authorization and validation reason."""
@@ -227,7 +221,7 @@ def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) ->
         F.coalesce(J.text(F.col("v"), "remarks"), F.lit("")).alias("remarks"),
         F.col("ts").cast(TS).alias("action_date"),
     )
-    decisions = _latest_per(
+    decisions = latest_per(
         ok.where(F.col("target_role") == "customer").select(
             "seq", "ts", "target_id", action.alias("action"), J.text(F.col("v"), "password").alias("new_password")
         ),
@@ -297,7 +291,7 @@ def status_requests(ingested: DataFrame, users: DataFrame) -> DataFrame:
 def set_account_status(ingested: DataFrame, users: DataFrame) -> BatchResult:
     """Set (not toggle) account statuses; the latest valid request per user wins."""
     reqs = status_requests(ingested, users)
-    latest = _latest_per(reqs.where(F.col("reason").isNull()), "target_id").select(
+    latest = latest_per(reqs.where(F.col("reason").isNull()), "target_id").select(
         F.col("target_id").alias("user_id"), F.col("new_status").alias("account_status"), "ts"
     )
     updated = apply_user_changes(users, latest)
@@ -343,7 +337,7 @@ PROFILE_COLUMNS = ["firstname", "middlename", "lastname", "gender", "age", "cont
 def update_profiles(ingested: DataFrame, users: DataFrame) -> BatchResult:
     """Customers' own profile edits; the latest valid request per customer wins."""
     reqs = profile_requests(ingested, users)
-    latest = _latest_per(reqs.where(F.col("reason").isNull()), "actor_id").withColumnRenamed("actor_id", "user_id")
+    latest = latest_per(reqs.where(F.col("reason").isNull()), "actor_id").withColumnRenamed("actor_id", "user_id")
     out = latest.select("user_id", *PROFILE_COLUMNS)
     ch = latest.select("user_id", *PROFILE_COLUMNS, "password", "ts")
     # A missing middle name clears it, so it is replaced rather than kept.
@@ -394,8 +388,8 @@ def last_write_wins(ingested: DataFrame, users: DataFrame) -> BatchResult:
         "seq", F.col("target_id").alias("user_id"),
         F.when(action == "approved", F.lit("verified")).otherwise(F.lit("rejected")).alias("status"),
     )
-    status = _latest_per(st.unionByName(rv), "user_id").select("user_id", F.col("status").alias("_status"))
-    prof = _latest_per(
+    status = latest_per(st.unionByName(rv), "user_id").select("user_id", F.col("status").alias("_status"))
+    prof = latest_per(
         profile_requests(ingested, users).where(F.col("reason").isNull()), "actor_id"
     ).select(F.col("actor_id").alias("user_id"), *[F.col(c).alias(f"_p_{c}") for c in PROFILE_COLUMNS],
              F.lit(True).alias("_hit"))
