@@ -59,3 +59,13 @@ def latest_per(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     others = [c for c in df.columns if c != key]
     latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"))
     return latest.select(key, *[F.col(f"_last.{c}").alias(c) for c in others])
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several outputs read, in the shared checkpoint folder.
+
+    Each later write then starts from the pinned rows instead of re-running
+    the checks that produced them, and a lost executor re-reads them rather
+    than recomputing the lineage.
+    """
+    return df.checkpoint(eager=True)

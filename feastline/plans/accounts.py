@@ -16,7 +16,7 @@ from feastline.functions.ids import customer_number
 from feastline.functions.numbers import leading_int, leading_long
 from feastline.functions.text import fold, strip_ws
 from feastline.operators.accounts import eligibility_columns
-from feastline.operators.common import latest_per, with_scalars
+from feastline.operators.common import latest_per, pin, with_scalars
 from feastline.operators.ordering import dense_keys
 from feastline.plans import checks
 from feastline.plans.store import BatchResult
@@ -80,7 +80,7 @@ def creation_outcome(ingested: DataFrame, users: DataFrame) -> DataFrame:
     )
     c = c.withColumn("reason", F.coalesce(F.col("reason"), F.when(no_taken, F.lit("customer_no_taken"))))
     # Pinned once: both the accepted and the rejected branches read it.
-    c = c.checkpoint(eager=True)
+    c = pin(c)
     ok = with_scalars(c.where(F.col("reason").isNull()), _max_key(users, "user_id", "_max_user"))
     numbered = dense_keys(ok, [F.col("seq")], F.col("_max_user"), "user_id")
     return numbered.unionByName(c.where(F.col("reason").isNotNull()), allowMissingColumns=True)
@@ -153,7 +153,7 @@ def _created(ingested: DataFrame, users: DataFrame) -> DataFrame:
 
 def _creation_result(ingested, users, notifications, kinds: list[str], report: list[str]) -> BatchResult:
     # Pinned once: the report, the new users, the notifications and the rejects all read it.
-    created = _created(ingested, users).where(F.col("kind").isin(kinds)).checkpoint(eager=True)
+    created = pin(_created(ingested, users).where(F.col("kind").isin(kinds)))
     acc = created.where(F.col("reason").isNull())
     new_users = _new_user_rows(acc)
     customers = acc.where(F.col("role") == "customer").select(
@@ -210,7 +210,7 @@ def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) ->
             ]
         ),
     )
-    reqs = reqs.withColumn("reason", reason)
+    reqs = pin(reqs.withColumn("reason", reason))
     ok = with_scalars(reqs.where(F.col("reason").isNull()), _max_key(logs, "log_id", "_max_log"))
     numbered = dense_keys(ok, [F.col("seq")], F.col("_max_log"), "log_id")
     new_logs = numbered.select(
@@ -221,6 +221,7 @@ def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) ->
         F.coalesce(J.text(F.col("v"), "remarks"), F.lit("")).alias("remarks"),
         F.col("ts").cast(TS).alias("action_date"),
     )
+    new_logs = pin(new_logs)
     decisions = latest_per(
         ok.where(F.col("target_role") == "customer").select(
             "seq", "ts", "target_id", action.alias("action"), J.text(F.col("v"), "password").alias("new_password")
@@ -285,7 +286,7 @@ def status_requests(ingested: DataFrame, users: DataFrame) -> DataFrame:
             ]
         ),
     )
-    return reqs.withColumn("reason", reason).withColumn("new_status", status)
+    return pin(reqs.withColumn("reason", reason).withColumn("new_status", status))
 
 
 def set_account_status(ingested: DataFrame, users: DataFrame) -> BatchResult:
@@ -319,7 +320,7 @@ def profile_requests(ingested: DataFrame, users: DataFrame) -> DataFrame:
     )
     middle = strip_ws(J.text(F.col("v"), "middlename"))
     password = J.text(F.col("v"), "password")
-    return reqs.withColumn("reason", reason).select(
+    return pin(reqs.withColumn("reason", reason)).select(
         "seq", "ts", "actor_id", "reason",
         strip_ws(J.text(F.col("v"), "firstname")).alias("firstname"),
         F.when(middle != "", middle).alias("middlename"),
