@@ -491,3 +491,20 @@ select user_id,
        role, created_at
 from users
 """
+
+RESOLVE_LOGINS_SQL = """
+with logins as (
+  select distinct seq, (case when json_valid(body) then json_extract_string(body, '$.email') end) as email from api_requests
+  where kind = 'login' and coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false)
+), accounts as (
+  select rtrim(lower(email), ' ') as folded, min(user_id) as user_id from users group by 1
+)
+select l.seq, a.user_id,
+       case when a.user_id is null then false
+            else not (u.role = 'customer' and u.account_status in ('pending', 'rejected', 'inactive')) end as allowed,
+       case when a.user_id is null then 'unknown_email'
+            when u.role = 'customer' and u.account_status in ('pending', 'rejected', 'inactive') then u.account_status
+       end as reason
+from logins l left join accounts a on a.folded = rtrim(lower(l.email), ' ')
+left join users u on u.user_id = a.user_id
+"""

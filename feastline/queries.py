@@ -315,6 +315,13 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+ASSIGN_IDS_SQL = """
+with seqs as (select distinct seq from api_requests where kind = 'create_booking')
+select seq, ((select coalesce(max(booking_id), 0) from bookings) + row_number() over (order by seq))::bigint as booking_id
+from seqs
+"""
+
+
 def create_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     res = catalog_jobs.create_categories(request_log.ingest(t.api_requests), t.service_categories, t.users)

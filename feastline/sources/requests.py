@@ -127,3 +127,22 @@ def write_ingested(ingested: DataFrame, out_dir: str) -> dict[str, str]:
     paths["quarantine"] = q
     run_all(writes)
     return paths
+
+
+# Reference SQL (DuckDB dialect) for the ingestion report.
+INGEST_REQUESTS_SQL = """
+with one as (select distinct seq, ts, actor_id, kind, body from api_requests)
+select seq, ts, actor_id, kind,
+       case when kind not in ('login', 'register', 'staff_create_customer', 'admin_create_user', 'verify_customer',
+                              'set_account_status', 'update_profile', 'create_category', 'create_service',
+                              'update_service', 'create_booking', 'add_booking_item', 'update_booking_status',
+                              'record_payment') then false
+            when not coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false) then false
+            else true end as accepted,
+       case when kind not in ('login', 'register', 'staff_create_customer', 'admin_create_user', 'verify_customer',
+                              'set_account_status', 'update_profile', 'create_category', 'create_service',
+                              'update_service', 'create_booking', 'add_booking_item', 'update_booking_status',
+                              'record_payment') then 'unknown_kind'
+            when not coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false) then 'malformed_body' end as reason
+from one
+"""
