@@ -103,15 +103,22 @@ def booking_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def payment_list(payments: DataFrame, bookings: DataFrame, users: DataFrame) -> DataFrame:
-    """Every payment with its event, customer and recorder, newest first."""
+def payment_list(payments: DataFrame, bookings: DataFrame, users: DataFrame, viewer: int | None = None) -> DataFrame:
+    """Every payment with its event, customer and recorder, newest first.
+
+    With ``viewer`` set to a customer's id, only payments on that customer's
+    bookings; this is a filter, not an access control.
+    """
     rec = users.select(
         F.col("user_id").alias("recorded_by"),
         F.col("firstname").alias("recorded_by_firstname"),
         F.col("lastname").alias("recorded_by_lastname"),
     )
+    bk_rows = bookings.select("booking_id", "customer_id", "event_type", "event_date")
+    if viewer is not None:
+        bk_rows = bk_rows.where(F.col("customer_id") == F.lit(viewer))
     bk = _with_customer(
-        bookings.select("booking_id", "customer_id", "event_type", "event_date"),
+        bk_rows,
         users,
         {"firstname": "customer_firstname", "lastname": "customer_lastname"},
     ).drop("customer_id")

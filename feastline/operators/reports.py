@@ -191,15 +191,19 @@ order by b.event_date, b.booking_id limit 10
 
 
 def booking_detail(bookings: DataFrame, users: DataFrame, items: DataFrame, services: DataFrame,
-                   payments: DataFrame) -> DataFrame:
+                   payments: DataFrame, viewer: int | None = None) -> DataFrame:
     """Each booking's detail page: header, lines and payments nested, paid and floored balance.
 
+    With ``viewer`` set to a customer's id, only that customer's bookings.
+
     Lines and payments are collected per booking separately, then joined to the
     header, so neither multiplies the other; missing children are empty arrays.
     """
     from feastline.operators.bookings import booking_header, booking_lines, booking_payments
     from feastline.operators.ledger import booking_balance
 
+    if viewer is not None:
+        bookings = bookings.where(F.col("customer_id") == F.lit(viewer))
     header = booking_header(bookings, users)
     line_fields = ["item_id", "service_id", "service_name", "unit", "quantity", "unit_price", "subtotal"]
     pay_fields = ["payment_id", "amount_paid", "payment_method", "reference_no", "recorded_by", "payment_date",

@@ -89,3 +89,15 @@ def test_empty_tables_give_one_summary_row_of_zeros(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(0, 0, 0, D("0.00"))]
     dash = Q.admin_dashboard(spark, base).collect()
     assert len(dash) == 1 and dash[0].recent_bookings == []
+
+
+def test_viewer_filters_lists_to_one_customer(spark, sample):
+    from feastline.operators import bookings as B
+    from feastline.operators import reports as R
+    from feastline.sources.tables import Tables
+
+    t = Tables(spark, sample)
+    assert [r.booking_id for r in B.booking_list(t.bookings, t.users, viewer=5).collect()] == [2]
+    assert [r.payment_id for r in B.payment_list(t.payments, t.bookings, t.users, viewer=5).collect()] == [1]
+    detail = R.booking_detail(t.bookings, t.users, t.booking_items, t.services, t.payments, viewer=3).collect()
+    assert [r.booking_id for r in detail] == [3]
