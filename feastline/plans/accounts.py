@@ -508,3 +508,50 @@ select l.seq, a.user_id,
 from logins l left join accounts a on a.folded = rtrim(lower(l.email), ' ')
 left join users u on u.user_id = a.user_id
 """
+
+
+def merge_user_changes(ingested: DataFrame, users: DataFrame) -> DataFrame:
+    """users after every accepted review, status and profile request, merged by seq.
+
+    Per user and column the highest-seq request that sets it wins, as applying
+    the requests one at a time would give: account_status from status requests
+    and customer reviews, the profile columns from profile edits, the password
+    from approvals or profile edits that carry one. ``updated_at`` moves to
+    the time of the user's latest accepted change when some value differs.
+    """
+    merged = last_write_wins(ingested, users).tables["users"]
+    rv = _targets(checks.authorize(accepted(ingested, ["verify_customer"]), users), users)
+    action = J.text(F.col("v"), "action")
+    new_pw = J.text(F.col("v"), "password")
+    rv_ok = (
+        F.col("auth_reason").isNull() & F.col("target_id").isNotNull() & (F.col("target_id") != 0)
+        & F.coalesce(action.isin("approved", "rejected"), F.lit(False)) & (F.col("target_role") == "customer")
+    )
+    reviews = rv.where(rv_ok).select("seq", "ts", F.col("target_id").alias("user_id"),
+                                     F.when((action == "approved") & (new_pw != ""), new_pw).alias("pw"))
+    statuses = status_requests(ingested, users).where(F.col("reason").isNull()).select(
+        "seq", "ts", F.col("target_id").alias("user_id"), F.lit(None).cast("string").alias("pw")
+    )
+    profiles = profile_requests(ingested, users).where(F.col("reason").isNull()).select(
+        "seq", "ts", F.col("actor_id").alias("user_id"), F.col("password").alias("pw")
+    )
+    changes = reviews.unionByName(statuses).unionByName(profiles)
+    last_pw = latest_per(changes.where(F.col("pw").isNotNull()).select("user_id", "seq", "pw"), "user_id")
+    last_ts = changes.groupBy("user_id").agg(F.max("ts").alias("_ts"))
+    j = (
+        merged.join(last_pw.select("user_id", F.col("pw").alias("_pw")), "user_id", "left")
+        .join(last_ts, "user_id", "left")
+        .join(users.select("user_id", *[F.col(c).alias(f"_o_{c}") for c in USER_COLUMNS if c != "user_id"]),
+              "user_id", "left")
+    )
+    new_pw_col = F.coalesce(F.col("_pw"), F.col("password"))
+    changed = None
+    for c in ["account_status", *PROFILE_COLUMNS, "password"]:
+        cur = new_pw_col if c == "password" else F.col(c)
+        d = ~cur.eqNullSafe(F.col(f"_o_{c}"))
+        changed = d if changed is None else (changed | d)
+    upd = F.when(F.coalesce(changed, F.lit(False)), F.col("_ts").cast(TS)).otherwise(F.col("updated_at"))
+    return j.select(
+        *[new_pw_col.alias(c) if c == "password" else upd.alias(c) if c == "updated_at" else F.col(c)
+          for c in USER_COLUMNS]
+    )
