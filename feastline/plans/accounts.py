@@ -132,7 +132,8 @@ def notify_admins(new_customers: DataFrame, users: DataFrame, notifications: Dat
     )
 
 
-def _created(ingested: DataFrame, users: DataFrame) -> DataFrame:
+def created_accounts(ingested: DataFrame, users: DataFrame) -> DataFrame:
+    """Every account-creating request with its outcome, role, status, creator and number."""
     out = creation_outcome(ingested, users)
     role = F.when(F.col("kind") == "admin_create_user", checks.resolved_role()).otherwise(F.lit("customer"))
     status = (
@@ -153,7 +154,7 @@ def _created(ingested: DataFrame, users: DataFrame) -> DataFrame:
 
 def _creation_result(ingested, users, notifications, kinds: list[str], report: list[str]) -> BatchResult:
     # Pinned once: the report, the new users, the notifications and the rejects all read it.
-    created = pin(_created(ingested, users).where(F.col("kind").isin(kinds)))
+    created = pin(created_accounts(ingested, users).where(F.col("kind").isin(kinds)))
     acc = created.where(F.col("reason").isNull())
     new_users = _new_user_rows(acc)
     customers = acc.where(F.col("role") == "customer").select(

@@ -107,35 +107,48 @@ def _any_missing(fields: list[str], v: Column | None = None) -> Column:
     return out
 
 
-def command_rules(kind: Column, v: Column | None = None) -> list[tuple[Column, str]]:
+def command_rules(v: Column | None = None) -> dict[str, list[tuple[Column, str]]]:
+    """Per kind, the rules of a non-account request in evaluation order (failure, reason)."""
     items_t = J.jtype(_b(v), "items")
     items_empty = items_t.isNull() | ~items_t.startswith("ARRAY<") | (
         F.size(F.try_variant_get(_b(v), "$.items", "array<variant>")) < 1
     )
     amount = leading_decimal(J.text(_b(v), "amount_paid"))
-    return [
-        ((kind == "verify_customer") & _missing0("user_id", _b(v)), "missing_field"),
-        ((kind == "verify_customer") & ~F.coalesce(J.text(_b(v), "action").isin(ACTIONS), F.lit(False)), "bad_action"),
-        ((kind == "set_account_status") & _any_missing(["user_id", "account_status"], _b(v)), "missing_field"),
-        (
-            (kind == "create_booking")
-            & (_any_missing(["event_type", "event_date", "venue_address", "guest_count"], _b(v)) | items_empty),
-            "missing_field",
-        ),
-        (
-            (kind == "update_booking_status") & ~F.coalesce(J.text(_b(v), "status").isin(BOOKING_STATUSES), F.lit(False)),
-            "bad_status",
-        ),
-        ((kind == "record_payment") & _any_missing(["booking_id", "payment_method"], _b(v)), "missing_field"),
-        ((kind == "record_payment") & (amount.isNull() | (amount <= 0)), "bad_amount"),
-        ((kind == "create_category") & _missing0("category_name", _b(v)), "missing_field"),
-        (
-            (kind == "create_service")
-            & (_any_missing(["category_id", "service_name"], _b(v)) | ~J.has_key(_b(v), "base_price")),
-            "missing_field",
-        ),
-        ((kind == "add_booking_item") & _any_missing(["booking_id", "service_id", "quantity"], _b(v)), "missing_field"),
-    ]
+    return {
+        "verify_customer": [
+            (_missing0("user_id", v), "missing_field"),
+            (~F.coalesce(J.text(_b(v), "action").isin(ACTIONS), F.lit(False)), "bad_action"),
+        ],
+        "set_account_status": [(_any_missing(["user_id", "account_status"], v), "missing_field")],
+        "create_booking": [
+            (_any_missing(["event_type", "event_date", "venue_address", "guest_count"], v) | items_empty,
+             "missing_field"),
+        ],
+        "update_booking_status": [
+            (~F.coalesce(J.text(_b(v), "status").isin(BOOKING_STATUSES), F.lit(False)), "bad_status"),
+        ],
+        "record_payment": [
+            (_any_missing(["booking_id", "payment_method"], v), "missing_field"),
+            (amount.isNull() | (amount <= 0), "bad_amount"),
+        ],
+        "create_category": [(_missing0("category_name", v), "missing_field")],
+        "create_service": [
+            (_any_missing(["category_id", "service_name"], v) | ~J.has_key(_b(v), "base_price"), "missing_field"),
+        ],
+        "add_booking_item": [(_any_missing(["booking_id", "service_id", "quantity"], v), "missing_field")],
+        "update_service": [],
+    }
+
+
+def command_reason(kind: Column, v: Column | None = None) -> Column:
+    """The first failed rule of the request's own kind; each row evaluates only those rules."""
+    expr = None
+    for k, rules in command_rules(v).items():
+        if not rules:
+            continue
+        r = first_failure(rules)
+        expr = F.when(kind == k, r) if expr is None else expr.when(kind == k, r)
+    return expr
 
 
 COMMAND_KINDS = [
@@ -147,7 +160,7 @@ COMMAND_KINDS = [
 def validate_commands(requests: DataFrame) -> DataFrame:
     """seq, kind, valid, reason for the non-account requests (login excluded)."""
     r = requests.where(F.col("kind").isin(COMMAND_KINDS))
-    reason = first_failure(command_rules(F.col("kind")))
+    reason = command_reason(F.col("kind"))
     return r.select("seq", "kind", reason.isNull().alias("valid"), reason.alias("reason"))
 
 

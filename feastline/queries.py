@@ -225,7 +225,7 @@ def notify_admins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notifications for every customer account created by the log's requests."""
     t = Tables(spark, tables_dir)
     ing = request_log.ingest(t.api_requests)
-    created = account_jobs._created(ing, t.users)
+    created = account_jobs.created_accounts(ing, t.users)
     new_customers = created.where(F.col("reason").isNull() & (F.col("role") == "customer")).select(
         "seq", "ts", F.try_variant_get("v", "$.firstname", "string").alias("firstname"),
         F.try_variant_get("v", "$.lastname", "string").alias("lastname"),
