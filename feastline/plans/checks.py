@@ -13,7 +13,7 @@ from feastline.functions import json as J
 from feastline.functions.numbers import leading_decimal, leading_int, to_money
 from feastline.functions.text import strip_ws
 from feastline.operators.common import lookup
-from feastline.schema import ACCOUNT_STATUSES, ACTIONS, BOOKING_STATUSES, GENDERS, KIND_ROLES, PUBLIC_KINDS
+from feastline.schema import ACTIONS, BOOKING_STATUSES, GENDERS, KIND_ROLES, PUBLIC_KINDS
 
 
 

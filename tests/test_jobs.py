@@ -1,7 +1,6 @@
 """Laws and worked examples for the batch jobs, lookups and streams."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest
