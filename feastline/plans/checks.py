@@ -189,3 +189,29 @@ def normalize_fields(requests: DataFrame) -> DataFrame:
     """seq, kind and the normalised fields of every accepted request but logins."""
     r = requests.where(F.col("kind") != "login")
     return r.select("seq", "kind", *normalized_columns(F.col("kind")))
+
+
+# Reference SQL (DuckDB dialect) for the authorization report.
+AUTHORIZE_REQUESTS_SQL = """
+with reqs as (
+  select distinct seq, kind, actor_id, body from api_requests
+  where kind in ('login', 'register', 'staff_create_customer', 'admin_create_user', 'verify_customer',
+                 'set_account_status', 'update_profile', 'create_category', 'create_service', 'update_service',
+                 'create_booking', 'add_booking_item', 'update_booking_status', 'record_payment')
+    and coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false)
+), roles as (
+  select r.seq, r.kind, u.role as actor_role from reqs r left join users u on u.user_id = r.actor_id
+), verdict as (
+  select seq, kind, actor_role,
+         case when kind in ('login', 'register') then null
+              when actor_role is null then 'no_actor'
+              when kind in ('update_profile', 'create_booking') and actor_role <> 'customer' then 'forbidden'
+              when kind in ('staff_create_customer', 'update_booking_status', 'record_payment', 'add_booking_item')
+                   and actor_role not in ('staff', 'admin') then 'forbidden'
+              when kind in ('admin_create_user', 'verify_customer', 'set_account_status', 'create_category',
+                            'create_service', 'update_service') and actor_role <> 'admin' then 'forbidden'
+         end as reason
+  from roles
+)
+select seq, kind, actor_role, reason is null as allowed, reason from verdict
+"""

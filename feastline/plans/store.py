@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from feastline.plans.parallel import run_all
 from feastline.schema import APPEND_ONLY, PRIMARY_KEY, SCHEMAS, STATE_TABLES

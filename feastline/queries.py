@@ -11,9 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feastline.operators import accounts, catalog, ledger, reports
+from feastline.operators import accounts, catalog, integrity, ledger, reports
 from feastline.operators import bookings as booking_reads
+from feastline.plans import accounts as account_jobs
+from feastline.plans import bookings as booking_jobs
+from feastline.plans import catalog as catalog_jobs
+from feastline.plans import checks, startup
+from feastline.plans.store import BatchResult, SnapshotStore, publish_result
+from feastline.schema import STATE_TABLES
+from feastline.session import run_dir
+from feastline.sources import json_out
+from feastline.sources import requests as request_log
 from feastline.sources.tables import Tables
+from feastline.sources.tables import load_tables as _load_tables
 
 
 def booking_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +170,6 @@ def customer_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- request log ----------------------------------------------------------
-from feastline.plans import checks
-from feastline.sources import requests as request_log
 
 
 def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,11 +205,6 @@ def normalize_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- batch jobs that change tables --------------------------------------------
-from feastline.plans import accounts as account_jobs
-from feastline.plans import bookings as booking_jobs
-from feastline.plans import catalog as catalog_jobs
-from feastline.plans.store import BatchResult, SnapshotStore, publish_result
-from feastline.session import run_dir
 
 
 def _publish(spark: SparkSession, tables_dir: str, name: str, result: BatchResult, batch_id: int = 1) -> DataFrame:
@@ -375,8 +378,6 @@ def record_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- integrity ------------------------------------------------------------
-from feastline.operators import integrity
-from feastline.schema import STATE_TABLES
 
 
 def _state(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -434,9 +435,6 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- lake jobs --------------------------------------------------------------
-from feastline.plans import startup
-from feastline.sources import json_out
-from feastline.sources.tables import load_tables as _load_tables
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
