@@ -215,3 +215,101 @@ with reqs as (
 )
 select seq, kind, actor_role, reason is null as allowed, reason from verdict
 """
+
+
+def _field_columns_sql(names: list[str]) -> str:
+    cols = []
+    for f in names:
+        cols.append(f"json_extract_string(body, '$.{f}') as s_{f}")
+        cols.append(f"json_type(body, '$.{f}') as t_{f}")
+    return ",\n         ".join(cols)
+
+
+def _missing_sql(f: str, zero: bool) -> str:
+    base = f"(s_{f} is null or s_{f} = ''"
+    if zero:
+        base += f" or (t_{f} in ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') and try_cast(s_{f} as double) = 0)"
+    return base + ")"
+
+
+_ACCEPTED_SQL = """
+  from (select distinct seq, kind, body from api_requests) r
+  where coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false)
+"""
+
+_COMMAND_FIELDS = [
+    "user_id", "action", "account_status", "event_type", "event_date", "venue_address", "guest_count", "items",
+    "status", "booking_id", "payment_method", "amount_paid", "category_name", "category_id", "service_name",
+    "base_price", "service_id", "quantity",
+]
+_ACCOUNT_FIELDS = ["firstname", "lastname", "gender", "age", "contact_number", "email", "password", "role"]
+_LEAD_INT_SQL = "try_cast(nullif(regexp_extract(s_age, '^\\s*([+-]?\\d+)', 1), '') as integer)"
+_LEAD_DEC_SQL = (
+    "try_cast(nullif(regexp_extract(s_amount_paid, '^\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)', 1), '') as double)"
+)
+
+
+def _validate_commands_sql() -> str:
+    def m0(f: str) -> str:
+        return _missing_sql(f, True)
+
+    return f"""
+with f as (
+  select seq, kind,
+         {_field_columns_sql(_COMMAND_FIELDS)},
+         case when json_type(body, '$.items') = 'ARRAY' then json_array_length(body, '$.items') end as n_items
+  {_ACCEPTED_SQL}
+    and kind in ('verify_customer', 'set_account_status', 'create_booking', 'update_booking_status', 'record_payment',
+                 'create_category', 'create_service', 'add_booking_item', 'update_service')
+), v as (
+  select seq, kind, case
+    when kind = 'verify_customer' and {m0('user_id')} then 'missing_field'
+    when kind = 'verify_customer' and coalesce(s_action not in ('approved', 'rejected'), true) then 'bad_action'
+    when kind = 'set_account_status' and ({m0('user_id')} or {m0('account_status')}) then 'missing_field'
+    when kind = 'create_booking' and ({m0('event_type')} or {m0('event_date')} or {m0('venue_address')}
+         or {m0('guest_count')} or coalesce(n_items, 0) < 1) then 'missing_field'
+    when kind = 'update_booking_status' and coalesce(s_status not in
+         ('pending', 'confirmed', 'preparing', 'on_the_way', 'completed', 'cancelled'), true) then 'bad_status'
+    when kind = 'record_payment' and ({m0('booking_id')} or {m0('payment_method')}) then 'missing_field'
+    when kind = 'record_payment' and coalesce({_LEAD_DEC_SQL} <= 0, true) then 'bad_amount'
+    when kind = 'create_category' and {m0('category_name')} then 'missing_field'
+    when kind = 'create_service' and ({m0('category_id')} or {m0('service_name')} or t_base_price is null)
+         then 'missing_field'
+    when kind = 'add_booking_item' and ({m0('booking_id')} or {m0('service_id')} or {m0('quantity')})
+         then 'missing_field'
+  end as reason
+  from f
+)
+select seq, kind, reason is null as valid, reason from v
+"""
+
+
+def _validate_accounts_sql() -> str:
+    def miss(f: str) -> str:
+        return _missing_sql(f, False)
+
+    identity = " or ".join(miss(f) for f in ["firstname", "lastname", "gender", "age", "contact_number"])
+    return f"""
+with f as (
+  select seq, kind, {_field_columns_sql(_ACCOUNT_FIELDS)}
+  {_ACCEPTED_SQL}
+    and kind in ('register', 'staff_create_customer', 'admin_create_user', 'update_profile')
+), v as (
+  select seq, kind, {_LEAD_INT_SQL} as age_value, case
+    when {identity}
+         or (kind = 'register' and {_missing_sql('age', True)})
+         or (kind <> 'update_profile' and {miss('email')})
+         or (kind = 'admin_create_user' and coalesce(s_role, '') <> 'customer' and {miss('password')})
+         then 'missing_field'
+    when {_LEAD_INT_SQL} is null
+         or (kind <> 'admin_create_user' and ({_LEAD_INT_SQL} < 1 or {_LEAD_INT_SQL} > 120)) then 'bad_age'
+    when coalesce(s_gender not in ('Male', 'Female', 'Other'), true) then 'bad_gender'
+  end as reason
+  from f
+)
+select seq, kind, reason is null as valid, reason, age_value from v
+"""
+
+
+VALIDATE_COMMANDS_SQL = _validate_commands_sql()
+VALIDATE_ACCOUNTS_SQL = _validate_accounts_sql()
