@@ -313,3 +313,35 @@ select seq, kind, reason is null as valid, reason, age_value from v
 
 VALIDATE_COMMANDS_SQL = _validate_commands_sql()
 VALIDATE_ACCOUNTS_SQL = _validate_accounts_sql()
+
+
+def _normalize_fields_sql() -> str:
+    names = ["age", "guest_count", "amount_paid", "firstname", "middlename", "reference_no", "remarks", "unit"]
+    lead_int = "try_cast(nullif(regexp_extract(s_{0}, '^\\s*([+-]?\\d+)', 1), '') as integer)"
+    lead_dec = (
+        "try_cast(nullif(regexp_extract(s_amount_paid, '^\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)', 1), '')"
+        " as decimal(38,10))"
+    )
+    return f"""
+with f as (
+  select seq, kind, {_field_columns_sql(names)}
+  {_ACCEPTED_SQL}
+    and kind in ('register', 'staff_create_customer', 'admin_create_user', 'verify_customer', 'set_account_status',
+                 'update_profile', 'create_category', 'create_service', 'update_service', 'create_booking',
+                 'add_booking_item', 'update_booking_status', 'record_payment')
+)
+select seq, kind,
+       {lead_int.format('age')} as age,
+       {lead_int.format('guest_count')} as guest_count,
+       case when abs(round({lead_dec}, 2)) < 100000000 then round({lead_dec}, 2)::decimal(10,2) end as amount_paid,
+       case when kind = 'update_profile' then regexp_replace(s_firstname, '^\\s+|\\s+$', '', 'g')
+            else s_firstname end as firstname,
+       nullif(s_middlename, '') as middlename,
+       coalesce(nullif(s_reference_no, ''), '') as reference_no,
+       coalesce(nullif(s_remarks, ''), '') as remarks,
+       case when kind = 'create_service' then coalesce(nullif(s_unit, ''), 'package') else s_unit end as unit
+from f
+"""
+
+
+NORMALIZE_FIELDS_SQL = _normalize_fields_sql()
