@@ -103,8 +103,13 @@ class SnapshotStore:
         for name, df in appends.items():
             assert name in APPEND_ONLY, f"{name} is not append-only"
             key = PRIMARY_KEY[name]
-            stored = self.read(name).select(key)
-            delta = df.select(*SCHEMAS[name].fieldNames()).join(stored, key, "left_anti")
+            rows = df.select(*SCHEMAS[name].fieldNames())
+            # New keys sit above the stored ones except when a batch is retried,
+            # so only stored keys from the batch's smallest key up can clash;
+            # the bound lets Parquet statistics skip the older row groups.
+            low = rows.agg(F.min(key).alias("lo")).scalar()
+            stored = self.read(name).select(key).where(F.col(key) >= low)
+            delta = rows.join(stored, key, "left_anti")
             target = os.path.join(self.root, name, f"batch={batch_id}")
             writes.append(lambda delta=delta, target=target: delta.write.mode("overwrite").parquet(target))
             new_paths[name] = list(current.get(name, [])) + [target]
