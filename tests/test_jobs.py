@@ -130,3 +130,18 @@ def test_schema_mismatch_is_refused(spark, tmp_path):
 def test_odd_tables_do_not_break_reads(spark, odd_dir):
     for job in [Q.payment_ledger, Q.booking_list, Q.customer_dashboard, Q.check_unique, Q.integrity_report]:
         job(spark, odd_dir).collect()
+
+
+def test_ingest_writes_typed_commands_and_quarantine(spark, sf_small, tmp_path):
+    from feastline.sources import requests as R
+
+    t = Tables(spark, sf_small)
+    ing = R.ingest(t.api_requests)
+    paths = R.write_ingested(ing, str(tmp_path / "ingest"))
+    booking = spark.read.parquet(paths["create_booking"])
+    item = booking.schema["items"].dataType.elementType
+    assert [f.name for f in item.fields] == ["position", "service_id", "service_id_type", "quantity", "quantity_type"]
+    assert booking.count() == ing.where("accepted and kind = 'create_booking'").count()
+    held = spark.read.parquet(paths["quarantine"])
+    assert held.count() == ing.where("not accepted").count()
+    assert held.where(F.col("reason").isNull()).count() == 0
