@@ -556,3 +556,23 @@ def merge_user_changes(ingested: DataFrame, users: DataFrame) -> DataFrame:
         *[new_pw_col.alias(c) if c == "password" else upd.alias(c) if c == "updated_at" else F.col(c)
           for c in USER_COLUMNS]
     )
+
+UNUSED_EMAILS_SQL = f"""
+with acc as ({checks.VALIDATE_ACCOUNTS_SQL}),
+auth as ({checks.AUTHORIZE_REQUESTS_SQL}),
+req as (
+  select distinct seq, body from api_requests
+  where kind in ('register', 'staff_create_customer', 'admin_create_user')
+),
+ok as (
+  select r.seq, rtrim(lower(case when json_valid(r.body) then json_extract_string(r.body, '$.email') end), ' ')
+           as folded_email
+  from req r join acc a on a.seq = r.seq join auth z on z.seq = r.seq
+  where a.valid and z.allowed
+),
+held as (select distinct rtrim(lower(email), ' ') as f from users)
+select o.seq, o.folded_email,
+       (o.folded_email in (select f from held))
+       or exists (select 1 from ok p where p.folded_email = o.folded_email and p.seq < o.seq) as taken
+from ok o
+"""

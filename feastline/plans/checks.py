@@ -220,8 +220,8 @@ select seq, kind, actor_role, reason is null as allowed, reason from verdict
 def _field_columns_sql(names: list[str]) -> str:
     cols = []
     for f in names:
-        cols.append(f"json_extract_string(body, '$.{f}') as s_{f}")
-        cols.append(f"json_type(body, '$.{f}') as t_{f}")
+        cols.append(f"json_extract_string(case when json_valid(body) then body end, '$.{f}') as s_{f}")
+        cols.append(f"json_type(case when json_valid(body) then body end, '$.{f}') as t_{f}")
     return ",\n         ".join(cols)
 
 
@@ -257,7 +257,8 @@ def _validate_commands_sql() -> str:
 with f as (
   select seq, kind,
          {_field_columns_sql(_COMMAND_FIELDS)},
-         case when json_type(body, '$.items') = 'ARRAY' then json_array_length(body, '$.items') end as n_items
+         case when json_valid(body) and json_type(case when json_valid(body) then body end, '$.items') = 'ARRAY'
+              then json_array_length(case when json_valid(body) then body end, '$.items') end as n_items
   {_ACCEPTED_SQL}
     and kind in ('verify_customer', 'set_account_status', 'create_booking', 'update_booking_status', 'record_payment',
                  'create_category', 'create_service', 'add_booking_item', 'update_service')
