@@ -576,3 +576,54 @@ select o.seq, o.folded_email,
        or exists (select 1 from ok p where p.folded_email = o.folded_email and p.seq < o.seq) as taken
 from ok o
 """
+
+_CREATION_CTE = f"""
+with acc as ({checks.VALIDATE_ACCOUNTS_SQL}),
+auth as ({checks.AUTHORIZE_REQUESTS_SQL}),
+req as (
+  select distinct seq, ts, actor_id, kind, case when json_valid(body) then body end as body from api_requests
+  where kind in ('register', 'staff_create_customer', 'admin_create_user')
+),
+ok as (
+  select r.*, rtrim(lower(json_extract_string(r.body, '$.email')), ' ') as folded_email,
+         case when r.kind <> 'admin_create_user' then nullif(json_extract_string(r.body, '$.customer_no'), '') end
+           as supplied
+  from req r join acc a on a.seq = r.seq join auth z on z.seq = r.seq
+  where a.valid and z.allowed
+),
+free as (
+  select * from ok o
+  where o.folded_email not in (select rtrim(lower(email), ' ') from users)
+    and not exists (select 1 from ok p where p.folded_email = o.folded_email and p.seq < o.seq)
+),
+numbered as (
+  select f.*, (select max(user_id) from users) + row_number() over (order by f.seq) as user_id,
+         case when f.kind = 'admin_create_user' and coalesce(json_extract_string(f.body, '$.role'), '') <> 'customer'
+              then 'staff' else 'customer' end as role
+  from free f
+  where f.supplied is null
+     or (f.supplied not in (select customer_no from users where customer_no is not null)
+         and not exists (select 1 from free p where p.supplied = f.supplied and p.seq < f.seq))
+),
+made as (
+  select *,
+         case when role = 'customer' then coalesce(supplied, 'CUST-' || year(ts) || '-' ||
+              case when user_id < 1000 then lpad(user_id::varchar, 4, '0') else user_id::varchar end) end
+           as customer_no,
+         case when kind = 'register' or role = 'staff' then null else actor_id end as created_by
+  from numbered
+)
+"""
+
+REGISTER_CUSTOMERS_SQL = _CREATION_CTE + """
+select seq, user_id::bigint as user_id, json_extract_string(body, '$.email') as email, customer_no,
+       created_by::bigint as created_by
+from made where kind in ('register', 'staff_create_customer')
+"""
+
+CREATE_USERS_SQL = _CREATION_CTE + """
+select seq, user_id::bigint as user_id, role,
+       case when role = 'customer' then 'verified' else 'active' end as account_status, customer_no,
+       created_by::bigint as created_by
+from made where kind = 'admin_create_user'
+"""
