@@ -627,3 +627,46 @@ select seq, user_id::bigint as user_id, role,
        created_by::bigint as created_by
 from made where kind = 'admin_create_user'
 """
+
+_LEAD_LONG = "try_cast(nullif(regexp_extract(json_extract_string(r.body, '$.{0}'), '^\\s*([+-]?\\d+)', 1), '') as bigint)"
+
+SET_ACCOUNT_STATUS_SQL = f"""
+with auth as ({checks.AUTHORIZE_REQUESTS_SQL}),
+r as (
+  select distinct a.seq, q.ts, case when json_valid(q.body) then q.body end as body
+  from auth a join api_requests q on q.seq = a.seq
+  where a.kind = 'set_account_status' and a.allowed
+),
+v as (
+  select seq, ts, {_LEAD_LONG.format('user_id')} as user_id, json_extract_string(body, '$.account_status') as st from r
+),
+ok as (
+  select v.* from v join users u on u.user_id = v.user_id
+  where st in ('pending', 'verified', 'rejected', 'active', 'inactive')
+),
+last as (select * from ok qualify row_number() over (partition by user_id order by seq desc) = 1)
+select l.user_id, l.st as account_status,
+       case when l.st is distinct from u.account_status then l.ts else u.updated_at end as updated_at
+from last l join users u on u.user_id = l.user_id
+"""
+
+VERIFY_CUSTOMERS_SQL = f"""
+with auth as ({checks.AUTHORIZE_REQUESTS_SQL}),
+r as (
+  select distinct a.seq, q.ts, q.actor_id, case when json_valid(q.body) then q.body end as body
+  from auth a join api_requests q on q.seq = a.seq
+  where a.kind = 'verify_customer' and a.allowed
+),
+v as (
+  select seq, ts, actor_id, {_LEAD_LONG.format('user_id')} as user_id,
+         json_extract_string(body, '$.action') as action, json_extract_string(body, '$.remarks') as remarks
+  from r
+),
+ok as (
+  select v.* from v where user_id is not null and user_id <> 0 and action in ('approved', 'rejected')
+    and user_id in (select user_id from users)
+)
+select ((select max(log_id) from verification_logs) + row_number() over (order by seq))::bigint as log_id,
+       user_id, actor_id as reviewed_by, action, coalesce(remarks, '') as remarks, ts as action_date
+from ok
+"""
