@@ -670,3 +670,44 @@ select ((select max(log_id) from verification_logs) + row_number() over (order b
        user_id, actor_id as reviewed_by, action, coalesce(remarks, '') as remarks, ts as action_date
 from ok
 """
+
+UPDATE_PROFILES_SQL = f"""
+with auth as ({checks.AUTHORIZE_REQUESTS_SQL}),
+r as (
+  select distinct a.seq, q.actor_id, case when json_valid(q.body) then q.body end as body
+  from auth a join api_requests q on q.seq = a.seq
+  where a.kind = 'update_profile' and a.allowed
+),
+v as (
+  select seq, actor_id,
+         json_extract_string(body, '$.firstname') as fn, json_extract_string(body, '$.middlename') as mn,
+         json_extract_string(body, '$.lastname') as ln, json_extract_string(body, '$.gender') as g,
+         json_extract_string(body, '$.age') as age, json_extract_string(body, '$.contact_number') as cn,
+         {_LEAD_LONG.format('age')} as age_value
+  from r
+),
+ok as (
+  select * from v
+  where coalesce(fn, '') <> '' and coalesce(ln, '') <> '' and coalesce(g, '') <> '' and coalesce(cn, '') <> ''
+    and coalesce(age, '') <> '' and age_value between 1 and 120 and g in ('Male', 'Female', 'Other')
+),
+last as (select * from ok qualify row_number() over (partition by actor_id order by seq desc) = 1)
+select actor_id as user_id,
+       regexp_replace(fn, '^\\s+|\\s+$', '', 'g') as firstname,
+       nullif(regexp_replace(coalesce(mn, ''), '^\\s+|\\s+$', '', 'g'), '') as middlename,
+       regexp_replace(ln, '^\\s+|\\s+$', '', 'g') as lastname,
+       g as gender, age_value::integer as age,
+       regexp_replace(cn, '^\\s+|\\s+$', '', 'g') as contact_number
+from last
+"""
+
+NOTIFY_ADMINS_SQL = _CREATION_CTE + """
+select ((select max(notification_id) from notifications)
+        + row_number() over (order by m.seq, a.user_id))::bigint as notification_id,
+       m.seq, a.user_id,
+       'New customer account "' || json_extract_string(m.body, '$.firstname') || ' '
+         || json_extract_string(m.body, '$.lastname') || '" awaiting verification.' as message,
+       false as is_read, m.ts as created_at
+from made m, (select user_id from users where role = 'admin') a
+where m.role = 'customer'
+"""
