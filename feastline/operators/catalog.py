@@ -146,3 +146,24 @@ select service_id, rule::int as rule,
        'img/rule-' || (case when rule in (4, 5, 18) then 5 else rule end) || '.jpg' as image_url
 from k
 """
+
+CATALOG_GROUPED_SQL = """
+with flat as (
+  select s.category_id, c.category_name, c.description as category_description, s.service_id, s.service_name,
+         s.description as service_description, s.base_price, s.unit, s.image_url
+  from services s join service_categories c on c.category_id = s.category_id
+  where s.is_active and c.is_active
+)
+select category_id, category_name, category_description,
+       list({'service_id': service_id, 'service_name': service_name, 'service_description': service_description,
+             'base_price': base_price, 'unit': unit, 'image_url': image_url}
+            order by rtrim(lower(service_name), ' '), service_id) as services
+from flat group by category_id, category_name, category_description
+"""
+
+BACKFILL_IMAGES_SQL = """
+with k as (""" + KEYWORD_IMAGE_SQL + """)
+select s.service_id, s.service_name,
+       case when s.image_url is null or s.image_url = '' then k.image_url else s.image_url end as image_url
+from services s join k on k.service_id = s.service_id
+"""

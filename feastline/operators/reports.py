@@ -227,3 +227,57 @@ def booking_detail(bookings: DataFrame, users: DataFrame, items: DataFrame, serv
         "total_paid",
         "balance",
     )
+
+CUSTOMER_DASHBOARD_SQL = """
+with spent as (
+  select b.customer_id, sum(p.amount_paid) as s from payments p join bookings b on b.booking_id = p.booking_id
+  group by 1
+), nested as (
+  select customer_id,
+         list({'booking_id': booking_id, 'event_type': event_type, 'event_date': event_date,
+               'venue_address': venue_address, 'guest_count': guest_count, 'status': status,
+               'total_amount': total_amount, 'created_at': created_at}
+              order by created_at desc, booking_id desc) as bookings
+  from bookings group by 1
+)
+select u.user_id as customer_id, coalesce(n.bookings, []) as bookings,
+       coalesce(s.s, 0)::decimal(20,2) as total_spent
+from users u left join nested n on n.customer_id = u.user_id left join spent s on s.customer_id = u.user_id
+where u.role = 'customer'
+"""
+
+STAFF_DASHBOARD_SQL = """
+with up as (
+  select b.booking_id, b.customer_id, b.event_type, b.event_date, b.status, u.firstname, u.lastname, u.contact_number
+  from bookings b join users u on u.user_id = b.customer_id
+  where b.status not in ('completed', 'cancelled')
+  order by b.event_date, b.booking_id limit 10
+), arr as (
+  select coalesce(list({'booking_id': booking_id, 'customer_id': customer_id, 'event_type': event_type,
+                        'event_date': event_date, 'status': status, 'firstname': firstname, 'lastname': lastname,
+                        'contact_number': contact_number} order by event_date, booking_id), []) as upcoming_events
+  from up
+)
+select u.user_id as staff_id,
+       (select count(*) from users where role = 'customer' and account_status = 'pending')::bigint as pending_accounts,
+       (select count(*) from bookings b where b.handled_by = u.user_id or b.handled_by is null)::bigint
+         as assigned_bookings,
+       (select upcoming_events from arr) as upcoming_events
+from users u where u.role in ('staff', 'admin')
+"""
+
+ADMIN_DASHBOARD_SQL = """
+with recent as (
+  select b.booking_id, b.customer_id, b.status, b.total_amount, b.created_at, u.firstname, u.lastname
+  from bookings b join users u on u.user_id = b.customer_id
+  order by b.created_at desc, b.booking_id desc limit 5
+)
+select {'pending_verifications': (select count(*) from users where role = 'customer' and account_status = 'pending'),
+        'pending_bookings': (select count(*) from bookings where status = 'pending'),
+        'completed_bookings': (select count(*) from bookings where status = 'completed'),
+        'total_revenue': (select coalesce(sum(amount_paid), 0) from payments)::decimal(20,2)} as summary,
+       coalesce((select list({'booking_id': booking_id, 'customer_id': customer_id, 'status': status,
+                              'total_amount': total_amount, 'created_at': created_at, 'firstname': firstname,
+                              'lastname': lastname} order by created_at desc, booking_id desc) from recent), [])
+         as recent_bookings
+"""
