@@ -100,3 +100,15 @@ def load_tables(spark: SparkSession, base: str, names: list[str] | None = None)
         one = df.groupBy().count().selectExpr(f"'{name}' as table_name", "count as rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# Reference SQL (DuckDB dialect): the row count of every state table.
+TABLE_COUNTS_SQL = "\nunion all\n".join(
+    f"select '{name}' as table_name, count(*)::bigint as rows from {name}" for name in STATE_TABLES
+)
+
+# The same for the tables seeding may fill.
+SEEDED_COUNTS_SQL = "\nunion all\n".join(
+    f"select '{name}' as table_name, count(*)::bigint as rows from {name}"
+    for name in ("service_categories", "services", "users")
+)
