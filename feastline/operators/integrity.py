@@ -261,3 +261,42 @@ def _foreign_keys_sql() -> str:
 CHECK_DOMAINS_SQL = _domains_sql()
 CHECK_UNIQUE_SQL = _unique_sql()
 CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+INTEGRITY_REPORT_SQL = f"""
+with d as ({CHECK_DOMAINS_SQL}),
+u as ({CHECK_UNIQUE_SQL}),
+f as ({CHECK_FOREIGN_KEYS_SQL}),
+stale as (
+  select count(*)::bigint as n from bookings b
+  left join (select booking_id, sum(subtotal) as t from booking_items group by 1) i on i.booking_id = b.booking_id
+  where b.total_amount <> coalesce(i.t, 0)
+)
+select table_name, column_name, rule, count(*)::bigint as violations from d group by 1, 2, 3
+union all
+select table_name, column_name, 'unique', sum(rows)::bigint from u group by 1, 2
+union all
+select split_part(reference, '.', 1), split_part(reference, '.', 2), 'foreign_key', count(*)::bigint from f
+group by 1, 2
+union all
+select 'bookings', 'total_amount', 'stale_total', n from stale where n > 0
+"""
+
+CASCADE_DELETE_SQL = """
+with gone as (select user_id from users where role = 'customer' and account_status = 'rejected'),
+dropped as (select booking_id from bookings b where exists (select 1 from gone g where g.user_id = b.customer_id))
+select 'users' as table_name, count(*)::bigint as rows from users x
+  where not exists (select 1 from gone g where g.user_id = x.user_id)
+union all select 'verification_logs', count(*) from verification_logs x
+  where not exists (select 1 from gone g where g.user_id = x.user_id or g.user_id = x.reviewed_by)
+union all select 'service_categories', count(*) from service_categories
+union all select 'services', count(*) from services
+union all select 'bookings', count(*) from bookings x
+  where not exists (select 1 from gone g where g.user_id = x.customer_id)
+union all select 'booking_items', count(*) from booking_items x
+  where not exists (select 1 from dropped d where d.booking_id = x.booking_id)
+union all select 'payments', count(*) from payments x
+  where not exists (select 1 from dropped d where d.booking_id = x.booking_id)
+    and not exists (select 1 from gone g where g.user_id = x.recorded_by)
+union all select 'notifications', count(*) from notifications x
+  where not exists (select 1 from gone g where g.user_id = x.user_id)
+"""
