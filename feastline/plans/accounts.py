@@ -711,3 +711,38 @@ select ((select max(notification_id) from notifications)
 from made m, (select user_id from users where role = 'admin') a
 where m.role = 'customer'
 """
+
+LAST_WRITE_WINS_SQL = f"""
+with auth as ({checks.AUTHORIZE_REQUESTS_SQL}),
+r as (
+  select distinct a.seq, a.kind, q.actor_id, case when json_valid(q.body) then q.body end as body
+  from auth a join api_requests q on q.seq = a.seq
+  where a.kind in ('set_account_status', 'verify_customer') and a.allowed
+),
+st as (
+  select seq, {_LEAD_LONG.format('user_id')} as user_id, json_extract_string(body, '$.account_status') as s
+  from r where kind = 'set_account_status'
+),
+rv as (
+  select seq, {_LEAD_LONG.format('user_id')} as user_id, json_extract_string(body, '$.action') as action
+  from r where kind = 'verify_customer'
+),
+changes as (
+  select seq, user_id, s from st
+  where s in ('pending', 'verified', 'rejected', 'active', 'inactive') and user_id in (select user_id from users)
+  union all
+  select seq, user_id, case when action = 'approved' then 'verified' else 'rejected' end from rv
+  where user_id <> 0 and action in ('approved', 'rejected')
+    and user_id in (select user_id from users where role = 'customer')
+),
+last_status as (select * from changes qualify row_number() over (partition by user_id order by seq desc) = 1),
+prof as ({UPDATE_PROFILES_SQL})
+select u.user_id, coalesce(s.s, u.account_status) as account_status,
+       case when p.user_id is null then u.firstname else p.firstname end as firstname,
+       case when p.user_id is null then u.middlename else p.middlename end as middlename,
+       case when p.user_id is null then u.lastname else p.lastname end as lastname,
+       case when p.user_id is null then u.gender else p.gender end as gender,
+       case when p.user_id is null then u.age else p.age end as age,
+       case when p.user_id is null then u.contact_number else p.contact_number end as contact_number
+from users u left join last_status s on s.user_id = u.user_id left join prof p on p.user_id = u.user_id
+"""
