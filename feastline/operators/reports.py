@@ -281,3 +281,29 @@ select {'pending_verifications': (select count(*) from users where role = 'custo
                               'lastname': lastname} order by created_at desc, booking_id desc) from recent), [])
          as recent_bookings
 """
+
+BOOKING_DETAIL_SQL = """
+with lines as (
+  select i.booking_id,
+         list({'item_id': i.item_id, 'service_id': i.service_id, 'service_name': s.service_name, 'unit': s.unit,
+               'quantity': i.quantity, 'unit_price': i.unit_price, 'subtotal': i.subtotal} order by i.item_id) as items
+  from booking_items i join services s on s.service_id = i.service_id group by 1
+), pays as (
+  select p.booking_id,
+         list({'payment_id': p.payment_id, 'amount_paid': p.amount_paid, 'payment_method': p.payment_method,
+               'reference_no': p.reference_no, 'recorded_by': p.recorded_by, 'payment_date': p.payment_date,
+               'recorded_by_firstname': u.firstname, 'recorded_by_lastname': u.lastname}
+              order by p.payment_date desc, p.payment_id desc) as payments
+  from payments p join users u on u.user_id = p.recorded_by group by 1
+), paid as (select booking_id, sum(amount_paid) as t from payments group by 1)
+select b.booking_id, b.customer_id, b.handled_by, b.event_type, b.event_date, b.venue_address, b.guest_count,
+       b.status, b.total_amount, b.created_at, b.updated_at,
+       c.firstname as customer_firstname, c.lastname as customer_lastname, c.email as customer_email,
+       c.contact_number as customer_contact, h.firstname as staff_firstname, h.lastname as staff_lastname,
+       coalesce(l.items, []) as items, coalesce(p.payments, []) as payments,
+       coalesce(t.t, 0)::decimal(20,2) as total_paid,
+       greatest(b.total_amount - coalesce(t.t, 0), 0)::decimal(21,2) as balance
+from bookings b join users c on c.user_id = b.customer_id left join users h on h.user_id = b.handled_by
+left join lines l on l.booking_id = b.booking_id left join pays p on p.booking_id = b.booking_id
+left join paid t on t.booking_id = b.booking_id
+"""
