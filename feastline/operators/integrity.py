@@ -300,3 +300,39 @@ union all select 'payments', count(*) from payments x
 union all select 'notifications', count(*) from notifications x
   where not exists (select 1 from gone g where g.user_id = x.user_id)
 """
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for name in STATE_TABLES:
+        conds = []
+        for c in SCHEMAS[name].fieldNames():
+            if c in REQUIRED_COLUMNS[name]:
+                conds.append(f"x.{c} is null")
+            if (name, c) in ENUMS:
+                domain = ", ".join(f"'{v}'" for v in ENUMS[(name, c)])
+                conds.append(f"(x.{c} is not null and x.{c} not in ({domain}))")
+            if (name, c) in MAX_LENGTH:
+                conds.append(f"coalesce(length(x.{c}) > {MAX_LENGTH[(name, c)]}, false)")
+        key = PRIMARY_KEY[name]
+        conds.append(f"x.{key} in (select {key} from {name} where {key} is not null group by 1 having count(*) > 1)")
+        for t, c in UNIQUE_TEXT:
+            if t == name:
+                conds.append(
+                    f"rtrim(lower(x.{c}), ' ') in (select rtrim(lower({c}), ' ') from {name} where {c} is not null "
+                    f"group by 1 having count(*) > 1)"
+                )
+        for table, column, parent, parent_key, _ in REFERENCES:
+            if table == name:
+                conds.append(
+                    f"(x.{column} is not null and not exists (select 1 from {parent} p where p.{parent_key} = x.{column}))"
+                )
+        flag = " or ".join(conds)
+        parts.append(
+            f"select '{name}' as table_name, count(*) filter (where not coalesce({flag}, false))::bigint as clean_rows, "
+            f"count(*) filter (where coalesce({flag}, false))::bigint as quarantined_rows from {name} x"
+        )
+    return "\nunion all\n".join(parts)
+
+
+QUARANTINE_TABLES_SQL = _quarantine_sql()
