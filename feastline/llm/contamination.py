@@ -11,10 +11,12 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feastline.llm.common import table
+from feastline.llm.common import table, written
 
 # Marked positions of a window of ten tokens. Items of fewer tokens cannot be found.
 SEEDS = ("1101100101", "1010011011")
@@ -25,6 +27,11 @@ STRETCH, LEAST_EQUAL = 20, 0.8
 MOST_SENT = 2_000_000
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def token_hashes(text: Column) -> Column:
     """A hash of each run of letters and digits, in lower case."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
@@ -32,7 +39,7 @@ def token_hashes(text: Column) -> Column:
 
 
 def seed_hashes(tokens: Column) -> Column:
-    """For every window, one hash for each seed: all of the first seed, then all of the next."""
+    """For every window of a token list, one hash for each seed, then the next seed's; null for short lists."""
     places = F.sequence(F.lit(0), F.size(tokens) - SPAN)
 
     def hashed(seed: str) -> Column:
@@ -43,10 +50,13 @@ def seed_hashes(tokens: Column) -> Column:
 
 
 def seeds(rows: DataFrame, key: str) -> DataFrame:
-    """Rows (key, seed, place) for each window of ``tokens``."""
-    windows = F.size("tokens") - (SPAN - 1)
-    hashed = rows.select(key, windows.alias("windows"), seed_hashes(F.col("tokens")).alias("seeds"))
-    found = hashed.select(key, "windows", F.posexplode("seeds").alias("place", "seed"))
+    """Rows (key, seed, place) for each window of the text in ``text``."""
+    made = given(
+        token_hashes(F.col("text")),
+        lambda tokens: F.struct((F.size(tokens) - SPAN + 1).alias("windows"), seed_hashes(tokens).alias("seeds")),
+    )
+    # Nothing above may compute the hashes again for each of their uses.
+    found = rows.select(key, F.inline(F.array(made))).select(key, "windows", F.posexplode("seeds").alias("place", "seed"))
     return found.select(key, "seed", (F.col("place") % F.col("windows")).alias("place"))
 
 
@@ -75,35 +85,40 @@ def find_passages(
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    items = benchmark.select(F.col(item_column).alias("item"), token_hashes(F.col(item_text_column)).alias("tokens"))
-    items = items.where(F.size("tokens") >= SPAN).dropDuplicates(["item", "tokens"]).withColumn("item_key", F.xxhash64("item", "tokens"))
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).distinct()
+    items = items.withColumn("item_key", F.xxhash64("item", "text")).withColumn("tokens", token_hashes(F.col("text")))
+    items = written(items.where(F.size("tokens") >= SPAN), docs.sparkSession, "benchmark-tokens")
     wanted = seeds(items, "item_key").withColumnRenamed("place", "item_place")
     if (items.agg(F.sum(F.size("tokens"))).first()[0] or 0) * len(SEEDS) <= MOST_SENT:
         wanted = F.broadcast(wanted)
-    tokens = rows.select("key", token_hashes(F.col("text")).alias("tokens"))
-    hits = seeds(tokens, "key").join(wanted, "seed")
+    hits = seeds(rows, "key").join(wanted, "seed")
     # Hits on one line through a document and an item are one candidate.
     lines = hits.select("key", "item_key", (F.col("place") - F.col("item_place")).alias("line")).distinct()
     lines = lines.join(items.select("item_key", F.size("tokens").alias("length")), "item_key")
     by_document = lines.groupBy("key").agg(F.collect_set(F.struct("item_key", "line", "length")).alias("lines"))
-    beside = rows.join(by_document, "key").withColumn("tokens", token_hashes(F.col("text")))
 
-    def cut(x: Column) -> Column:
-        begin = F.greatest(x["line"], F.lit(0))
-        length = F.least(x["line"] + x["length"], F.size("tokens")) - begin
-        return F.struct(x["item_key"], x["line"], F.slice("tokens", begin + 1, length).alias("own"))
+    def cuts_of(tokens: Column) -> Column:
+        """The part of a document's tokens that each line lays beside an item."""
+
+        def cut(x: Column) -> Column:
+            begin = F.greatest(x["line"], F.lit(0))
+            length = F.least(x["line"] + x["length"], F.size(tokens)) - begin
+            return F.struct(x["item_key"].alias("item_key"), x["line"].alias("line"), F.slice(tokens, begin + 1, length).alias("own"))
 
-    cuts = beside.select("key", "id", F.explode(F.transform("lines", cut)).alias("cut")).select("key", "id", "cut.*")
+        return F.transform("lines", cut)
+
+    cuts = rows.join(by_document, "key").select("key", "id", F.inline(given(token_hashes(F.col("text")), cuts_of)))
     aligned = cuts.join(items.select("item_key", "item", "tokens"), "item_key")
     theirs = F.slice("tokens", F.greatest(-F.col("line"), F.lit(0)) + 1, F.size("own"))
-    # Running counts of equal tokens give the count in any stretch by a difference.
-    counted = aligned.withColumn("stretch", F.least(F.lit(STRETCH), F.size("tokens"))).withColumn("sums", running_equal(F.col("own"), theirs))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.size("own") - F.col("stretch")),
-        lambda i: F.get(F.col("sums"), i + F.col("stretch")) - F.get(F.col("sums"), i),
-    )
-    share = F.when(F.size("own") >= F.col("stretch"), F.array_max(shares) / F.col("stretch"))
-    found = counted.select("key", "id", "item", "line", share.alias("equal")).where(F.col("equal") >= LEAST_EQUAL)
+    stretch = F.least(F.lit(STRETCH), F.size("tokens"))
+
+    def best_share(sums: Column) -> Column:
+        """Running counts of equal tokens give the count in any stretch by a difference."""
+        starts = F.sequence(F.lit(0), F.size("own") - stretch)
+        return F.array_max(F.transform(starts, lambda i: F.get(sums, i + stretch) - F.get(sums, i))) / stretch
+
+    share = F.when(F.size("own") >= stretch, given(running_equal(F.col("own"), theirs), best_share))
+    found = aligned.select("key", "id", "item", "line", share.alias("equal")).where(F.col("equal") >= LEAST_EQUAL)
     best = found.groupBy("key", "id", "item").agg(F.max(F.struct("equal", (-F.col("line")).alias("back"))).alias("best"))
     return best.select(
         F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("best.back")).alias("place"), F.col("best.equal").alias("equal"), "key"

@@ -14,6 +14,7 @@ word is compared with the sentencepiece library when it is first met.
 from __future__ import annotations
 
 import heapq
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -197,8 +198,12 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     return out.withColumnRenamed("id", id_column)
 
 
-def token_digests(spark, folder: str, model_path: str) -> DataFrame:
-    """Per document: its token count, and digests of its ids and of the text they decode to."""
+def token_digests(spark, folder: str, model_path: str | None = None) -> DataFrame:
+    """Per document: its token count, and digests of its ids and of the text they decode to.
+
+    Without ``model_path``, the model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_texts(table(spark, folder, "documents"), model_path)
     return encoded.select(
         "doc_id",

@@ -143,13 +143,17 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
 
 
 def with_ranks(docs: DataFrame, id_column: str, text_column: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """Rows (id, text, ranks): ``ranks`` lists the rules to try on the text."""
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    """Rows (row, id, text, ranks): ``row`` holds the columns given, ``ranks`` lists the rules to try on the text."""
+    texts = docs.select(
+        F.struct(*[docs[c] for c in docs.columns if c != text_column]).alias("row"),
+        F.col(id_column).alias("id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+    )
     # The key only narrows the search: texts that shared one would be searched in vain, not missed.
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
     scanned = [rank for rank, r in enumerate(rules) if required_trigrams(r.pattern) is None]
     ranks = F.concat(F.coalesce("ranks", F.array().cast("array<int>")), F.array(*map(F.lit, scanned)).cast("array<int>"))
-    return texts.join(candidates(texts, rules), "key", "left").select("id", "text", ranks.alias("ranks"))
+    return texts.join(candidates(texts, rules), "key", "left").select("row", "id", "text", ranks.alias("ranks"))
 
 
 def find_secrets(
@@ -185,20 +189,21 @@ def redacted(text: Column, rule: Rule) -> Column:
     return F.array_join(F.zip_with(F.split(text, rule.pattern, -1), found, pasted), "")
 
 
-def redact_secrets(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: tuple[Rule, ...] = RULES
+def mask_column(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: tuple[Rule, ...] = RULES, length_column: str = "n_chars"
 ) -> DataFrame:
-    """Texts with each secret replaced by its kind in square brackets.
+    """The rows given, with each secret in the text replaced by its kind in square brackets.
 
     Rules apply one after another, so what an earlier rule replaced is not
-    matched again. Returns (id column, text column), one row per row given; null
-    texts come back empty.
+    matched again. Null texts come back empty, and ``length_column``, if there is
+    one, is brought up to date. Other columns stay as they are.
     """
     rows = with_ranks(docs, id_column, text_column, rules)
     for rank, r in enumerate(rules):
         found = F.array_contains("ranks", rank) & F.col("text").rlike(r.pattern)
         rows = rows.withColumn("text", F.when(found, redacted(F.col("text"), r)).otherwise(F.col("text")))
-    return rows.select(F.col("id").alias(id_column), F.col("text").alias(text_column))
+    new = {text_column: F.col("text"), length_column: F.char_length("text").cast("bigint")}
+    return rows.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def listed(spans: Column) -> Column:
