@@ -24,20 +24,27 @@ from pyspark.sql import functions as F
 from feastline.llm.common import rows_of, split_words, table, window_hashes, word_hashes
 
 WINDOW, BLOCK = 20, 10
-# 64-bit cells of the index: 32 MB for blocks met at all, and as much for those met twice.
-CELLS = 1 << 22
+# 64-bit cells of the index: 32 MB for blocks met at all, 8 MB for those met twice.
+CELLS = (1 << 22, 1 << 20)
+# Cells that come to the driver as one value.
+SLICE = 1 << 12
 BITS = 4
 NO_ID = -(1 << 63)
 # Hashes gathered before a task sends them on.
 GATHERED = 1_000_000
 
 
-def marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, its cell in the index and the bits it sets there."""
+def marks(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, its cell in an index of so many cells and the bits it sets there."""
     bits = np.zeros(len(hashes), np.uint64)
     for i in range(BITS):
         bits |= np.uint64(1) << ((hashes >> np.uint64(6 * i)) & np.uint64(63))
-    return ((hashes >> np.uint64(32)) % np.uint64(CELLS)).astype(np.int64), bits
+    return ((hashes >> np.uint64(32)) % np.uint64(cells)).astype(np.int64), bits
+
+
+def known(index: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells, bits = marks(hashes, len(index))
+    return (index[cells] & bits) == bits
 
 
 def block_index(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -48,10 +55,7 @@ def block_index(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         def counted() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
-            cells, _ = marks(found)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(cells.astype(np.int32)), pa.array(found.view(np.int64)), pa.array(times > 1)], ["cell", "block", "again"]
-            )
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times > 1)], ["block", "again"])
 
         for (text,) in rows_of(batches, "text"):
             held.append(window_hashes(word_hashes(split_words(text)), BLOCK)[::BLOCK])
@@ -62,34 +66,39 @@ def block_index(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if held:
             yield counted()
 
-    found = docs.select("text").mapInArrow(blocks, "cell int, block bigint, again boolean").repartition("cell")
-    distinct = found.groupBy("cell", "block").agg(((F.count("*") > 1) | F.bool_or("again")).alias("again"))
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, bits = marks(batch.column("block").to_numpy().view(np.uint64))
+            found = batch.column("block").to_numpy().view(np.uint64)
             again = batch.column("again").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells.astype(np.int32)), pa.array(bits.view(np.int64)), pa.array(np.where(again, bits, np.uint64(0)).view(np.int64))],
-                ["cell", "once", "twice"],
-            )
-
-    cells = distinct.mapInArrow(packed, "cell int, once bigint, twice bigint")
-    # At most one row for each cell, whatever the corpus.
-    rows = cells.groupBy("cell").agg(F.bit_or("once").alias("once"), F.bit_or("twice").alias("twice")).toPandas()
-    index = np.zeros((2, CELLS), np.uint64)
-    index[0, rows["cell"]], index[1, rows["cell"]] = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("once", "twice"))
-    return index[0], index[1]
+            for part, own in enumerate((found, found[again])):
+                cells, bits = marks(own, CELLS[part])
+                columns = [pa.array(np.full(len(own), part, np.int32)), pa.array(cells.astype(np.int32)), pa.array(bits.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "cell", "bits"])
+
+    def packed(key: tuple, rows: pa.Table) -> pa.Table:
+        cells = np.zeros(SLICE, np.int64)
+        cells[rows.column("cell").to_numpy() % SLICE] = rows.column("bits").to_numpy()
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "slice": pa.array([key[1].as_py()], pa.int32()), "cells": [cells.tobytes()]})
+
+    found = docs.select("text").mapInArrow(blocks, "block bigint, again boolean")
+    distinct = found.groupBy("block").agg(((F.count("*") > 1) | F.bool_or("again")).alias("again"))
+    cells = distinct.mapInArrow(marked, "part int, cell int, bits bigint").groupBy("part", "cell").agg(F.bit_or("bits").alias("bits"))
+    slices = cells.withColumn("slice", F.floor(F.col("cell") / SLICE).cast("int")).groupBy("part", "slice")
+    index = tuple(np.zeros(n, np.uint64) for n in CELLS)
+    # The index has a fixed size, whatever the corpus.
+    for r in slices.applyInArrow(packed, "part int, slice int, cells binary").collect():
+        index[r["part"]][r["slice"] * SLICE : (r["slice"] + 1) * SLICE] = np.frombuffer(r["cells"], np.uint64)
+    return index
 
 
 def candidates(words: np.ndarray, index: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Starts of the windows around which the index knows a block of another place."""
     if len(words) < WINDOW:
         return np.empty(0, np.int64)
-    cells, bits = marks(window_hashes(words, BLOCK))
-    hit = (index[0][cells] & bits) == bits
+    runs = window_hashes(words, BLOCK)
+    hit = known(index[0], runs)
     # A text's own blocks are in the index, so there a hit counts only if the block occurs twice.
-    hit[::BLOCK] = (index[1][cells[::BLOCK]] & bits[::BLOCK]) == bits[::BLOCK]
+    hit[::BLOCK] = known(index[1], runs[::BLOCK])
     sums = np.concatenate([[0], np.cumsum(hit)])
     inside = WINDOW - BLOCK + 1
     return np.flatnonzero(sums[inside:] > sums[:-inside])
