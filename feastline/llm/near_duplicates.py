@@ -35,6 +35,8 @@ SAMPLES, RUNS = 16, 3
 BAND = 64
 _rng = np.random.default_rng(11)
 ORDERS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Texts that lead a bucket in one pass, once the first pass has joined the bulk of each bucket.
+LEADERS = 6
 SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, runs binary"
 
 
@@ -119,7 +121,8 @@ def connected(links: DataFrame) -> DataFrame:
     leaves stars after a number of passes that grows with the logarithm of the
     longest chain.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
+    spark = links.sparkSession
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), spark, "links")
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -127,7 +130,7 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.union(lowest).distinct().checkpoint()
+        edges = written(small.union(lowest).distinct(), spark, "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
@@ -148,18 +151,20 @@ def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    links = tried = roots = None
-    turn = 0
+    tried = roots = None
     while True:
-        members = entries.withColumn("root", F.col("node"))
-        if roots is not None:
+        if roots is None:
+            # The least text leads first, so that most links point to the root of their group at once.
+            members = entries.withColumn("root", F.col("node"))
+            orders = [F.col("node")]
+        else:
             members = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        order = F.xxhash64("node", "sample", F.lit(turn))
-        led = members.groupBy("sample", "value").agg(
-            F.min_by(F.struct("node", "root"), order).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")
-        )
+            orders = [F.xxhash64("node", "sample", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
+        leaders = F.array_distinct(F.array(*[F.min_by(F.struct("node", "root"), order) for order in orders]))
+        led = members.groupBy("sample", "value").agg(leaders.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
         # Buckets that have become one group need no further leader.
-        pairs = members.join(led.where("low != high"), ["sample", "value"]).where(F.col("root") != F.col("leader.root"))
+        met = members.join(led.where("low != high"), ["sample", "value"]).withColumn("leader", F.explode("leaders"))
+        pairs = met.where(F.col("root") != F.col("leader.root"))
         pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -169,9 +174,18 @@ def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
         found = compared.where(F.col("similarity") >= LEAST_SIMILARITY).select("a", "b")
         if found.isEmpty():
             return roots
-        links = found if links is None else links.union(found)
+        if roots is None:
+            roots, turn = written(connected(found), spark, "groups"), 0
+        else:
+            # Later links join whole groups, so only their roots need to be connected.
+            root_of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"}
+            between = found.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
+            between = between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+            higher = written(connected(between), spark, "joined-groups").select(F.col("node").alias("root"), F.col("root").alias("top"))
+            raised = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+            added = higher.join(roots, higher["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("top").alias("root"))
+            roots, turn = written(raised.union(added), spark, "groups"), turn + 1
         tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        roots, turn = written(connected(links), spark, "groups"), turn + 1
 
 
 def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
