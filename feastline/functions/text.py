@@ -13,7 +13,7 @@ def fold(c: Column | str) -> Column:
     pad-space collation.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(c), " +$", "")
+    return F.rtrim(F.lower(c))
 
 
 def strip_ws(c: Column | str) -> Column:

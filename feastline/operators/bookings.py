@@ -47,7 +47,7 @@ def booking_list(bookings: DataFrame, users: DataFrame, viewer: int | None = Non
     b = _with_handler(b, users)
     ranked = ordered_scan(b, newest_bookings())
     return ranked.select(
-        F.col("position").cast("bigint"),
+        "position",
         *BOOKING_COLUMNS,
         "customer_firstname", "customer_lastname", "contact_number", "staff_firstname", "staff_lastname",
     )
@@ -85,7 +85,7 @@ def booking_lines(items: DataFrame, services: DataFrame) -> DataFrame:
     )
     ranked = ordered_scan(lines, [F.col("item_id")], group=["booking_id"])
     return ranked.select(
-        "item_id", "booking_id", "position", "service_id", "quantity", "unit_price", "subtotal", "service_name", "unit"
+        "item_id", "booking_id", F.col("position").cast("int"), "service_id", "quantity", "unit_price", "subtotal", "service_name", "unit"
     )
 
 
@@ -99,7 +99,7 @@ def booking_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
     p = payments.select(*PAYMENT_COLUMNS).join(rec, "recorded_by", "inner")
     ranked = ordered_scan(p, newest_payments(), group=["booking_id"])
     return ranked.select(
-        "payment_id", "booking_id", "position", *PAYMENT_COLUMNS[2:], "recorded_by_firstname", "recorded_by_lastname"
+        "payment_id", "booking_id", F.col("position").cast("int"), *PAYMENT_COLUMNS[2:], "recorded_by_firstname", "recorded_by_lastname"
     )
 
 
@@ -125,7 +125,7 @@ def payment_list(payments: DataFrame, bookings: DataFrame, users: DataFrame, vie
     p = payments.select(*PAYMENT_COLUMNS).join(bk, "booking_id", "inner").join(rec, "recorded_by", "inner")
     ranked = ordered_scan(p, newest_payments())
     return ranked.select(
-        F.col("position").cast("bigint"),
+        "position",
         *PAYMENT_COLUMNS,
         "event_type", "event_date", "customer_firstname", "customer_lastname",
         "recorded_by_firstname", "recorded_by_lastname",

@@ -96,7 +96,7 @@ def ordered_scan(
     joined = local.join(F.broadcast(offsets), on=[_PID, *group], how="left")
     out_cols = [F.col(c) for c in df.columns]
     if position:
-        out_cols.append((F.coalesce(F.col("_off_n"), F.lit(0)) + F.col("_lpos")).cast("int").alias(position))
+        out_cols.append((F.coalesce(F.col("_off_n"), F.lit(0)) + F.col("_lpos")).cast("bigint").alias(position))
     for name in sums:
         t = tmp[name]
         out_cols.append(

@@ -56,9 +56,13 @@ def unused_emails(candidates: DataFrame, users: DataFrame) -> DataFrame:
     return out.select("seq", "folded_email", taken.alias("taken"))
 
 
-def creation_outcome(ingested: DataFrame, users: DataFrame) -> DataFrame:
+def creation_outcome(ingested: DataFrame, users: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """Every account-creating request with its final reject reason (null when accepted)
-    and the user_id given to the accepted ones, one shared sequence in seq order."""
+    and the user_id given to the accepted ones in seq order.
+
+    Requests of all kinds compete for emails and customer numbers; with ``kinds``,
+    only those are returned, and they alone are numbered.
+    """
     cand = account_candidates(ingested, users)
     emails = unused_emails(cand, users).select("seq", "taken")
     c = cand.join(emails, "seq", "left")
@@ -80,7 +84,7 @@ def creation_outcome(ingested: DataFrame, users: DataFrame) -> DataFrame:
     )
     c = c.withColumn("reason", F.coalesce(F.col("reason"), F.when(no_taken, F.lit("customer_no_taken"))))
     # Pinned once: both the accepted and the rejected branches read it.
-    c = pin(c)
+    c = pin(c if kinds is None else c.where(F.col("kind").isin(kinds)))
     ok = with_scalars(c.where(F.col("reason").isNull()), _max_key(users, "user_id", "_max_user"))
     numbered = dense_keys(ok, [F.col("seq")], F.col("_max_user"), "user_id")
     return numbered.unionByName(c.where(F.col("reason").isNotNull()), allowMissingColumns=True)
@@ -132,9 +136,9 @@ def notify_admins(new_customers: DataFrame, users: DataFrame, notifications: Dat
     )
 
 
-def created_accounts(ingested: DataFrame, users: DataFrame) -> DataFrame:
+def created_accounts(ingested: DataFrame, users: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """Every account-creating request with its outcome, role, status, creator and number."""
-    out = creation_outcome(ingested, users)
+    out = creation_outcome(ingested, users, kinds)
     role = F.when(F.col("kind") == "admin_create_user", checks.resolved_role()).otherwise(F.lit("customer"))
     status = (
         F.when(F.col("kind") != "admin_create_user", F.lit("pending"))
@@ -154,7 +158,7 @@ def created_accounts(ingested: DataFrame, users: DataFrame) -> DataFrame:
 
 def _creation_result(ingested, users, notifications, kinds: list[str], report: list[str]) -> BatchResult:
     # Pinned once: the report, the new users, the notifications and the rejects all read it.
-    created = pin(created_accounts(ingested, users).where(F.col("kind").isin(kinds)))
+    created = pin(created_accounts(ingested, users, kinds))
     acc = created.where(F.col("reason").isNull())
     new_users = _new_user_rows(acc)
     customers = acc.where(F.col("role") == "customer").select(
@@ -223,20 +227,19 @@ def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) ->
         F.col("ts").cast(TS).alias("action_date"),
     )
     new_logs = pin(new_logs)
-    decisions = latest_per(
-        ok.where(F.col("target_role") == "customer").select(
-            "seq", "ts", "target_id", action.alias("action"), J.text(F.col("v"), "password").alias("new_password")
-        ),
-        "target_id",
+    reviews = ok.where(F.col("target_role") == "customer").select(
+        "seq", "ts", "target_id", action.alias("action"), J.text(F.col("v"), "password").alias("new_password")
     )
+    # A later review without a password leaves the one that an earlier approval set.
+    given = reviews.where((F.col("action") == "approved") & (F.col("new_password") != ""))
+    passwords = latest_per(given.select("seq", "target_id", "new_password"), "target_id").drop("seq")
+    decisions = latest_per(reviews.drop("new_password"), "target_id").join(passwords, "target_id", "left")
     updated = apply_user_changes(
         users,
         decisions.select(
             F.col("target_id").alias("user_id"),
             F.when(F.col("action") == "approved", F.lit("verified")).otherwise(F.lit("rejected")).alias("account_status"),
-            F.when((F.col("action") == "approved") & (F.col("new_password") != ""), F.col("new_password")).alias(
-                "password"
-            ),
+            F.col("new_password").alias("password"),
             "ts",
         ),
     )
@@ -339,7 +342,11 @@ PROFILE_COLUMNS = ["firstname", "middlename", "lastname", "gender", "age", "cont
 def update_profiles(ingested: DataFrame, users: DataFrame) -> BatchResult:
     """Customers' own profile edits; the latest valid request per customer wins."""
     reqs = profile_requests(ingested, users)
-    latest = latest_per(reqs.where(F.col("reason").isNull()), "actor_id").withColumnRenamed("actor_id", "user_id")
+    valid = reqs.where(F.col("reason").isNull())
+    # A later edit without a password leaves the one that an earlier edit set.
+    passwords = latest_per(valid.where(F.col("password").isNotNull()).select("seq", "actor_id", "password"), "actor_id")
+    latest = latest_per(valid.drop("password"), "actor_id").join(passwords.drop("seq"), "actor_id", "left")
+    latest = latest.withColumnRenamed("actor_id", "user_id")
     out = latest.select("user_id", *PROFILE_COLUMNS)
     ch = latest.select("user_id", *PROFILE_COLUMNS, "password", "ts")
     # A missing middle name clears it, so it is replaced rather than kept.
@@ -538,7 +545,7 @@ def merge_user_changes(ingested: DataFrame, users: DataFrame) -> DataFrame:
     )
     changes = reviews.unionByName(statuses).unionByName(profiles)
     last_pw = latest_per(changes.where(F.col("pw").isNotNull()).select("user_id", "seq", "pw"), "user_id")
-    last_ts = changes.groupBy("user_id").agg(F.max("ts").alias("_ts"))
+    last_ts = changes.groupBy("user_id").agg(F.max_by("ts", "seq").alias("_ts"))
     j = (
         merged.join(last_pw.select("user_id", F.col("pw").alias("_pw")), "user_id", "left")
         .join(last_ts, "user_id", "left")
@@ -597,7 +604,7 @@ free as (
     and not exists (select 1 from ok p where p.folded_email = o.folded_email and p.seq < o.seq)
 ),
 numbered as (
-  select f.*, (select max(user_id) from users) + row_number() over (order by f.seq) as user_id,
+  select f.*, (select max(user_id) from users) + row_number() over (partition by f.kind = 'admin_create_user' order by f.seq) as user_id,
          case when f.kind = 'admin_create_user' and coalesce(json_extract_string(f.body, '$.role'), '') <> 'customer'
               then 'staff' else 'customer' end as role
   from free f

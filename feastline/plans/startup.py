@@ -20,31 +20,21 @@ SEED_TIME = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 # Default catalog loaded into an empty catalog: (category id, name, description).
 SEED_CATEGORIES = [
-    (1, "Event Packages", "All-in packages per event"),
-    (2, "Food & Catering", "Buffets and serving"),
-    (3, "Cakes & Desserts", "Cakes, pastries and drinks"),
-    (4, "Equipment Rentals", "Tables, chairs and tableware"),
+    (1, "Set Menus", "Priced per guest, with service"),
+    (2, "Live Stations", "Cooked or mixed in front of the guests"),
+    (3, "Venue Styling", "Flowers, lights and backdrops"),
 ]
 
 # Default services: (service id, category id, name, base price, unit).
 SEED_SERVICES = [
-    (1, 1, "Wedding Package", "25000.00", "package"),
-    (2, 1, "Birthday Package", "12000.00", "package"),
-    (3, 1, "Baptismal Package", "10000.00", "package"),
-    (4, 1, "Family Reunion Package", "15000.00", "package"),
-    (5, 2, "Buffet Setup", "5000.00", "set"),
-    (6, 2, "Chafing Dish", "150.00", "piece"),
-    (7, 2, "Serving Crew", "800.00", "head"),
-    (8, 3, "Custom Cake", "2500.00", "piece"),
-    (9, 3, "Pastry Platter", "1800.00", "set"),
-    (10, 3, "Drink Station", "3500.00", "set"),
-    (11, 3, "Dessert Bar", "4500.00", "set"),
-    (12, 4, "Table Rental", "100.00", "piece"),
-    (13, 4, "Chair Rental", "30.00", "piece"),
-    (14, 4, "Tablecloth", "50.00", "piece"),
-    (15, 4, "Plates and Glasses", "20.00", "set"),
-    (16, 4, "Cutlery Set", "15.00", "set"),
-    (17, 4, "Serving Tray", "40.00", "piece"),
+    (1, 1, "Garden Lunch Menu", "650.00", "head"),
+    (2, 1, "Three-Course Dinner Menu", "980.00", "head"),
+    (3, 1, "Vegetarian Menu", "590.00", "head"),
+    (4, 2, "Charcoal Grill Station", "7200.00", "set"),
+    (5, 2, "Coffee Bar with Barista", "6400.00", "set"),
+    (6, 3, "Entrance Arch", "4100.00", "piece"),
+    (7, 3, "String Lights, Whole Hall", "5300.00", "package"),
+    (8, 3, "Table Flowers", "275.00", "piece"),
 ]
 
 # Default accounts loaded into an empty users table: (user id, first, last, role).

@@ -189,7 +189,9 @@ def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     auth = checks.authorize(request_log.accepted(request_log.ingest(t.api_requests)), t.users)
-    return auth.select("seq", "kind", "actor_role", "allowed", F.col("auth_reason").alias("reason"))
+    out = auth.select("seq", "kind", "actor_role", "allowed", F.col("auth_reason").alias("reason"))
+    refused = out.where(~F.col("allowed")).select("seq", "kind", "reason")
+    return _publish(spark, tables_dir, "authorize_requests", BatchResult(output=out, rejects=refused))
 
 
 def validate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

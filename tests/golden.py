@@ -44,13 +44,10 @@ PAYMENTS = [
     (2, 3, D("5.00"), "cash", "", 2, _t(18, 54, 31)),
 ]
 
-CATALOG = {
-    1: [(1, "Wedding", "25000"), (2, "Birthday", "12000"), (3, "Baptismal", "10000"), (4, "Family Reunion", "15000")],
-    2: [(5, "Buffet", "5000"), (6, "Chafing Dish", "150"), (7, "Serving Crew", "800")],
-    3: [(8, "Custom Cake", "2500"), (9, "Pastry", "1800"), (10, "Drink Station", "3500"), (11, "Dessert Bar", "4500")],
-    4: [(12, "Table Rental", "100"), (13, "Chair", "30"), (14, "Tablecloth", "50"), (15, "Plates", "20"),
-        (16, "Cutlery", "15"), (17, "Serving Tray", "40")],
-}
+# Category id: its service ids. Names follow from the ids.
+CATALOG = {1: range(1, 5), 2: range(5, 8), 3: range(8, 12), 4: range(12, 18)}
+# Booked services cost what their lines say, the others ten times their id.
+PRICES = {s: D(10 * s) for s in range(1, 18)} | {service: price for _, _, service, _, price, _ in ITEMS}
 
 
 def write_sample(spark, base):
@@ -72,7 +69,7 @@ def write_sample(spark, base):
         ],
         "service_categories": [(c, f"Category {c}", None, True, t0) for c in CATALOG],
         "services": [
-            (s, c, n, None, D(p), "package", "", True, t0) for c, svcs in CATALOG.items() for s, n, p in svcs
+            (s, c, f"Service {s}", None, PRICES[s], "package", "", True, t0) for c, ids in CATALOG.items() for s in ids
         ],
     }
     for name, data in rows.items():

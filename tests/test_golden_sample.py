@@ -38,7 +38,7 @@ def test_staff_counters_count_unassigned_for_everyone(spark, sample):
 def test_catalog_grouped_orders_by_name(spark, sample):
     g = _by(Q.catalog_grouped(spark, sample), "category_id")
     ids = {k: [s.service_id for s in v.services] for k, v in g.items()}
-    assert ids == {1: [3, 2, 4, 1], 2: [5, 6, 7], 3: [8, 11, 10, 9], 4: [13, 16, 15, 17, 12, 14]}
+    assert ids == {1: [1, 2, 3, 4], 2: [5, 6, 7], 3: [10, 11, 8, 9], 4: [12, 13, 14, 15, 16, 17]}
 
 
 def test_user_lists_and_queues(spark, sample):
