@@ -37,6 +37,8 @@ _rng = np.random.default_rng(11)
 ORDERS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Texts that lead a bucket in one pass, once the first pass has joined the bulk of each bucket.
 LEADERS = 6
+# Links that one task joins into groups at once; more are joined by passes over all tasks.
+LINKS_AT_ONCE = 1_000_000
 SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, runs binary"
 
 
@@ -114,15 +116,44 @@ def sketched(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return written(made.withColumn("node", F.monotonically_increasing_id()), docs.sparkSession, "sketches")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that the links ``a``-``b`` name, and the least node that each can reach."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = places[: len(a)], places[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        x, y = root[left], root[right]
+        apart = x != y
+        if not apart.any():
+            return nodes, nodes[root]
+        np.minimum.at(root, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def joined_at_once(links: DataFrame) -> DataFrame:
+    """``connected`` for links that fit in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b.column("u").to_numpy(), b.column("v").to_numpy()) for b in batches]
+        if held:
+            nodes, roots = least_reachable(*(np.concatenate(side) for side in zip(*held, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], ["node", "root"])
+
+    return links.coalesce(1).mapInArrow(run, "node bigint, root bigint")
+
+
+def connected(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """The least node that each linked node can reach, as (node, root); roots are listed, too.
 
-    Links are turned towards the least neighbour in alternating passes, which
-    leaves stars after a number of passes that grows with the logarithm of the
-    longest chain.
+    Up to ``at_once`` links are joined in one task. More are turned towards the
+    least neighbour in alternating passes, which leaves stars after a number of
+    passes that grows with the logarithm of the longest chain.
     """
     spark = links.sparkSession
-    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), spark, "links")
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v"), spark, "links")
+    if edges.count() <= at_once:
+        return joined_at_once(edges)
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
