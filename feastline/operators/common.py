@@ -28,7 +28,7 @@ def lookup(
     """
     hashable = [f.name for f in left.schema.fields if f.dataType.typeName() not in ("variant", "map")]
     lane = F.when(F.col(key).isNull(), (F.abs(F.xxhash64(*hashable)) % NULL_SPREAD) + 1).otherwise(F.lit(0))
-    l = left.withColumn("_lane", lane.cast("int")).withColumn("_lk", F.coalesce(F.col(key), F.lit(-1).cast("bigint")))
+    l = left.withColumn("_lane", lane.cast("int")).withColumn("_lk", F.col(key))
     r = right.select(
         F.col(right_key).alias("_rk"), F.lit(0).alias("_rlane"), *[F.col(a).alias(b) for a, b in columns.items()]
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feastline.functions.text import fold
+from feastline.operators.common import lookup
 from feastline.operators.ledger import booking_totals
 from feastline.schema import ENUMS, MAX_LENGTH, PRIMARY_KEY, REFERENCES, REQUIRED_COLUMNS, SCHEMAS, STATE_TABLES, UNIQUE_TEXT
 
@@ -140,22 +141,22 @@ def flag_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
         dup = duplicate_values(tables, name, column, value).select(
             F.col("value").alias(f"_dup_{column}"), F.lit(True).alias(f"_hit_{column}")
         )
-        df = df.withColumn(f"_dup_{column}", value).join(dup, f"_dup_{column}", "left")
+        df = lookup(df.withColumn("_value", value), "_value", dup, f"_dup_{column}", {f"_hit_{column}": f"_hit_{column}"})
         df = df.withColumn(
             "reasons",
             F.when(F.col(f"_hit_{column}"), F.array_append("reasons", F.lit(f"unique:{column}"))).otherwise(F.col("reasons")),
-        ).drop(f"_dup_{column}", f"_hit_{column}")
+        ).drop("_value", f"_hit_{column}")
     for table, column, parent, parent_key, _ in REFERENCES:
         if table != name:
             continue
         keys = tables[parent].select(F.col(parent_key).alias(f"_fk_{column}")).where(
             F.col(f"_fk_{column}").isNotNull()
         ).distinct().withColumn(f"_fk_hit_{column}", F.lit(True))
-        df = df.withColumn(f"_fk_{column}", F.col(column)).join(keys, f"_fk_{column}", "left")
+        df = lookup(df, column, keys, f"_fk_{column}", {f"_fk_hit_{column}": f"_fk_hit_{column}"})
         bad = F.col(column).isNotNull() & F.col(f"_fk_hit_{column}").isNull()
         df = df.withColumn(
             "reasons", F.when(bad, F.array_append("reasons", F.lit(f"foreign_key:{column}"))).otherwise(F.col("reasons"))
-        ).drop(f"_fk_{column}", f"_fk_hit_{column}")
+        ).drop(f"_fk_hit_{column}")
     return df
 
 
@@ -194,8 +195,7 @@ def cascade_delete(tables: dict[str, DataFrame], doomed_users: DataFrame) -> dic
         return df.join(keys.select(F.col(key).alias(column)), column, "left_anti")
 
     def null_by(df: DataFrame, column: str) -> DataFrame:
-        hit = gone.select(F.col("user_id").alias(column), F.lit(True).alias("_gone"))
-        j = df.join(hit, column, "left")
+        j = lookup(df, column, gone.withColumn("_gone", F.lit(True)), "user_id", {"_gone": "_gone"})
         return j.select(
             *[F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
               for c in df.columns]

@@ -46,8 +46,11 @@ ITEM_TYPE = "array<struct<position:int,service_id:string,service_id_type:string,
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
-    """One row per seq; redelivered copies are equal, so any one stands for all."""
-    return raw.dropDuplicates(["seq"])
+    """One row per seq; redelivered copies are equal, so any one stands for all.
+
+    Their kind is part of the key, so that a job's filter by kind reaches the scan.
+    """
+    return raw.dropDuplicates(["seq", "kind"])
 
 
 def ingest(raw: DataFrame) -> DataFrame:

@@ -27,3 +27,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(Q.customer_total_spent(spark, sf_small))
     assert "EqualTo(role,customer)" in plan
     assert "ReadSchema: struct<user_id:bigint,role:string>" in plan
+
+
+def test_a_job_reads_only_its_kinds_of_requests(spark, sf_small):
+    assert "EqualTo(kind,login)" in _plan(Q.resolve_logins(spark, sf_small))
