@@ -24,20 +24,37 @@ from feastline.llm.common import table
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern to search for; of its matches, those count whose ``group`` has ``least`` characters."""
+    """A pattern to search for; of its matches, those count whose ``group`` has ``least`` characters.
+
+    What a rule with ``block`` finds runs over many lines and is masked before other
+    rules can replace a part of it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
-
+    block: bool = False
+
+
+# What may stand between the lines of a key: blanks, escaped line ends, quotes, and marks of comments, citations or joined strings.
+_BETWEEN = r"""(?:\\[nrt]|[\s"'>#*|,;+])"""
+# All up to the END line. Where that is missing: header fields, then long runs of base64 and lines
+# of nothing else, and the shorter run that may end a key whose lines were joined.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}*+(?:Proc-Type|DEK-Info):\x20*+[^\s\\]++)*+"
+    rf"(?:{_BETWEEN}*+[A-Za-z0-9+/]{{16,}}+=*+(?:(?<!=)\x20++[A-Za-z0-9+/]++=*+)?+"
+    rf"|(?:\\[nr]|[\r\n]){_BETWEEN}*+[A-Za-z0-9+/]++=*+(?=[\x20\t\"',;]*+(?:[\r\n\\]|$)))*+)"
+)
 
 # The first three are the base rules; the rest are formats that providers publish for their keys.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, block=True),
     Rule("github", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
@@ -194,12 +211,12 @@ def mask_column(
 ) -> DataFrame:
     """The rows given, with each secret in the text replaced by its kind in square brackets.
 
-    Rules apply one after another, so what an earlier rule replaced is not
-    matched again. Null texts come back empty, and ``length_column``, if there is
+    Rules apply one after another, those for whole blocks first, so what an
+    earlier rule replaced is not matched again. Null texts come back empty, and ``length_column``, if there is
     one, is brought up to date. Other columns stay as they are.
     """
     rows = with_ranks(docs, id_column, text_column, rules)
-    for rank, r in enumerate(rules):
+    for rank, r in sorted(enumerate(rules), key=lambda ranked: not ranked[1].block):
         found = F.array_contains("ranks", rank) & F.col("text").rlike(r.pattern)
         rows = rows.withColumn("text", F.when(found, redacted(F.col("text"), r)).otherwise(F.col("text")))
     new = {text_column: F.col("text"), length_column: F.char_length("text").cast("bigint")}
