@@ -11,16 +11,24 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feastline.llm.common import table, written
 
-# Marked positions of a window of ten tokens. Items of fewer tokens cannot be found.
-SEEDS = ("1101100101", "1010011011")
-SPAN = 10
+# Masks for items of so many tokens or more, up to the next entry. Wherever the replaced tokens
+# of a passage that still counts lie, one of its masks fits between them.
+SEEDS = {
+    10: ("110111", "111000101", "11010011"),
+    5: ("1111", "10111", "11011", "11101"),
+    4: ("1111",),
+    3: ("111",),
+    2: ("11",),
+    1: ("1",),
+}
 # A passage is a stretch of so many tokens (or a whole shorter item) with this share of them equal.
 STRETCH, LEAST_EQUAL = 20, 0.8
 # Benchmark hashes sent to every task; more than that are joined by a shuffle.
@@ -35,29 +43,25 @@ def given(value: Column, use: Callable[[Column], Column]) -> Column:
 def token_hashes(text: Column) -> Column:
     """A hash of each run of letters and digits, in lower case."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    # Texts that begin or end with other characters have an empty word there.
+    return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
-def seed_hashes(tokens: Column) -> Column:
-    """For every window of a token list, one hash for each seed, then the next seed's; null for short lists."""
-    places = F.sequence(F.lit(0), F.size(tokens) - SPAN)
+def seed_hashes(tokens: Column, masks: Sequence[str]) -> Column:
+    """For every mask and every place where it fits into a token list: a hash of the marked tokens, and the place."""
 
-    def hashed(seed: str) -> Column:
-        marked = [i for i, c in enumerate(seed) if c == "1"]
-        return F.transform(places, lambda p: F.xxhash64(F.lit(seed), *[F.get(tokens, p + i) for i in marked]))
+    def hashed(mask: str) -> Column:
+        marked = [i for i, c in enumerate(mask) if c == "1"]
+        places = F.sequence(F.lit(0), F.size(tokens) - len(mask))
+        found = F.transform(places, lambda p: F.struct(F.xxhash64(F.lit(mask), *[F.get(tokens, p + i) for i in marked]).alias("seed"), p.alias("place")))
+        return F.when(F.size(tokens) >= len(mask), found).otherwise(F.array().cast("array<struct<seed:bigint,place:int>>"))
 
-    return F.when(F.size(tokens) >= SPAN, F.concat(*map(hashed, SEEDS)))
+    return F.concat(*map(hashed, masks))
 
 
-def seeds(rows: DataFrame, key: str) -> DataFrame:
-    """Rows (key, seed, place) for each window of the text in ``text``."""
-    made = given(
-        token_hashes(F.col("text")),
-        lambda tokens: F.struct((F.size(tokens) - SPAN + 1).alias("windows"), seed_hashes(tokens).alias("seeds")),
-    )
-    # Nothing above may compute the hashes again for each of their uses.
-    found = rows.select(key, F.inline(F.array(made))).select(key, "windows", F.posexplode("seeds").alias("place", "seed"))
-    return found.select(key, "seed", (F.col("place") % F.col("windows")).alias("place"))
+def seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
+    """Rows (key, seed, place) for each place of each mask in the text in ``text``."""
+    return rows.select(key, F.inline(given(token_hashes(F.col("text")), lambda tokens: seed_hashes(tokens, masks))))
 
 
 def running_equal(own: Column, item: Column) -> Column:
@@ -80,18 +84,25 @@ def find_passages(
     column, ``place`` (the document's token at which the item would begin, which
     may lie before its start), ``equal`` (the share of equal tokens in the best
     stretch) and ``key``, a hash of the id and text. Null and empty texts hold
-    nothing; repeated document rows count as one, repeated items too. Other columns
-    are ignored.
+    nothing; repeated document rows count as one, repeated items too. Items may be
+    of any length: one of fewer than five tokens is found where all of them stand.
+    Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("id", "text"))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).distinct()
     items = items.withColumn("item_key", F.xxhash64("item", "text")).withColumn("tokens", token_hashes(F.col("text")))
-    items = written(items.where(F.size("tokens") >= SPAN), docs.sparkSession, "benchmark-tokens")
-    wanted = seeds(items, "item_key").withColumnRenamed("place", "item_place")
-    if (items.agg(F.sum(F.size("tokens"))).first()[0] or 0) * len(SEEDS) <= MOST_SENT:
+    items = items.withColumn("least", F.array_max(F.filter(F.array(*map(F.lit, SEEDS)), lambda n: n <= F.size("tokens"))))
+    items = written(items.where("least is not null"), docs.sparkSession, "benchmark-tokens")
+    # Masks for short items are tried only if there are such items.
+    sizes = {r["least"]: r["n"] for r in items.groupBy("least").agg(F.sum(F.size("tokens")).alias("n")).collect()}
+    if not sizes:
+        sizes = {max(SEEDS): 0}
+    wanted = reduce(DataFrame.union, [seeds(items.where(F.col("least") == n), "item_key", SEEDS[n]) for n in sizes])
+    wanted = wanted.withColumnRenamed("place", "item_place")
+    if sum(tokens * len(SEEDS[n]) for n, tokens in sizes.items()) <= MOST_SENT:
         wanted = F.broadcast(wanted)
-    hits = seeds(rows, "key").join(wanted, "seed")
+    hits = seeds(rows, "key", list(dict.fromkeys(mask for n in sizes for mask in SEEDS[n]))).join(wanted, "seed")
     # Hits on one line through a document and an item are one candidate.
     lines = hits.select("key", "item_key", (F.col("place") - F.col("item_place")).alias("line")).distinct()
     lines = lines.join(items.select("item_key", F.size("tokens").alias("length")), "item_key")
