@@ -2,9 +2,11 @@
 
 Vectors are cut into two halves, and each half is quantised with a codebook of
 its own. A pair of centroids, one for each half, names a cell, so two small
-codebooks divide the space finely. A query visits cells in the order of its
-summed distance to both centroids, kept on a heap, until the cells hold a given
-share of all vectors, and ranks what they hold by exact inner products.
+codebooks divide the space finely. A query visits cells in the order of the inner
+products to be expected there, kept on a heap, until the cells hold a given share
+of all vectors, and ranks what they hold by exact inner products. What to expect
+is the product with both centroids, and more where vectors lie far from them:
+the largest products are often with long vectors, whatever cell they are in.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SAMPLE_ROWS = 20_000
 VISITED = 0.7
 # Vectors stored together in one index row, and queries sent together to a cell.
 PACK = 2048
+# How many standard deviations above its mean product a cell is expected to reach.
+REACH = 2.0
 ROUNDS = 12
 
 
@@ -59,6 +63,14 @@ def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 
 
+def shortfalls(queries: np.ndarray, centroids: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """For each query and centroid, the largest product to be expected around the centroid, negated.
+
+    ``spread`` is the standard deviation, in one dimension, of the vectors around each centroid.
+    """
+    return -(queries @ centroids.T) - REACH * np.linalg.norm(queries, axis=1)[:, None] * spread
+
+
 def cells_in_order(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> list[int]:
     """Cells by rising ``first[i] + second[j]`` until they hold ``wanted`` vectors; cells without any are passed over."""
     a, b = first.argsort(kind="stable"), second.argsort(kind="stable")
@@ -107,17 +119,26 @@ def nearest(
     rng = np.random.default_rng(0)
     books = spark.sparkContext.broadcast([codebook(sample[:, :half].copy(), size, rng), codebook(sample[:, half:].copy(), size, rng)])
 
-    @F.pandas_udf("int")
-    def cell_of(v: pd.Series) -> pd.Series:
+    @F.pandas_udf("cell int, off_first double, off_second double")
+    def place_of(v: pd.Series) -> pd.DataFrame:
+        """A vector's cell, and its squared distances from both centroids."""
         x = np.stack(v).astype(np.float64)
-        first, second = (distances(h, c).argmin(axis=1) for h, c in zip((x[:, :half], x[:, half:]), books.value, strict=True))
-        return pd.Series(first * size + second)
-
-    placed = written(rows.withColumn("cell", cell_of("v")), spark, "vector-cells")
-    # One number for each cell: at most 256 x 256.
-    counts = np.zeros(size * size, np.int64)
-    for r in placed.groupBy("cell").count().collect():
-        counts[r["cell"]] = r["count"]
+        own, off = [], []
+        for h, c in zip((x[:, :half], x[:, half:]), books.value, strict=True):
+            own.append(distances(h, c).argmin(axis=1))
+            off.append(((h - c[own[-1]]) ** 2).sum(axis=1))
+        return pd.DataFrame({"cell": own[0] * size + own[1], "off_first": off[0], "off_second": off[1]})
+
+    placed = written(rows.withColumn("at", place_of("v")).select("vec_id", "v", "at.*"), spark, "vector-cells")
+    # One row for each cell: at most 256 x 256.
+    counts, off = np.zeros(size * size, np.int64), np.zeros((2, size * size))
+    for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.sum("off_first").alias("first"), F.sum("off_second").alias("second")).collect():
+        counts[r["cell"]], off[:, r["cell"]] = r["n"], (r["first"], r["second"])
+    # A centroid's vectors are those of all cells that it names.
+    spreads = [
+        np.sqrt(o.reshape(size, size).sum(axis=axis) / np.maximum(1, counts.reshape(size, size).sum(axis=axis)) / max(1, dimensions))
+        for o, axis, dimensions in zip(off, (1, 0), (half, sample.shape[1] - half), strict=True)
+    ]
     # Crowded cells are stored as several packs, so no row of the index grows with its cell.
     packs = F.element_at(F.array(*[F.lit(int(-(-n // PACK) or 1)) for n in counts]), F.col("cell") + 1)
     index = placed.groupBy("cell", F.pmod(F.xxhash64("vec_id"), packs).alias("pack")).agg(F.collect_list(F.struct("vec_id", "v")).alias("held"))
@@ -127,7 +148,7 @@ def nearest(
             for start in range(0, len(batch), PACK):
                 part = batch.iloc[start : start + PACK]
                 ids, x = part["vec_id"].to_numpy(), np.stack(part["v"]).astype(np.float32)
-                first, second = (distances(h, c) for h, c in zip((x[:, :half], x[:, half:]), books.value, strict=True))
+                first, second = (shortfalls(h, c, s) for h, c, s in zip((x[:, :half], x[:, half:]), books.value, spreads, strict=True))
                 visits: dict[int, list[int]] = {}
                 for q in range(len(ids)):
                     for cell in cells_in_order(first[q], second[q], counts, max(visited * total, k + 1)):

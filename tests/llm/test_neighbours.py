@@ -42,6 +42,19 @@ def test_recall_on_the_whole_table(spark, sf_mid):
     assert recall >= 0.9 and all(len(g) == 20 for g in got.values())
 
 
+def test_recall_on_vectors_of_unequal_length(spark):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(4000, 32)) * np.exp(rng.normal(size=(4000, 1)))
+    rows = [(i, x.tolist()) for i, x in enumerate(v.astype(np.float32))]
+    got = {}
+    for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    products = v[::20] @ v.T
+    products[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    want = np.argsort(-products, axis=1)[:, :20]
+    assert np.mean([len(got[20 * n] & set(w.tolist())) / 20 for n, w in enumerate(want)]) >= 0.9
+
+
 def test_cells_come_by_summed_distance():
     a, b = np.array([3.0, 1.0, 2.0]), np.array([0.5, 0.1])
     order = cells_in_order(a, b, np.ones(6, int), 6)
