@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from feastline.llm.common import fold_of, rows_of, table, word_hashes, written
 
 CLASSES = 40
-# Texts whose endings are clustered into classes, and endings that get a class by clustering.
-CLASS_TEXTS, ENDINGS = 1000, 400
+# Endings that get a class by clustering, and how far apart two endings are counted as a pair.
+ENDINGS, GAPS = 400, (1, 2, 3)
 HASHED_WORDS = 2048
 ROUNDS = 3
 # Word types whose counts every task holds; those of rarer words are joined.
@@ -38,38 +38,81 @@ OFFSETS = np.cumsum([1, *FEATURES])
 BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and endings (the last two bytes) of a text's words in lower case, then of its end."""
-    data = text.encode("utf-8", "surrogatepass").lower()
-    hashes = word_hashes([*data.split(), END])
+def endings_of(data: bytes) -> np.ndarray:
+    """The last two bytes of each word as a number; a word of one byte has a blank before it."""
     raw = np.frombuffer(b" " + data + b" ", np.uint8)
     blank = BLANKS[raw]
     last = np.flatnonzero(~blank[:-1] & blank[1:])
-    endings = raw[last - 1].astype(np.int64) * 256 + raw[last]
-    return hashes, np.append(endings, 0)
+    return raw[last - 1].astype(np.int64) * 256 + raw[last]
+
+
+def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and endings (the last two bytes) of a text's words in lower case, then of its end."""
+    data = text.encode("utf-8", "surrogatepass").lower()
+    return word_hashes([*data.split(), END]), np.append(endings_of(data), 0)
+
+
+def joined_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Endings of many texts at once; zeros after each text keep its words from pairing with the next one's."""
+    held, size = [], 0
+    for (text,) in rows_of(batches, "text"):
+        held += [endings_of(text.encode("utf-8", "surrogatepass").lower()), np.zeros(max(GAPS), np.int64)]
+        size += len(held[-2])
+        if size >= 1_000_000:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def frequent_endings(texts: DataFrame) -> np.ndarray:
+    """The ``ENDINGS`` most frequent endings of all texts that occur more than once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(65536, np.int64)
+        for endings in joined_endings(batches):
+            total += np.bincount(endings, minlength=65536)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["ending", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "ending bigint, n bigint").where("ending != 0")
+    best = counted.groupBy("ending").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "ending").limit(ENDINGS)
+    return np.array([r["ending"] for r in best.collect()], np.int64)
+
+
+def ending_pairs(texts: DataFrame, top: np.ndarray) -> np.ndarray:
+    """How often each ending of ``top`` (row) follows each other one (column) in all texts, up to the largest gap."""
+    size = len(top)
+    number = np.full(65536, -1)
+    number[top] = np.arange(size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for endings in joined_endings(batches):
+            n = number[endings]
+            for gap in GAPS:
+                known = (n[gap:] >= 0) & (n[:-gap] >= 0)
+                total += np.bincount(n[gap:][known] * size + n[:-gap][known], minlength=size * size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
+
+    # As many rows as there are pairs of the endings chosen, whatever the texts.
+    counted = texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(size * size)
+    pairs[counted["pair"].to_numpy(np.int64)] = counted["n"]
+    return pairs.reshape(size, size)
 
 
 def word_classes(texts: DataFrame) -> np.ndarray:
     """A class for each two-byte ending: endings followed by like endings share one.
 
-    Learned from the ``CLASS_TEXTS`` texts with the least hash. Endings that are rare
-    there share the last class but one; the end of a text has the last to itself.
+    Learned from all texts. Endings that are rare there share the last class but
+    one; the end of a text has the last to itself.
     """
-    rows = texts.select("text", F.xxhash64("text").alias("at")).orderBy("at").limit(CLASS_TEXTS).select("text").collect()
-    endings = [tokens_of(r.text)[1][:-1] for r in rows]
-    counts = np.bincount(np.concatenate([*endings, np.zeros(1, np.int64)]), minlength=65536)
-    top = np.argsort(-counts, kind="stable")[:ENDINGS]
-    top = top[counts[top] > 1]
-    number = np.full(65536, -1)
-    number[top] = np.arange(len(top))
-    pairs = np.ones((len(top), len(top))) * 0.01
-    for e in endings:
-        n = number[e]
-        for gap in (1, 2, 3):
-            known = (n[gap:] >= 0) & (n[:-gap] >= 0)
-            np.add.at(pairs, (n[gap:][known], n[:-gap][known]), 1)
+    top = frequent_endings(texts)
     classes = np.full(65536, CLASSES - 2)
     if len(top) > CLASSES:
+        pairs = ending_pairs(texts, top) + 0.01
         points = np.sqrt(pairs / pairs.sum(axis=1, keepdims=True))
         rng = np.random.default_rng(0)
         centres = points[: CLASSES - 2].copy()

@@ -35,6 +35,20 @@ def test_probabilities_sum_to_one_over_classes():
     assert np.allclose(np.exp(lm.class_log_probabilities(weights, rows)).sum(axis=1), 1, atol=1e-5)
 
 
+def test_classes_come_from_all_texts(spark):
+    # Whichever text has the lower hash, its copies alone would fill a sample by hash.
+    texts = ["walking talking", "houses trees"]
+    classes = lm.word_classes(spark.createDataFrame([(t,) for t in texts * 1100], "text string"))
+    endings = np.concatenate([lm.tokens_of(t)[1][:-1] for t in texts])
+    assert (classes[endings] < lm.CLASSES - 2).all()
+
+
+def test_pairs_of_endings_stay_within_a_text(spark):
+    texts = spark.createDataFrame([("xa xb xa",), ("xb",), ("",)], "text string").coalesce(1)
+    top = lm.endings_of(b"xa xb")
+    assert lm.ending_pairs(texts, top).tolist() == [[1, 1], [1, 0]]
+
+
 def test_rare_words_are_joined(spark, monkeypatch):
     texts = ["a b c d", "a b c", "a b", "a", "", "x y z"] * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
