@@ -9,8 +9,11 @@ moved passages count as edits, too.
 Texts that share a sample are candidates. In each bucket of candidates one text
 leads and is compared with the others, so a bucket of any size costs one
 comparison for each member; buckets whose members have not all met in one group
-get another leader, until a pass finds no new link. Candidates are verified by
-aligning their labelled runs in a band around the diagonal.
+get other leaders while those still join many texts. What is left apart in such
+buckets is searched by prefixes: texts as similar as copies must share one of the
+runs that are rarest in them, so every pair that does is compared, however many
+texts hold the same frequent runs. Candidates are verified by aligning their
+labelled runs in a band around the diagonal.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ _rng = np.random.default_rng(11)
 ORDERS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Texts that lead a bucket in one pass, once the first pass has joined the bulk of each bucket.
 LEADERS = 6
+# Links that a pass must find for each comparison to be followed by another pass of leaders.
+LEAST_FOUND = 0.01
+# Cells of the table that tells frequent runs from rare ones.
+FREQUENCIES = 1 << 20
 # Links that one task joins into groups at once; more are joined by passes over all tasks.
 LINKS_AT_ONCE = 1_000_000
 SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, runs binary"
@@ -169,6 +176,69 @@ def connected(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
 
 
+def rarest_runs(texts: DataFrame) -> DataFrame:
+    """For each text of (node, root, runs): those of its rarest runs of which a similar text must share one.
+
+    Any order of the runs would do, as long as it is the same for all texts; with
+    rare runs first, few texts meet. Returns (run, node, root, size, place,
+    short): ``place`` is the run's rank in its text and ``size`` how many the text
+    has; where a text meets one of its size or longer, its runs that are ``short``
+    are enough.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENCIES, np.int64)
+        for (runs,) in rows_of(batches, "runs"):
+            np.add.at(total, np.unique(np.frombuffer(runs, np.uint32)) % FREQUENCIES, 1)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    # As many rows as the table has cells, whatever the texts.
+    counted = texts.select("runs").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(FREQUENCIES, np.int64)
+    frequency[counted["cell"].to_numpy(np.int64)] = counted["n"]
+    shipped = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, root, packed in rows_of([batch], "node", "root", "runs"):
+                runs = np.unique(np.frombuffer(packed, np.uint32))
+                size = len(runs)
+                # Rounded down, so that no run is left out by a rounding error.
+                most, short = (size - int(share * size - 1e-6) for share in (LEAST_SIMILARITY, 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)))
+                places = np.arange(min(size, most))
+                picked = runs[np.lexsort((runs, shipped.value[runs % FREQUENCIES]))[: len(places)]].astype(np.int64)
+                columns = [picked, *(np.full(len(places), x) for x in (node, root, size)), places, places < short]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "node", "root", "size", "place", "short"])
+
+    return texts.mapInArrow(pick, "run bigint, node bigint, root bigint, size bigint, place bigint, short boolean")
+
+
+def possible_pairs(members: DataFrame, runs: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts of different groups that may be similar, among those in buckets with several groups."""
+    spark = members.sparkSession
+    # In a bucket of two, both have been compared.
+    apart = members.groupBy("sample", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    apart = apart.where("low != high and n > 2").select("sample", "value")
+    texts = members.join(apart, ["sample", "value"], "left_semi").select("node", "root").distinct().join(runs, "node")
+    rare = written(rarest_runs(written(texts, spark, "texts-apart")), spark, "rare-runs")
+    # One side leaves out the largest group of each run, whose members need not meet each other.
+    largest = rare.groupBy("run", "root").count().groupBy("run").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
+    shared = largest.where("groups > 1").drop("groups")
+    x = rare.join(shared, "run").where("root != largest").drop("largest").alias("x")
+    y = rare.join(shared, "run", "left_semi").alias("y")
+    least = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
+    met = x.join(
+        y,
+        F.expr(
+            "x.run = y.run and x.root != y.root and if(x.size <= y.size, x.short, y.short)"
+            # Of the first run that two texts share, no more than what follows it can be shared.
+            f" and least(x.size - x.place, y.size - y.place) >= {least} * (x.size + y.size) - 1e-6"
+        ),
+    )
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Roots of all texts linked to others, from ``texts`` (node, sketch) and the runs stored in ``rows``."""
     spark = rows.sparkSession
@@ -183,6 +253,7 @@ def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
         return pd.Series([similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b, strict=True)], dtype=float)
 
     tried = roots = None
+    last = False
     while True:
         if roots is None:
             # The least text leads first, so that most links point to the root of their group at once.
@@ -191,23 +262,25 @@ def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
         else:
             members = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             orders = [F.xxhash64("node", "sample", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
-        leaders = F.array_distinct(F.array(*[F.min_by(F.struct("node", "root"), order) for order in orders]))
-        led = members.groupBy("sample", "value").agg(leaders.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
-        # Buckets that have become one group need no further leader.
-        met = members.join(led.where("low != high"), ["sample", "value"]).withColumn("leader", F.explode("leaders"))
-        pairs = met.where(F.col("root") != F.col("leader.root"))
-        pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+        if last:
+            pairs = possible_pairs(members, runs)
+        else:
+            leaders = F.array_distinct(F.array(*[F.min_by(F.struct("node", "root"), order) for order in orders]))
+            led = members.groupBy("sample", "value").agg(leaders.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
+            # Buckets that have become one group need no further leader.
+            met = members.join(led.where("low != high"), ["sample", "value"]).withColumn("leader", F.explode("leaders"))
+            pairs = met.where(F.col("root") != F.col("leader.root"))
+            pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         first, second = (runs.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")) for side in "ab")
         compared = pairs.join(first, "a").join(second, "b").select("a", "b", compare("runs_a", "runs_b").alias("similarity"))
         compared = written(compared, spark, "comparisons")
         found = compared.where(F.col("similarity") >= LEAST_SIMILARITY).select("a", "b")
-        if found.isEmpty():
-            return roots
-        if roots is None:
+        n_found, n_compared = found.count(), compared.count()
+        if n_found and roots is None:
             roots, turn = written(connected(found), spark, "groups"), 0
-        else:
+        elif n_found:
             # Later links join whole groups, so only their roots need to be connected.
             root_of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"}
             between = found.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
@@ -216,6 +289,9 @@ def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
             raised = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
             added = higher.join(roots, higher["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("top").alias("root"))
             roots, turn = written(raised.union(added), spark, "groups"), turn + 1
+        if last:
+            return roots
+        last = n_found <= LEAST_FOUND * n_compared
         tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
 
 

@@ -55,6 +55,20 @@ def test_groups_equal_components_of_all_similar_pairs(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_copies_within_a_family_on_one_template(spark):
+    # Any two texts share the template, which alone is not enough; copies share a little more.
+    rng = random.Random(6)
+    new = lambda n: [f"w{rng.random()}" for _ in range(n)]
+    template = new(440)
+    texts = []
+    for _ in range(400):
+        common = new(16)
+        texts += [" ".join(template + common + new(44)) for _ in range(2)]
+    assert jaccard(texts[0], texts[1]) >= 0.8 > jaccard(texts[0], texts[2])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in nd.group_documents(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (3, ""), (9, " \n"), (1, "a b"), (2, "a  b"), (4, "a b c"), (None, "a b c"), (7, "x " * 30_000), (7, "x " * 30_000), (8, "own words of no other text")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, group_id int")
