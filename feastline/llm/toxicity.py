@@ -1,21 +1,19 @@
 """Score texts for toxicity by their nearest labelled examples.
 
 Texts are compared by the exact cosine of TF-IDF vectors. The terms are the
-beginnings of words, so that inflected and compound forms of a word meet; of
-all terms in the labelled examples, those count that occur with toxic labels far
-more often than chance explains. The examples lie in an inverted index cut into
-blocks that know the largest weight of each term: a block whose best possible
-cosine cannot reach the nearest found so far is never opened.
+beginnings of words, so that inflected and compound forms of a word meet. All
+terms of the labelled examples count, each weighted by how closely it goes with
+one of the labels. The examples lie in an inverted index.
 
 The nearest examples vote with their cosines as weights. The vote, shrunk
-towards the share of toxic examples without any such term, is the score.
+towards the share of toxic examples without any term, is the score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,13 +24,10 @@ from feastline.llm.common import fold_of, table, written
 
 # Labelled examples to learn from, at most; a larger set is thinned by hash.
 MOST_EXAMPLES = 20_000
-MOST_TERMS = 4096
-# Examples a term must occur in with a toxic label, and how far from chance (chi-squared, one degree of freedom).
-LEAST_TOXIC = 3
-LEAST_CHI2 = 25.0
+# Weight of a term that says nothing about the label; one that settles it weighs 1 more.
+NEUTRAL = 0.001
 TERM_LETTERS = range(4, 9)
 NEIGHBOURS = 25
-BLOCK = 64
 THRESHOLD = 0.3
 # Weight of the prior share against the summed cosines of the neighbours.
 PRIOR_WEIGHT = 0.5
@@ -46,7 +41,7 @@ def terms_of(word: str) -> list[str]:
 
 
 class Terms(dict):
-    """The numbers of the chosen terms in each word, remembered by word."""
+    """The numbers of the known terms in each word, remembered by word."""
 
     def __init__(self, numbers: dict[str, int]):
         super().__init__()
@@ -63,56 +58,42 @@ class Terms(dict):
 
 
 class Examples:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+    """Labelled examples as unit TF-IDF vectors in an inverted index; ``lean`` is a further weight for each term."""
 
-    def __init__(self, ids: list, toxic: list[int], counts: list[dict[int, int]], n_terms: int):
-        df = np.zeros(n_terms)
+    def __init__(self, ids: list, toxic: list[int], counts: Iterable[dict[int, int]], n_terms: int, lean: np.ndarray | float = 1.0):
+        self.ids, self.toxic = ids, np.array(toxic, np.float64)
+        terms, times = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
         for c in counts:
-            df[list(c)] += 1
-        self.idf = np.log((1 + len(counts)) / (1 + df)) + 1
-        bare = [t for t, c in zip(toxic, counts, strict=True) if not c]
-        self.prior = (sum(bare) + 0.5) / (len(bare) + 10)
-        vectors = [self.vector(c) for c in counts]
-        # Examples that share their heaviest term lie together, which keeps the blocks' bounds tight.
-        kept = sorted((int(t[np.argmax(w)]), n) for n, (t, w) in enumerate(vectors) if len(t))
-        order = [n for _, n in kept]
-        self.ids, self.toxic = [ids[n] for n in order], np.array([toxic[n] for n in order], np.float64)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for place, n in enumerate(order):
-            for t, w in zip(*vectors[n], strict=True):
-                postings.setdefault(int(t), []).append((place, w))
-        self.postings = {}
-        for t, found in postings.items():
-            places, weights = np.array([p for p, _ in found]), np.array([w for _, w in found])
-            blocks, starts = np.unique(places // BLOCK, return_index=True)
-            self.postings[t] = places, weights, blocks, np.append(starts, len(places)), np.maximum.reduceat(weights, starts)
+            terms.append(np.fromiter(c.keys(), np.int32, len(c)))
+            times.append(np.fromiter(c.values(), np.float32, len(c)))
+        sizes = np.array([len(t) for t in terms[1:]], np.int64)
+        terms, times = np.concatenate(terms), np.concatenate(times)
+        df = np.bincount(terms, minlength=n_terms)
+        self.weights = (np.log((1 + len(ids)) / (1 + df)) + 1) * lean
+        bare = self.toxic[sizes == 0]
+        self.prior = (bare.sum() + 0.5) / (len(bare) + 10)
+        places = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        parts = (1 + np.log(times)) * self.weights[terms]
+        parts /= np.sqrt(np.bincount(places, parts**2, minlength=len(ids)))[places]
+        # The postings of term t are those from starts[t] to starts[t + 1].
+        order = np.argsort(terms, kind="stable")
+        self.places, self.parts = places[order], parts[order].astype(np.float32)
+        self.starts = np.concatenate([[0], np.cumsum(df)])
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + np.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
+        weights = np.array([1 + np.log(counts[t]) for t in terms.tolist()]) * self.weights[terms]
         return terms, weights / (np.sqrt((weights**2).sum()) or 1)
 
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term, nearest first."""
-        lists = [(w, self.postings[t]) for t, w in zip(*self.vector(counts), strict=True) if t in self.postings]
-        bounds = np.zeros(-(-len(self.ids) // BLOCK))
-        for w, (_, _, blocks, _, most) in lists:
-            bounds[blocks] += w * most
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == k and bounds[block] <= cosines[-1]):
-                break
-            scores = np.zeros(BLOCK)
-            for w, (at, weights, blocks, starts, _) in lists:
-                i = np.searchsorted(blocks, block)
-                if i < len(blocks) and blocks[i] == block:
-                    own = slice(starts[i], starts[i + 1])
-                    scores[at[own] - block * BLOCK] += w * weights[own]
-            hit = scores.nonzero()[0]
-            places, cosines = np.append(places, hit + block * BLOCK), np.append(cosines, scores[hit])
-            top = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[top], cosines[top]
-        return places, cosines
+        terms, weights = self.vector(counts)
+        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        scores = np.bincount(self.places[at], np.repeat(weights, sizes) * self.parts[at], minlength=len(self.ids))
+        hit = scores.nonzero()[0]
+        top = hit[np.argsort(-scores[hit], kind="stable")[:k]]
+        return top, scores[top]
 
     def score(self, counts: dict[int, int]) -> tuple[float, list[tuple]]:
         """The probability that a text is toxic, and the nearest three examples as evidence."""
@@ -123,7 +104,7 @@ class Examples:
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> tuple[dict[str, int], Examples]:
-    """Choose terms and index the labelled examples.
+    """Weight the terms of the labelled examples and index the examples.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, toxic). Rows without id, text
     or label are passed over; an id with several labels is toxic if any says so.
@@ -156,26 +137,32 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
     terms = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
     cross = F.col("bad") * F.lit(float(n_clean)) - F.col("clean") * F.lit(float(n_bad))
     held = F.col("clean") + F.col("bad")
-    chi2 = cross * cross * n / (F.lit(float(max(1, n_bad))) * max(1, n_clean) * held * F.greatest(F.lit(1), n - held))
-    best = terms.where((F.col("bad") >= LEAST_TOXIC) & (cross > 0)).select("term", chi2.alias("chi2")).where(F.col("chi2") >= LEAST_CHI2)
-    numbers = {r.term: i for i, r in enumerate(best.orderBy(F.desc("chi2"), "term").limit(MOST_TERMS).collect())}
+    # The correlation of term and label, from 0 to 1.
+    lean = F.abs(cross) / F.sqrt(F.lit(float(max(1, n_bad))) * max(1, n_clean) * held * F.greatest(F.lit(1), n - held))
+    # As many terms as the bounded examples hold.
+    known_terms = terms.select("term", lean.alias("lean")).orderBy("term").toPandas()
+    numbers = {t: i for i, t in enumerate(known_terms["term"])}
+    shipped = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Terms(numbers)
+        known = Terms(shipped.value)
         for batch in batches:
             counts = [sorted(known.count(t).items()) for t in batch["text"]]
-            yield batch[["doc_id", "toxic"]].assign(terms=[[t for t, _ in c] for c in counts], times=[[x for _, x in c] for c in counts])
+            terms, times = ([np.array([pair[i] for pair in c], np.int32).tobytes() for c in counts] for i in (0, 1))
+            yield batch[["doc_id", "toxic"]].assign(terms=terms, times=times)
 
-    rows = examples.mapInPandas(vectors, "doc_id bigint, toxic int, terms array<int>, times array<int>").orderBy("doc_id").collect()
-    counts = [dict(zip(r.terms, r.times, strict=True)) for r in rows]
-    return numbers, Examples([r.doc_id for r in rows], [int(r.toxic > 0) for r in rows], counts, len(numbers))
+    rows = examples.mapInPandas(vectors, "doc_id bigint, toxic int, terms binary, times binary").orderBy("doc_id").toPandas()
+    packed = zip(rows["terms"], rows["times"], strict=True)
+    counts = (dict(zip(*(np.frombuffer(x, np.int32).tolist() for x in pair), strict=True)) for pair in packed)
+    weights = known_terms["lean"].to_numpy(np.float64) + NEUTRAL
+    return numbers, Examples(rows["doc_id"].tolist(), [int(t > 0) for t in rows["toxic"]], counts, len(numbers), weights)
 
 
 def score_texts(docs: DataFrame, model: tuple[dict[str, int], Examples], text_column: str = "text", prefix: str = "") -> DataFrame:
     """Add ``score`` (0 to 1) and ``evidence``, the nearest examples with cosine and label, to every row.
 
     The names may take a ``prefix`` where ``docs`` has them already. A null text
-    counts as empty; texts without any chosen term get the share of toxic
+    counts as empty; texts without any known term get the share of toxic
     examples among such texts. Repeated rows are scored alike.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)

@@ -27,6 +27,15 @@ def test_accuracy_on_held_out_documents(spark, sf_mid):
     assert np.mean(toxic) > 0.6 and np.mean(clean) < 0.03
 
 
+def test_texts_without_toxic_terms_have_evidence(spark):
+    texts = ["you fool and scoundrel", "such a fool here"] * 5 + ["kind words of a friend", "more kind things"] * 20
+    docs = spark.createDataFrame([(i, f"{t} {i}") for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(len(texts))], "doc_id long, toxic int")
+    new = spark.createDataFrame([(1, "a friend with kind words")], "doc_id long, text string")
+    (got,) = tx.score_texts(new, tx.learn(docs, labels)).collect()
+    assert got.score < 0.1 and len(got.evidence) == 3 and not any(e.toxic for e in got.evidence)
+
+
 def test_odd_rows(spark):
     texts = ["you fool and scoundrel", "a fool again", "such a fool here", "fool of a man"] * 3 + ["kind words", "more kind things", None, ""] * 10
     docs = spark.createDataFrame([(i, f"{t} {i}" if t else t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
