@@ -28,17 +28,22 @@ def leading_long(text: Column) -> Column:
     return F.when(digits != "", digits).try_cast("bigint")
 
 
-def leading_decimal(text: Column) -> Column:
-    """The leading decimal number after leading blanks, exact; null when none."""
+def leading_number(text: Column) -> Column:
+    """The leading decimal number after leading blanks, as its own text; null when none."""
     num = F.regexp_extract(text, _LEADING_DECIMAL, 1)
-    return F.when(num != "", num).try_cast("decimal(38,10)")
+    return F.when(num != "", num)
 
 
-def to_money(exact: Column) -> Column:
-    """Round half up to cents; null when it does not fit decimal(10,2)."""
-    return F.round(exact, 2).try_cast(MONEY)
+def above_zero(number: Column) -> Column:
+    """Whether a number given as text is above 0, however small or large; null for null."""
+    return number.rlike(r"^\s*\+?[0.]*[1-9]")
 
 
-def round_half_up_int(exact: Column) -> Column:
-    """Round an exact number half up to an integer; null when it does not fit."""
-    return F.round(exact, 0).try_cast("int")
+def to_money(number: Column) -> Column:
+    """A number given as text, rounded half up to cents once; null when it does not fit decimal(10,2)."""
+    return number.try_cast("decimal(38,2)").try_cast(MONEY)
+
+
+def to_whole(number: Column) -> Column:
+    """A number given as text, rounded half up to an integer; null when it does not fit."""
+    return number.try_cast("decimal(38,0)").try_cast("int")

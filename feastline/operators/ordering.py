@@ -36,19 +36,26 @@ def ordered_scan(
     group: Sequence[str] = (),
     position: str | None = "position",
     sums: dict[str, Column] | None = None,
+    carried: dict[str, Column] | None = None,
+    previous: dict[str, Column] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add a 1-based ``position`` within ``group`` by ``order``, and running sums.
+    """Add a 1-based ``position`` within ``group`` by ``order``, running sums and earlier values.
 
     ``order`` must make rows unique within a group (end it with a key).
     ``sums`` maps output names to expressions summed from the first row of the
-    group up to and including the current row.
+    group up to and including the current row. ``carried`` names expressions
+    whose last non-null value up to the current row is wanted, ``previous``
+    those whose last non-null value before it is.
     """
     sums = sums or {}
+    carried = carried or {}
+    previous = previous or {}
     group = list(group)
     n = _partitions(df, partitions)
-    tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
-    base = df.select("*", *[expr.alias(tmp[name]) for name, expr in sums.items()])
+    tmp = {name: f"_v_{i}" for i, name in enumerate([*sums, *carried, *previous])}
+    wanted = {**sums, **carried, **previous}
+    base = df.select("*", *[expr.alias(tmp[name]) for name, expr in wanted.items()])
     # The partition id is pinned by a checkpoint of the range-partitioned
     # frame. Re-running the exchange in each branch is not safe: the optimizer
     # may push a branch's filters below it, which changes the sampled bounds.
@@ -65,10 +72,13 @@ def ordered_scan(
     running = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    earlier = running.rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*",
         F.row_number().over(local_w).alias("_lpos"),
         *[F.sum(tmp[name]).over(running).alias(f"_l{tmp[name]}") for name in sums],
+        *[F.last(tmp[name], ignorenulls=True).over(running).alias(f"_l{tmp[name]}") for name in carried],
+        *[F.last(tmp[name], ignorenulls=True).over(earlier).alias(f"_l{tmp[name]}") for name in previous],
     )
 
     # Groups that may straddle partitions: the first and last group of each one.
@@ -86,12 +96,24 @@ def ordered_scan(
     stats = edge_rows.groupBy(_PID, *group).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(tmp[name]).alias(f"_s{tmp[name]}") for name in sums]
     )
+    held = [tmp[name] for name in (*carried, *previous)]
+    if held:
+        # What each partition hands on: its groups' last non-null values.
+        ends = edge_rows.select(
+            _PID,
+            *group,
+            F.row_number().over(local_w).alias("_lpos"),
+            *[F.last(t, ignorenulls=True).over(running).alias(f"_e{t}") for t in held],
+        )
+        ends = ends.groupBy(_PID, *group).agg(*[F.max_by(f"_e{t}", "_lpos").alias(f"_e{t}") for t in held])
+        stats = stats.join(F.broadcast(ends), on=[_PID, *group], how="left")
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
         _PID,
         *group,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_s{tmp[name]}").over(before).alias(f"_off{tmp[name]}") for name in sums],
+        *[F.last(f"_e{t}", ignorenulls=True).over(before).alias(f"_off{t}") for t in held],
     )
     joined = local.join(F.broadcast(offsets), on=[_PID, *group], how="left")
     out_cols = [F.col(c) for c in df.columns]
@@ -102,6 +124,8 @@ def ordered_scan(
         out_cols.append(
             F.when(F.col(f"_off{t}").isNull(), F.col(f"_l{t}")).otherwise(F.col(f"_off{t}") + F.col(f"_l{t}")).alias(name)
         )
+    for name in (*carried, *previous):
+        out_cols.append(F.coalesce(f"_l{tmp[name]}", f"_off{tmp[name]}").alias(name))
     return joined.select(*out_cols)
 
 

@@ -8,7 +8,7 @@ returns a BatchResult: the report rows, the replaced or appended tables, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feastline.functions import json as J
@@ -17,6 +17,7 @@ from feastline.functions.numbers import leading_int, leading_long
 from feastline.functions.text import fold, strip_ws
 from feastline.operators.accounts import eligibility_columns
 from feastline.operators.common import latest_per, pin, with_scalars
+from feastline.operators.history import as_of, periods
 from feastline.operators.ordering import dense_keys
 from feastline.plans import checks
 from feastline.plans.store import BatchResult
@@ -56,14 +57,17 @@ def unused_emails(candidates: DataFrame, users: DataFrame) -> DataFrame:
     return out.select("seq", "folded_email", taken.alias("taken"))
 
 
-def creation_outcome(ingested: DataFrame, users: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+def creation_outcome(
+    ingested: DataFrame, users: DataFrame, kinds: list[str] | None = None, actors: DataFrame | None = None
+) -> DataFrame:
     """Every account-creating request with its final reject reason (null when accepted)
     and the user_id given to the accepted ones in seq order.
 
     Requests of all kinds compete for emails and customer numbers; with ``kinds``,
-    only those are returned, and they alone are numbered.
+    only those are returned, and they alone are numbered. ``actors`` are the
+    accounts that may act, if others than ``users``.
     """
-    cand = account_candidates(ingested, users)
+    cand = account_candidates(ingested, users if actors is None else actors)
     emails = unused_emails(cand, users).select("seq", "taken")
     c = cand.join(emails, "seq", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("taken"), F.lit("email_taken")))
@@ -90,8 +94,8 @@ def creation_outcome(ingested: DataFrame, users: DataFrame, kinds: list[str] | N
     return numbered.unionByName(c.where(F.col("reason").isNotNull()), allowMissingColumns=True)
 
 
-def _new_user_rows(acc: DataFrame) -> DataFrame:
-    """users rows for accepted creation requests (role and status already set)."""
+def _new_user_rows(acc: DataFrame, *more: Column) -> DataFrame:
+    """users rows for accepted creation requests (role and status already set), with ``more`` columns."""
     password = J.text(F.col("v"), "password")
     middle = J.text(F.col("v"), "middlename")
     return acc.select(
@@ -110,6 +114,7 @@ def _new_user_rows(acc: DataFrame) -> DataFrame:
         F.col("created_by").cast("bigint"),
         F.col("ts").cast(TS).alias("created_at"),
         F.col("ts").cast(TS).alias("updated_at"),
+        *more,
     )
 
 
@@ -136,9 +141,11 @@ def notify_admins(new_customers: DataFrame, users: DataFrame, notifications: Dat
     )
 
 
-def created_accounts(ingested: DataFrame, users: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+def created_accounts(
+    ingested: DataFrame, users: DataFrame, kinds: list[str] | None = None, actors: DataFrame | None = None
+) -> DataFrame:
     """Every account-creating request with its outcome, role, status, creator and number."""
-    out = creation_outcome(ingested, users, kinds)
+    out = creation_outcome(ingested, users, kinds, actors)
     role = F.when(F.col("kind") == "admin_create_user", checks.resolved_role()).otherwise(F.lit("customer"))
     status = (
         F.when(F.col("kind") != "admin_create_user", F.lit("pending"))
@@ -156,9 +163,36 @@ def created_accounts(ingested: DataFrame, users: DataFrame, kinds: list[str] | N
     )
 
 
+def accounts_of_log(ingested: DataFrame, users: DataFrame) -> DataFrame:
+    """``created_accounts`` of all kinds, applied one at a time: new staff may create customers in turn.
+
+    Whom new staff create can move later ids, and so who acts. What is settled
+    grows by at least one acting account each time, and hardly any log has one.
+    """
+    created = pin(created_accounts(ingested, users, checks.CREATING_KINDS))
+    asked = accepted(ingested, ["staff_create_customer"]).select(F.col("actor_id").alias("user_id"), F.col("seq").alias("_at"))
+
+    def acting_staff() -> DataFrame:
+        staff = created.where(F.col("reason").isNull() & (F.col("role") == "staff"))
+        acting = staff.join(asked, "user_id").where(F.col("_at") > F.col("seq"))
+        return pin(acting.select("user_id", "role", F.col("seq").alias("made_by")).distinct())
+
+    settled, staff = None, acting_staff()
+    while not staff.isEmpty() and (settled is None or not staff.exceptAll(settled).isEmpty()
+                                   or not settled.exceptAll(staff).isEmpty()):
+        actors = users.select("user_id", "role", F.lit(None).cast("bigint").alias("made_by")).unionByName(staff)
+        created = pin(created_accounts(ingested, users, checks.CREATING_KINDS, actors))
+        settled, staff = staff, acting_staff()
+    return created
+
+
 def _creation_result(ingested, users, notifications, kinds: list[str], report: list[str]) -> BatchResult:
     # Pinned once: the report, the new users, the notifications and the rejects all read it.
-    created = pin(created_accounts(ingested, users, kinds))
+    return creation_result(pin(created_accounts(ingested, users, kinds)), users, notifications, report)
+
+
+def creation_result(created: DataFrame, users: DataFrame, notifications: DataFrame, report: list[str]) -> BatchResult:
+    """The new accounts and notifications of ``created_accounts``."""
     acc = created.where(F.col("reason").isNull())
     new_users = _new_user_rows(acc)
     customers = acc.where(F.col("role") == "customer").select(
@@ -168,8 +202,7 @@ def _creation_result(ingested, users, notifications, kinds: list[str], report: l
     out = acc.select(*[J.text(F.col("v"), "email").alias("email") if c == "email" else F.col(c) for c in report])
     return BatchResult(
         output=out,
-        tables={"users": users.select(*USER_COLUMNS).unionByName(new_users)},
-        appends={"notifications": notes.drop("seq")},
+        appends={"users": new_users, "notifications": notes.drop("seq")},
         rejects=_rejects(created),
     )
 
@@ -195,13 +228,11 @@ def create_users(ingested: DataFrame, users: DataFrame, notifications: DataFrame
 def _targets(reqs: DataFrame, users: DataFrame) -> DataFrame:
     """Attach the target user's role (``target_role``) by the body's user_id."""
     r = reqs.withColumn("target_id", leading_long(J.text(F.col("v"), "user_id")))
-    tgt = users.select(F.col("user_id").alias("target_id"), F.col("role").alias("target_role"),
-                       F.lit(True).alias("_exists"))
-    return r.join(tgt, "target_id", "left")
+    return checks.existing(r, "target_id", users, "user_id", {"role": "target_role"}, found="_exists")
 
 
-def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) -> BatchResult:
-    """Log every accepted review; the latest per customer sets verified or rejected."""
+def review_requests(ingested: DataFrame, users: DataFrame) -> DataFrame:
+    """verify_customer requests with their reject reason and target."""
     reqs = checks.authorize(accepted(ingested, ["verify_customer"]), users)
     reqs = _targets(reqs, users)
     action = J.text(F.col("v"), "action")
@@ -215,7 +246,13 @@ def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) ->
             ]
         ),
     )
-    reqs = pin(reqs.withColumn("reason", reason))
+    return pin(reqs.withColumn("reason", reason))
+
+
+def verify_customers(ingested: DataFrame, users: DataFrame, logs: DataFrame) -> BatchResult:
+    """Log every accepted review; the latest per customer sets verified or rejected."""
+    reqs = review_requests(ingested, users)
+    action = J.text(F.col("v"), "action")
     ok = with_scalars(reqs.where(F.col("reason").isNull()), _max_key(logs, "log_id", "_max_log"))
     numbered = dense_keys(ok, [F.col("seq")], F.col("_max_log"), "log_id")
     new_logs = numbered.select(
@@ -438,6 +475,44 @@ def resolve_logins(ingested: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def all_accounts(created: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored accounts and those of accepted creation requests, with ``made_by``, the request (null: stored)."""
+    made = created.where(F.col("reason").isNull())
+    return users.select(*USER_COLUMNS, F.lit(None).cast("bigint").alias("made_by")).unionByName(
+        _new_user_rows(made, F.col("seq").alias("made_by"))
+    )
+
+
+def account_status_history(ingested: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The periods of unchanged status of ``accounts`` (see ``all_accounts``), and whether they may sign in."""
+    first = accounts.select("user_id", F.col("made_by").alias("seq"), "role", "account_status")
+    reviews = review_requests(ingested, accounts).where(F.col("reason").isNull() & (F.col("target_role") == "customer"))
+    approved = J.text(F.col("v"), "action") == "approved"
+    reviewed = reviews.select(
+        F.col("target_id").alias("user_id"), "seq", F.col("target_role").alias("role"),
+        F.when(approved, F.lit("verified")).otherwise(F.lit("rejected")).alias("account_status"),
+    )
+    settings = status_requests(ingested, accounts).where(F.col("reason").isNull()).select(
+        F.col("target_id").alias("user_id"), "seq", F.col("target_role").alias("role"),
+        F.col("new_status").alias("account_status"),
+    )
+    changes = first.unionByName(reviewed).unionByName(settings)
+    allowed, _ = eligibility_columns(F.col("role"), F.col("account_status"))
+    spans = periods(changes, "user_id", ["role", "account_status"], "period")
+    return spans.select("user_id", "period", "from_seq", "to_seq", "account_status", allowed.alias("allowed"))
+
+
+def logins_as_of(ingested: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per login request: its account and whether that might sign in when the request arrived."""
+    owners = accounts.groupBy(fold("email").alias("folded_email")).agg(
+        F.min("user_id").alias("user_id"), F.min_by("made_by", "user_id").alias("made_by")
+    )
+    logins = login_requests(ingested).select("seq", fold("email").alias("folded_email"))
+    found = checks.existing(logins, "folded_email", owners, "folded_email", {"user_id": "user_id"})
+    judged = as_of(found.select("seq", "user_id"), "user_id", history, {"allowed": "allowed"})
+    return judged.select("seq", "user_id", F.coalesce("allowed", F.lit(False)).alias("allowed"))
+
+
 # --- maintenance ----------------------------------------------------------------
 def backfill_customer_no(users: DataFrame) -> DataFrame:
     """Number customers whose number is null from creation year and id; idempotent."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feastline.functions import json as J
-from feastline.functions.numbers import leading_decimal, leading_int, to_money
+from feastline.functions.numbers import above_zero, leading_int, leading_number, to_money
 from feastline.functions.text import strip_ws
 from feastline.operators.common import lookup
 from feastline.schema import ACTIONS, BOOKING_STATUSES, GENDERS, KIND_ROLES, PUBLIC_KINDS
@@ -31,9 +31,30 @@ def first_failure(rules: list[tuple[Column, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def existing(
+    requests: DataFrame, key: str, table: DataFrame, table_key: str, columns: dict[str, str], found: str | None = None
+) -> DataFrame:
+    """Attach ``columns`` (renamed) of the row that ``key`` names, null where there is none.
+
+    A table may say in ``made_by`` which request made each row; such a row
+    exists only for later requests. ``found`` names a column that is true
+    where the row exists and null elsewhere.
+    """
+    wanted = {**columns}
+    if found:
+        table = table.withColumn("_found", F.lit(True))
+        wanted["_found"] = found
+    if "made_by" not in table.columns:
+        return lookup(requests, key, table, table_key, wanted)
+    joined = lookup(requests, key, table, table_key, {**wanted, "made_by": "_made_by"})
+    there = F.col("_made_by").isNull() | (F.col("_made_by") < F.col("seq"))
+    held = [F.when(there, F.col(c)).alias(c) for c in wanted.values()]
+    return joined.select(*requests.columns, *held)
+
+
 def with_actor_role(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Attach ``actor_role``, the actor's role, null for no or unknown actor."""
-    return lookup(requests, "actor_id", users, "user_id", {"role": "actor_role"})
+    return existing(requests, "actor_id", users, "user_id", {"role": "actor_role"})
 
 
 def _allowed_roles(kind: Column) -> Column:
@@ -113,7 +134,7 @@ def command_rules(v: Column | None = None) -> dict[str, list[tuple[Column, str]]
     items_empty = items_t.isNull() | ~items_t.startswith("ARRAY<") | (
         F.size(F.try_variant_get(_b(v), "$.items", "array<variant>")) < 1
     )
-    amount = leading_decimal(J.text(_b(v), "amount_paid"))
+    amount = leading_number(J.text(_b(v), "amount_paid"))
     return {
         "verify_customer": [
             (_missing0("user_id", v), "missing_field"),
@@ -129,7 +150,7 @@ def command_rules(v: Column | None = None) -> dict[str, list[tuple[Column, str]]
         ],
         "record_payment": [
             (_any_missing(["booking_id", "payment_method"], v), "missing_field"),
-            (amount.isNull() | (amount <= 0), "bad_amount"),
+            (~F.coalesce(above_zero(amount), F.lit(False)), "bad_amount"),
         ],
         "create_category": [(_missing0("category_name", v), "missing_field")],
         "create_service": [
@@ -172,7 +193,7 @@ def normalized_columns(kind: Column, v: Column | None = None) -> list[Column]:
     return [
         leading_int(J.text(_b(v), "age")).alias("age"),
         leading_int(J.text(_b(v), "guest_count")).alias("guest_count"),
-        to_money(leading_decimal(J.text(_b(v), "amount_paid"))).alias("amount_paid"),
+        to_money(leading_number(J.text(_b(v), "amount_paid"))).alias("amount_paid"),
         F.when(kind == "update_profile", strip_ws(first)).otherwise(first).alias("firstname"),
         F.when(middle != "", middle).alias("middlename"),
         F.coalesce(F.when(J.text(_b(v), "reference_no") != "", J.text(_b(v), "reference_no")), F.lit("")).alias(
@@ -321,7 +342,7 @@ def _normalize_fields_sql() -> str:
     lead_int = "try_cast(nullif(regexp_extract(s_{0}, '^\\s*([+-]?\\d+)', 1), '') as integer)"
     lead_dec = (
         "try_cast(nullif(regexp_extract(s_amount_paid, '^\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)', 1), '')"
-        " as decimal(38,10))"
+        " as decimal(38,2))"
     )
     return f"""
 with f as (

@@ -2,8 +2,8 @@
 
 Layout below a root folder:
 
-* ``<table>/batch=<id>/`` holds a table's new snapshot, or for append-only
-  tables only the rows that batch added;
+* ``<table>/batch=<id>/`` holds a table's new snapshot, or only the rows that
+  the batch added to it;
 * ``_manifests/batch=<id>/`` lists, per table, the folders that make it up.
 
 Readers follow the manifest with the highest batch id, so they see either the
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from feastline.plans.parallel import run_all
-from feastline.schema import APPEND_ONLY, PRIMARY_KEY, SCHEMAS, STATE_TABLES
+from feastline.schema import PRIMARY_KEY, SCHEMAS, STATE_TABLES
 from feastline.sources.tables import table_path
 
 MANIFEST_SCHEMA = "table_name string, paths array<string>"
@@ -37,6 +37,13 @@ class BatchResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appends: dict[str, DataFrame] = field(default_factory=dict)
     rejects: DataFrame | None = None
+    # Per changed row its key, its new values, and the seq and ts of the request that set them.
+    changes: DataFrame | None = None
+
+    def after(self, name: str, before: DataFrame) -> DataFrame:
+        """A table as the job leaves it, given how it was before."""
+        whole = self.tables.get(name, before)
+        return whole.unionByName(self.appends[name], allowMissingColumns=True) if name in self.appends else whole
 
 
 class SnapshotStore:
@@ -85,8 +92,8 @@ class SnapshotStore:
     def publish(self, batch_id: int, tables: dict[str, DataFrame], appends: dict[str, DataFrame] | None = None) -> DataFrame:
         """Write a batch's tables and switch readers to them; no-op for a published id.
 
-        ``tables`` replace whole tables; ``appends`` add rows to append-only
-        tables, skipping rows whose key is already stored.
+        ``tables`` replace whole tables; ``appends`` add a folder of new rows to
+        the folders already stored, skipping rows whose key is stored.
         """
         appends = appends or {}
         if batch_id in self.published_batches():
@@ -101,7 +108,6 @@ class SnapshotStore:
             writes.append(lambda out=out, target=target: out.write.mode("overwrite").parquet(target))
             new_paths[name] = [target]
         for name, df in appends.items():
-            assert name in APPEND_ONLY, f"{name} is not append-only"
             key = PRIMARY_KEY[name]
             rows = df.select(*SCHEMAS[name].fieldNames())
             # New keys sit above the stored ones except when a batch is retried,

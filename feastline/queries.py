@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from feastline.operators import accounts, catalog, integrity, ledger, reports
 from feastline.operators import bookings as booking_reads
+from feastline.operators.common import pin
 from feastline.plans import accounts as account_jobs
 from feastline.plans import bookings as booking_jobs
 from feastline.plans import catalog as catalog_jobs
 from feastline.plans import checks, startup
+from feastline.plans.replay import replay
 from feastline.plans.store import BatchResult, SnapshotStore, publish_result
 from feastline.schema import STATE_TABLES
 from feastline.session import run_dir
@@ -345,6 +347,27 @@ def update_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, tables_dir, "update_services", res)
 
 
+def service_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every service over the log, for pricing requests as of their time."""
+    t = Tables(spark, tables_dir)
+    ing = request_log.ingest(t.api_requests)
+    return catalog_jobs.catalog_over_log(ing, t.services, t.service_categories, t.users).versions
+
+
+def account_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's statuses over the log; writes how each login fared at its time."""
+    import os
+
+    t = Tables(spark, tables_dir)
+    ing = request_log.ingest(t.api_requests)
+    known = account_jobs.all_accounts(account_jobs.accounts_of_log(ing, t.users), t.users)
+    out = run_dir(spark, "account_status_history")
+    account_jobs.account_status_history(ing, known).write.parquet(os.path.join(out, "periods"))
+    periods = spark.read.parquet(os.path.join(out, "periods"))
+    account_jobs.logins_as_of(ing, known, periods).write.parquet(os.path.join(out, "logins"))
+    return periods
+
+
 def price_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     res = booking_jobs.price_items(request_log.ingest(t.api_requests), t.services)
@@ -504,6 +527,12 @@ def stream_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feastline.streaming.requests import replay_requests as _replay
+    """Apply the whole log in seq order, publish the end state with each request's outcome, and count its rows."""
+    import os
 
-    return _replay(spark, tables_dir, run_dir(spark, "replay_requests"))
+    t = Tables(spark, tables_dir)
+    out = run_dir(spark, "replay_requests")
+    ing = pin(request_log.ingest(t.api_requests))
+    end = replay(ing, _state(spark, tables_dir))
+    request_log.outcomes(ing, end.rejects).write.parquet(os.path.join(out, "outcomes"))
+    return SnapshotStore(spark, out, tables_dir).publish(1, end.tables, end.appends)

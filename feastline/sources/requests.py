@@ -132,6 +132,14 @@ def write_ingested(ingested: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def outcomes(ingested: DataFrame, rejects: DataFrame) -> DataFrame:
+    """seq, kind, accepted, reason for every request, given those that jobs refused."""
+    first = rejects.groupBy("seq").agg(F.min("reason").alias("_rej"))
+    j = ingested.select("seq", "kind", "accepted", "reason").join(first, "seq", "left")
+    reason = F.coalesce(F.col("reason"), F.col("_rej"))
+    return j.select("seq", "kind", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
 # Reference SQL (DuckDB dialect) for the ingestion report.
 INGEST_REQUESTS_SQL = """
 with one as (select distinct seq, ts, actor_id, kind, body from api_requests)

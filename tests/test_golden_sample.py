@@ -16,63 +16,68 @@ def _by(df, key):
 
 def test_totals_and_balances(spark, sample):
     tot = _by(Q.booking_totals(spark, sample), "booking_id")
-    assert [tot[i].total_amount for i in (1, 2, 3)] == [D("30000.00"), D("8500.00"), D("20.00")]
+    assert {k: v.total_amount for k, v in tot.items()} == {
+        101: D("18400.00"), 102: D("3960.00"), 103: D("0.00"), 104: D("7125.50")
+    }
     led = _by(Q.payment_ledger(spark, sample), "booking_id")
-    assert [led[i].total_paid for i in (1, 2, 3)] == [D("0.00"), D("4000.00"), D("5.00")]
-    assert [led[i].balance for i in (1, 2, 3)] == [D("30000.00"), D("4500.00"), D("15.00")]
+    assert {k: v.balance for k, v in led.items()} == {
+        101: D("-600.00"), 102: D("3960.00"), 103: D("0.00"), 104: D("5625.25")
+    }
 
 
 def test_customer_spend_and_admin_summary(spark, sample):
     spent = _by(Q.customer_total_spent(spark, sample), "customer_id")
-    assert {k: v.total_spent for k, v in spent.items()} == {3: D("5.00"), 4: D("0.00"), 5: D("4000.00"), 6: D("0.00")}
+    assert {k: v.total_spent for k, v in spent.items()} == {
+        20: D("19000.00"), 21: D("1500.25"), 22: D("0.00"), 23: D("0.00"), 24: D("0.00")
+    }
     s = Q.admin_summary(spark, sample).collect()[0]
-    assert (s.pending_verifications, s.pending_bookings, s.completed_bookings, s.total_revenue) == (1, 2, 0, D("4005.00"))
+    assert (s.pending_verifications, s.pending_bookings, s.completed_bookings, s.total_revenue) == (2, 1, 1, D("20500.25"))
 
 
 def test_staff_counters_count_unassigned_for_everyone(spark, sample):
     c = _by(Q.staff_counters(spark, sample), "staff_id")
-    assert (c[2].pending_accounts, c[2].assigned_bookings) == (1, 3)
-    assert (c[1].pending_accounts, c[1].assigned_bookings) == (1, 2)
+    assert {k: (v.pending_accounts, v.assigned_bookings) for k, v in c.items()} == {1: (2, 1), 10: (2, 3), 11: (2, 2)}
 
 
 def test_catalog_grouped_orders_by_name(spark, sample):
     g = _by(Q.catalog_grouped(spark, sample), "category_id")
-    ids = {k: [s.service_id for s in v.services] for k, v in g.items()}
-    assert ids == {1: [1, 2, 3, 4], 2: [5, 6, 7], 3: [10, 11, 8, 9], 4: [12, 13, 14, 15, 16, 17]}
+    assert {k: [s.service_id for s in v.services] for k, v in g.items()} == {5: [32, 31], 6: [34, 33, 35]}
 
 
 def test_user_lists_and_queues(spark, sample):
-    staff = Q.staff_list(spark, sample).collect()
-    assert [r.user_id for r in staff] == [2]
+    staff = sorted(Q.staff_list(spark, sample).collect(), key=lambda r: r.position)
+    assert [r.user_id for r in staff] == [11, 10]
     others = sorted(Q.non_admin_users(spark, sample).collect(), key=lambda r: r.position)
-    assert [r.user_id for r in others] == [6, 5, 4, 3, 2]
-    blocked = [r.user_id for r in Q.login_eligibility(spark, sample).collect() if not r.allowed]
-    assert blocked == [6]
-    queue = Q.pending_verifications(spark, sample).collect()
-    assert [(r.user_id, r.staff_firstname) for r in queue] == [(6, "First2")]
-    made = sorted(Q.created_customers(spark, sample).collect(), key=lambda r: -r.created_at.timestamp())
-    assert [(r.user_id, r.action) for r in made] == [(6, None), (5, "approved"), (4, "approved")]
+    assert [r.user_id for r in others] == [24, 23, 22, 21, 20, 11, 10]
+    # An inactive staff member may still sign in; pending and rejected customers may not.
+    assert {r.user_id for r in Q.login_eligibility(spark, sample).collect() if not r.allowed} == {22, 23, 24}
+    queue = sorted(Q.pending_verifications(spark, sample).collect(), key=lambda r: r.position)
+    assert [(r.user_id, r.staff_firstname) for r in queue] == [(23, None), (22, "Given11")]
+    made = Q.created_customers(spark, sample).collect()
+    assert sorted((r.user_id, r.action or "") for r in made) == [
+        (21, "approved"), (21, "rejected"), (22, ""), (24, "rejected")
+    ]
 
 
 def test_booking_and_payment_lists(spark, sample):
     bl = sorted(Q.booking_list(spark, sample).collect(), key=lambda r: r.position)
-    assert [r.booking_id for r in bl] == [3, 2, 1]
+    assert [r.booking_id for r in bl] == [104, 103, 102, 101]
     pl = sorted(Q.payment_list(spark, sample).collect(), key=lambda r: r.position)
-    assert [r.payment_id for r in pl] == [2, 1]
+    assert [r.payment_id for r in pl] == [3, 2, 1]
 
 
 def test_top_lists_break_ties_by_key(spark, sample):
     recent = sorted(Q.recent_bookings(spark, sample).collect(), key=lambda r: r.position)
-    assert [r.booking_id for r in recent] == [3, 2, 1]
+    assert [r.booking_id for r in recent] == [104, 103, 102, 101]
     upcoming = sorted(Q.upcoming_events(spark, sample).collect(), key=lambda r: r.position)
-    assert [r.booking_id for r in upcoming] == [1, 2, 3]
+    assert [r.booking_id for r in upcoming] == [102, 104]
 
 
 def test_detail_sums_lines_and_payments_separately(spark, sample):
     d = _by(Q.booking_detail(spark, sample), "booking_id")
-    assert len(d[2].items) == 3 and len(d[2].payments) == 1
-    assert (d[2].total_amount, d[2].total_paid, d[2].balance) == (D("8500.00"), D("4000.00"), D("4500.00"))
-    assert d[1].payments == []
+    assert len(d[101].items) == 2 and len(d[101].payments) == 2
+    assert (d[101].total_amount, d[101].total_paid, d[101].balance) == (D("18400.00"), D("19000.00"), D("0.00"))
+    assert d[102].payments == [] and d[103].items == []
 
 
 def test_integrity_is_clean(spark, sample):
@@ -97,7 +102,7 @@ def test_viewer_filters_lists_to_one_customer(spark, sample):
     from feastline.sources.tables import Tables
 
     t = Tables(spark, sample)
-    assert [r.booking_id for r in B.booking_list(t.bookings, t.users, viewer=5).collect()] == [2]
-    assert [r.payment_id for r in B.payment_list(t.payments, t.bookings, t.users, viewer=5).collect()] == [1]
-    detail = R.booking_detail(t.bookings, t.users, t.booking_items, t.services, t.payments, viewer=3).collect()
-    assert [r.booking_id for r in detail] == [3]
+    assert {r.booking_id for r in B.booking_list(t.bookings, t.users, viewer=21).collect()} == {102, 104}
+    assert [r.payment_id for r in B.payment_list(t.payments, t.bookings, t.users, viewer=21).collect()] == [3]
+    detail = R.booking_detail(t.bookings, t.users, t.booking_items, t.services, t.payments, viewer=20).collect()
+    assert {r.booking_id for r in detail} == {101, 103}
