@@ -105,6 +105,48 @@ def booking_reconciliation(bookings: DataFrame, items: DataFrame, payments: Data
     )
 
 
+AGE_BANDS = [("not_yet", None, 0), ("days_30", 1, 30), ("days_60", 31, 60), ("days_90", 61, 90), ("older", 91, None)]
+
+
+def receivables_aging(users: DataFrame, bookings: DataFrame, payments: DataFrame, today: str) -> DataFrame:
+    """What each customer owes on bookings not cancelled, by the days since the event."""
+    owed = booking_balance(bookings, payments).where(F.col("balance") > 0).select("booking_id", "balance")
+    due = bookings.where(F.col("status") != "cancelled").join(owed, "booking_id")
+    age = F.datediff(F.lit(today).cast("date"), F.col("event_date"))
+
+    def band(low: int | None, high: int | None):
+        inside = (F.lit(True) if low is None else age >= low) & (F.lit(True) if high is None else age <= high)
+        return zero_money(F.sum(F.when(inside, F.col("balance")))).cast(WIDE_MONEY)
+
+    sums = due.groupBy("customer_id").agg(
+        *[band(low, high).alias(name) for name, low, high in AGE_BANDS],
+        F.sum("balance").cast(WIDE_MONEY).alias("total_due"),
+    )
+    people = users.select(F.col("user_id").alias("customer_id"), "firstname", "lastname", "contact_number")
+    return sums.join(people, "customer_id", "left").select(
+        "customer_id", "firstname", "lastname", "contact_number", *[name for name, _, _ in AGE_BANDS], "total_due"
+    )
+
+
+RECEIVABLES_AGING_SQL = """
+with paid as (select booking_id, sum(amount_paid) as paid from payments group by 1),
+due as (
+  select b.customer_id, b.total_amount - coalesce(p.paid, 0) as balance, date '2026-07-01' - b.event_date as days
+  from bookings b left join paid p on p.booking_id = b.booking_id where b.status <> 'cancelled'
+)
+select d.customer_id, u.firstname, u.lastname, u.contact_number,
+       coalesce(sum(balance) filter (days <= 0), 0)::decimal(20,2) as not_yet,
+       coalesce(sum(balance) filter (days between 1 and 30), 0)::decimal(20,2) as days_30,
+       coalesce(sum(balance) filter (days between 31 and 60), 0)::decimal(20,2) as days_60,
+       coalesce(sum(balance) filter (days between 61 and 90), 0)::decimal(20,2) as days_90,
+       coalesce(sum(balance) filter (days > 90), 0)::decimal(20,2) as older,
+       sum(balance)::decimal(20,2) as total_due
+from due d left join users u on u.user_id = d.customer_id
+where balance > 0
+group by all
+"""
+
+
 def customer_total_spent(users: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Money paid on each customer's bookings, any status; 0.00 with none."""
     per_customer = (

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feastline.operators import accounts, catalog, integrity, ledger, reports
+from feastline.operators import accounts, catalog, duplicates, integrity, ledger, reports, sales
 from feastline.operators import bookings as booking_reads
 from feastline.operators.common import pin
 from feastline.plans import accounts as account_jobs
 from feastline.plans import bookings as booking_jobs
 from feastline.plans import catalog as catalog_jobs
-from feastline.plans import checks, startup
+from feastline.plans import checks, sharing, startup
 from feastline.plans.replay import replay
 from feastline.plans.store import BatchResult, SnapshotStore, publish_result
 from feastline.schema import STATE_TABLES
@@ -53,6 +53,51 @@ def booking_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.booking_reconciliation(t.bookings, t.booking_items, t.payments)
 
 
+def receivables_aging(spark: SparkSession, tables_dir: str, today: str = "2026-07-01") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ledger.receivables_aging(t.users, t.bookings, t.payments, today)
+
+
+def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sales.sales_report(t.bookings, t.booking_items, t.services)
+
+
+def event_prep_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sales.event_prep_list(t.bookings, t.booking_items, t.services)
+
+
+def services_booked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.services_booked_together(Tables(spark, tables_dir).booking_items)
+
+
+def duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates.duplicate_accounts(Tables(spark, tables_dir).users)
+
+
+def double_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates.double_payments(Tables(spark, tables_dir).payments)
+
+
+def shareable_copy(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of all tables without personal data; return its users.
+
+    Copies made with one secret can be joined with each other. Without one, a
+    fresh secret is drawn and forgotten.
+    """
+    import os
+    import secrets
+
+    from feastline.plans.parallel import run_all
+
+    secret = secret or secrets.token_hex(32)
+    out = run_dir(spark, "shareable_copy")
+    copies = {n: sharing.shareable(n, df, secret) for n, df in _state(spark, tables_dir).items()}
+    run_all([lambda n=n, df=df: df.write.parquet(os.path.join(out, f"{n}.parquet")) for n, df in copies.items()])
+    return Tables(spark, out).users
+
+
 def customer_total_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ledger.customer_total_spent(t.users, t.bookings, t.payments)
