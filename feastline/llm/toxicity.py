@@ -1,116 +1,195 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors. The terms are the
-beginnings of words, so that inflected and compound forms of a word meet. All
-terms of the labelled examples count, each weighted by how closely it goes with
-one of the labels. The examples lie in an inverted index.
-
-The nearest examples vote with their cosines as weights. The vote, shrunk
-towards the share of toxic examples without any term, is the score.
+Texts are compared by the exact cosine of their TF-IDF vectors. Terms are the
+first four and the first eight letters of each word, so that inflected and
+compound forms of a word meet. The examples lie in an inverted index, in blocks
+of similar ones, which also holds the largest weight of each term in each block.
+These bound the cosine of all examples in a block, and blocks that cannot hold
+one of the nearest are passed over.
+
+The nearest examples vote. A vote weighs as much as the terms shared with the
+example count for one of the labels, so a shared insult weighs more than a shared
+topic. How often votes like these were right on the examples themselves, each
+judged by the others, turns them into probabilities.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feastline.llm.common import fold_of, table, written
+from feastline.llm.common import fold_of, free_name, table, written
 
-# Labelled examples to learn from, at most; a larger set is thinned by hash.
-MOST_EXAMPLES = 20_000
-# Weight of a term that says nothing about the label; one that settles it weighs 1 more.
-NEUTRAL = 0.001
-TERM_LETTERS = range(4, 9)
+# Labelled examples to learn from, at most about; a larger set is thinned by hash.
+MOST_EXAMPLES = 4000
+TERM_LETTERS = (4, 8)
 NEIGHBOURS = 25
 THRESHOLD = 0.3
-# Weight of the prior share against the summed cosines of the neighbours.
-PRIOR_WEIGHT = 0.5
+# Examples in a block of the index, and blocks searched before the others are judged by their bounds.
+BLOCK, FIRST_BLOCKS = 32, 8
+# Weight of the share of toxic examples against the votes.
+PRIOR_WEIGHT = 0.002
 REMEMBERED = 500_000
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-def terms_of(word: str) -> list[str]:
-    """A word's terms: its beginnings of four to eight letters, and shorter words whole."""
-    return [word[:n] for n in TERM_LETTERS if n <= len(word)] or [word]
+def terms_of(word: str) -> set[int]:
+    """A word's terms as numbers that are the same everywhere."""
+    return {xxhash.xxh3_64_intdigest(word[:n].encode("utf-8", "surrogatepass")) for n in TERM_LETTERS}
 
 
-class Terms(dict):
-    """The numbers of the known terms in each word, remembered by word."""
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges given by their starts and sizes, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-    def __init__(self, numbers: dict[str, int]):
-        super().__init__()
-        self.numbers = numbers
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = found = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
-        return found
 
-    def count(self, text: str) -> dict[int, int]:
-        return Counter(t for found in map(self.__getitem__, WORDS(text.lower())) if found for t in found)
+def bounds_of(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Where the runs of 0, 1, ... start in sorted numbers below ``size``, and their end."""
+    return np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=size))])
 
 
 class Examples:
-    """Labelled examples as unit TF-IDF vectors in an inverted index; ``lean`` is a further weight for each term."""
-
-    def __init__(self, ids: list, toxic: list[int], counts: Iterable[dict[int, int]], n_terms: int, lean: np.ndarray | float = 1.0):
-        self.ids, self.toxic = ids, np.array(toxic, np.float64)
-        terms, times = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
-        for c in counts:
-            terms.append(np.fromiter(c.keys(), np.int32, len(c)))
-            times.append(np.fromiter(c.values(), np.float32, len(c)))
-        sizes = np.array([len(t) for t in terms[1:]], np.int64)
-        terms, times = np.concatenate(terms), np.concatenate(times)
-        df = np.bincount(terms, minlength=n_terms)
-        self.weights = (np.log((1 + len(ids)) / (1 + df)) + 1) * lean
-        bare = self.toxic[sizes == 0]
-        self.prior = (bare.sum() + 0.5) / (len(bare) + 10)
-        places = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, hashes: list[np.ndarray], times: list[np.ndarray]):
+        n, sizes = len(ids), np.array([len(h) for h in hashes], np.int64)
+        self.hashes, terms = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_inverse=True)
+        df = np.bincount(terms, minlength=len(self.hashes))
+        # Examples whose most frequent terms are the same are alike in language; they come to lie together.
+        often = [tuple(own[np.lexsort((own, -df[own]))][:6]) for own in np.split(terms, np.cumsum(sizes)[:-1])] if n else []
+        order = np.array(sorted(range(n), key=lambda i: often[i]), np.int64)
+        self.ids, self.toxic = ids[order], toxic[order].astype(np.float64)
+        at = ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
+        terms, times = terms[at], np.concatenate([np.empty(0), *times])[at]
+        places = np.repeat(np.arange(n), sizes[order])
+
+        self.share = (self.toxic.sum() + 0.5) / (n + 5)
+        self.weights = np.log((1 + n) / (1 + df)) + 1
+        bad, n_bad = np.bincount(terms, self.toxic[places], len(df)), self.toxic.sum()
+        # How much of the labels a term explains, from 0 to 1: their squared correlation.
+        apart = bad * (n - n_bad) - (df - bad) * n_bad
+        self.lean = apart**2 / (max(1.0, n_bad) * max(1.0, n - n_bad) * df * np.maximum(1, n - df))
+
         parts = (1 + np.log(times)) * self.weights[terms]
-        parts /= np.sqrt(np.bincount(places, parts**2, minlength=len(ids)))[places]
-        # The postings of term t are those from starts[t] to starts[t + 1].
-        order = np.argsort(terms, kind="stable")
-        self.places, self.parts = places[order], parts[order].astype(np.float32)
-        self.starts = np.concatenate([[0], np.cumsum(df)])
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + np.log(counts[t]) for t in terms.tolist()]) * self.weights[terms]
-        return terms, weights / (np.sqrt((weights**2).sum()) or 1)
-
-    def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples that share a term, nearest first."""
-        terms, weights = self.vector(counts)
-        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        scores = np.bincount(self.places[at], np.repeat(weights, sizes) * self.parts[at], minlength=len(self.ids))
+        parts /= np.sqrt(np.bincount(places, parts**2, n))[places]
+        # The vectors by example, then the postings by term, in which each block of a term has an entry.
+        self.starts, self.terms, self.times, self.parts = bounds_of(places, n), terms, times, parts
+        by_term = np.lexsort((places, terms))
+        self.held, self.held_parts = places[by_term], parts[by_term]
+        entry = terms[by_term] * (n // BLOCK + 1) + self.held // BLOCK
+        first = np.flatnonzero(np.append(True, entry[1:] != entry[:-1])) if len(entry) else np.empty(0, np.int64)
+        self.block = self.held[first] // BLOCK
+        self.block_starts = np.append(first, len(entry))
+        self.block_most = np.maximum.reduceat(self.held_parts, first) if len(first) else np.empty(0)
+        self.entries = bounds_of(terms[by_term][first], len(df))
+        self.curve = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+
+    def vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The unit TF-IDF weights of a text's terms."""
+        weights = (1 + np.log(times)) * self.weights[terms]
+        return weights / (np.sqrt((weights**2).sum()) or 1)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples that share a term, nearest first; ``but`` is left out."""
+        sizes = self.entries[terms + 1] - self.entries[terms]
+        entries, own = ranges(self.entries[terms], sizes), np.repeat(weights, sizes)
+        blocks = self.block[entries]
+        most = np.bincount(blocks, own * self.block_most[entries], len(self.ids) // BLOCK + 1)
+        scores = np.zeros(len(self.ids))
+
+        def search(chosen: np.ndarray) -> None:
+            inside = chosen[blocks]
+            starts = self.block_starts[entries[inside]]
+            counts = self.block_starts[entries[inside] + 1] - starts
+            at = ranges(starts, counts)
+            scores[:] += np.bincount(self.held[at], np.repeat(own[inside], counts) * self.held_parts[at], len(scores))
+            if but >= 0:
+                scores[but] = 0
+
+        done = np.zeros(len(most), bool)
+        done[np.argsort(-most, kind="stable")[:FIRST_BLOCKS]] = True
+        search(done)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        # A bound may fall below a cosine by a rounding error.
+        rest = ~done & (most > 0) & (most >= least * (1 - 1e-9))
+        if rest.any():
+            search(rest)
         hit = scores.nonzero()[0]
         top = hit[np.argsort(-scores[hit], kind="stable")[:k]]
         return top, scores[top]
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list[tuple]]:
+    def vote(self, terms: np.ndarray, times: np.ndarray, but: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+        """The share of toxic votes, and the examples that voted with their cosines."""
+        weights = self.vector(terms, times)
+        places, cosines = self.nearest(terms, weights, but=but)
+        if not len(places):
+            return self.share, places, cosines
+        telling = np.zeros(len(self.hashes))
+        telling[terms] = weights * self.lean[terms]
+        sizes = self.starts[places + 1] - self.starts[places]
+        at = ranges(self.starts[places], sizes)
+        votes = np.bincount(np.repeat(np.arange(len(places)), sizes), telling[self.terms[at]] * self.parts[at], len(places))
+        return (votes @ self.toxic[places] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT), places, cosines
+
+    def own_vote(self, place: int) -> float:
+        """The vote on an example by the others."""
+        inside = slice(self.starts[place], self.starts[place + 1])
+        terms = self.terms[inside]
+        return self.vote(terms, self.times[inside], but=place)[0]
+
+    def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[tuple]]:
         """The probability that a text is toxic, and the nearest three examples as evidence."""
-        places, cosines = self.nearest(counts) if counts else (np.empty(0, np.int64), np.empty(0))
-        vote = (cosines @ self.toxic[places] + PRIOR_WEIGHT * self.prior) / (cosines.sum() + PRIOR_WEIGHT)
-        evidence = [(self.ids[p], float(c), int(self.toxic[p])) for p, c in zip(places[:3], cosines[:3], strict=True)]
-        return float(min(1.0, max(0.0, vote))), evidence
+        vote, places, cosines = self.vote(terms, times)
+        evidence = [(int(self.ids[p]), float(c), int(self.toxic[p])) for p, c in zip(places[:3], cosines[:3], strict=True)]
+        return float(np.interp(vote, *self.curve)), evidence
+
+
+def rising_curve(votes: np.ndarray, toxic: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Votes and the shares of toxic examples seen at them, which never fall as votes rise."""
+    pools: list[list[float]] = []
+    for vote, label in sorted(zip(votes.tolist(), toxic.tolist(), strict=True)):
+        pools.append([label, 1, vote])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
+    # Small pools lean towards the share of all examples.
+    found = [(s / n, (t + 0.5 * share) / (n + 0.5)) for t, n, s in pools]
+    return np.array([0.0, *(v for v, _ in found), 1.0]), np.maximum.accumulate([0.0, *(p for _, p in found), 1.0])
+
 
+class Terms(dict):
+    """The numbers of the known terms in each word, remembered by word."""
+
+    def __init__(self, hashes: np.ndarray):
+        super().__init__()
+        self.numbers = {h: i for i, h in enumerate(hashes.tolist())}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[word] = found = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
+        return found
+
+    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        found = [t for own in map(self.__getitem__, WORDS(text.lower())) for t in own]
+        return np.unique(np.array(found, np.int64), return_counts=True)
 
-def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> tuple[dict[str, int], Examples]:
-    """Weight the terms of the labelled examples and index the examples.
+
+def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> Examples:
+    """Index labelled examples, and learn how far to trust their votes.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, toxic). Rows without id, text
     or label are passed over; an id with several labels is toxic if any says so.
     Examples beyond ``most_examples`` are thinned by a hash of their ids, so what
     the driver holds is bounded; equal texts count once.
     """
+    spark = docs.sparkSession
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, most_examples / max(1, marked.count()))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -119,64 +198,54 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
     examples = examples.groupBy(F.xxhash64("text").alias("key")).agg(
         F.min("doc_id").alias("doc_id"), F.max("toxic").cast("int").alias("toxic"), F.first("text").alias("text")
     )
-    examples = written(examples, docs.sparkSession, "labelled-texts")
 
-    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: tuple[Counter, Counter] = Counter(), Counter()
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                found[toxic > 0].update({t for w in set(WORDS(text.lower())) for t in terms_of(w)})
-            clean, bad = found
-            # A term without a toxic label here may have one elsewhere, so all are counted.
-            names = list(clean | bad)
-            yield pd.DataFrame({"term": names, "clean": [clean[t] for t in names], "bad": [bad[t] for t in names]})
-
-    n_bad, n = examples.agg(F.count_if(F.col("toxic") > 0), F.count("*")).first()
-    n_clean = n - n_bad
-    counted = examples.mapInPandas(occurrences, "term string, clean bigint, bad bigint")
-    terms = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
-    cross = F.col("bad") * F.lit(float(n_clean)) - F.col("clean") * F.lit(float(n_bad))
-    held = F.col("clean") + F.col("bad")
-    # The correlation of term and label, from 0 to 1.
-    lean = F.abs(cross) / F.sqrt(F.lit(float(max(1, n_bad))) * max(1, n_clean) * held * F.greatest(F.lit(1), n - held))
-    # As many terms as the bounded examples hold.
-    known_terms = terms.select("term", lean.alias("lean")).orderBy("term").toPandas()
-    numbers = {t: i for i, t in enumerate(known_terms["term"])}
-    shipped = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Terms(shipped.value)
+            counts = []
+            for text in batch["text"]:
+                found = [t for word in WORDS(text.lower()) for t in terms_of(word)]
+                counts.append(np.unique(np.array(found, np.uint64), return_counts=True))
+            yield batch[["doc_id", "toxic"]].assign(terms=[t.tobytes() for t, _ in counts], times=[n.tobytes() for _, n in counts])
+
+    rows = examples.mapInPandas(packed, "doc_id bigint, toxic int, terms binary, times binary")
+    rows = written(rows, spark, "labelled-texts").orderBy("doc_id").collect()
+    index = Examples(
+        np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] > 0 for r in rows], bool),
+        [np.frombuffer(r["terms"], np.uint64) for r in rows], [np.frombuffer(r["times"], np.int64) for r in rows],
+    )
+    shipped = spark.sparkContext.broadcast(index)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [sorted(known.count(t).items()) for t in batch["text"]]
-            terms, times = ([np.array([pair[i] for pair in c], np.int32).tobytes() for c in counts] for i in (0, 1))
-            yield batch[["doc_id", "toxic"]].assign(terms=terms, times=times)
+            yield pd.DataFrame({"place": batch["id"], "vote": [shipped.value.own_vote(i) for i in batch["id"]]})
 
-    rows = examples.mapInPandas(vectors, "doc_id bigint, toxic int, terms binary, times binary").orderBy("doc_id").toPandas()
-    packed = zip(rows["terms"], rows["times"], strict=True)
-    counts = (dict(zip(*(np.frombuffer(x, np.int32).tolist() for x in pair), strict=True)) for pair in packed)
-    weights = known_terms["lean"].to_numpy(np.float64) + NEUTRAL
-    return numbers, Examples(rows["doc_id"].tolist(), [int(t > 0) for t in rows["toxic"]], counts, len(numbers), weights)
+    votes = np.full(len(rows), index.share)
+    for r in spark.range(len(rows)).mapInPandas(judge, "place bigint, vote double").collect():
+        votes[r["place"]] = r["vote"]
+    index.curve = rising_curve(votes, index.toxic, index.share)
+    return index
 
 
-def score_texts(docs: DataFrame, model: tuple[dict[str, int], Examples], text_column: str = "text", prefix: str = "") -> DataFrame:
+def score_texts(docs: DataFrame, model: Examples, text_column: str = "text", prefix: str = "") -> DataFrame:
     """Add ``score`` (0 to 1) and ``evidence``, the nearest examples with cosine and label, to every row.
 
     The names may take a ``prefix`` where ``docs`` has them already. A null text
-    counts as empty; texts without any known term get the share of toxic
-    examples among such texts. Repeated rows are scored alike.
+    counts as empty; a text without any known term gets the score of a vote that
+    is split like all examples. Repeated rows are scored alike.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, evidence array<struct<doc_id:bigint,cosine:double,toxic:int>>")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        numbers, examples = shipped.value
-        known = Terms(numbers)
+        examples = shipped.value
+        known = Terms(examples.hashes)
         for texts in batches:
-            yield pd.DataFrame([examples.score(known.count(t or "")) for t in texts], columns=["score", "evidence"])
+            yield pd.DataFrame([examples.score(*known.count(t or "")) for t in texts], columns=["score", "evidence"])
 
-    scored = docs.withColumn(f"{prefix}scored", scores(F.col(text_column)))
+    both = free_name(docs, "scored")
+    scored = docs.withColumn(both, scores(F.col(text_column)))
     return scored.select(
-        *docs.columns, F.col(f"{prefix}scored.score").alias(f"{prefix}score"), F.col(f"{prefix}scored.evidence").alias(f"{prefix}evidence")
+        *docs.columns, F.col(both)["score"].alias(f"{prefix}score"), F.col(both)["evidence"].alias(f"{prefix}evidence")
     )
 
 
@@ -185,7 +254,7 @@ def held_out(id_column: str = "doc_id") -> Column:
     return fold_of(id_column, 4) == 2
 
 
-def learn_from(spark, folder: str) -> tuple[dict[str, int], Examples]:
+def learn_from(spark, folder: str) -> Examples:
     """Learn from the labelled documents of a folder that are not held out."""
     return learn(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
 

@@ -5,16 +5,18 @@ from feastline.llm import toxicity as tx
 
 def test_nearest_examples_equal_a_full_comparison():
     rng = np.random.default_rng(0)
-    counts = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(40, rng.integers(0, 6), replace=False)} for _ in range(900)]
-    examples = tx.Examples(list(range(900)), rng.integers(0, 2, 900).tolist(), counts, 40)
-    dense = np.zeros((len(examples.ids), 40))
+    terms = [np.sort(rng.choice(40, rng.integers(0, 6), replace=False)).astype(np.uint64) for _ in range(900)]
+    times = [rng.integers(1, 4, len(t)) for t in terms]
+    examples = tx.Examples(np.arange(900), rng.integers(0, 2, 900), terms, times)
+    dense = np.zeros((900, 40))
     for place, n in enumerate(examples.ids):
-        t, w = examples.vector(counts[n])
-        dense[place, t] = w
-    for query in counts[:200]:
-        if query:
-            t, w = examples.vector(query)
-            places, cosines = examples.nearest(query)
+        t = np.searchsorted(examples.hashes, terms[n])
+        dense[place, t] = examples.vector(t, times[n])
+    for query in range(200):
+        if len(terms[query]):
+            t = np.searchsorted(examples.hashes, terms[query])
+            w = examples.vector(t, times[query])
+            places, cosines = examples.nearest(t, w)
             assert np.allclose(cosines, np.sort(dense[:, t] @ w)[::-1][: len(cosines)])
             assert np.allclose(dense[places][:, t] @ w, cosines) and len(cosines) == tx.NEIGHBOURS
 
@@ -27,6 +29,17 @@ def test_accuracy_on_held_out_documents(spark, sf_mid):
     assert np.mean(toxic) > 0.6 and np.mean(clean) < 0.03
 
 
+def test_scores_are_the_observed_shares_of_toxic_texts(spark, sf_large):
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf_large}/labels.parquet").collect()}
+    rows = [r for r in tx.toxicity_scores(spark, sf_large).collect() if r.held_out and r.doc_id in labels]
+    scores, toxic = np.array([r.score for r in rows]), np.array([labels[r.doc_id] for r in rows])
+    assert toxic[scores >= 0.3].mean() > 0.8 and (scores[toxic == 1] >= 0.3).mean() > 0.8
+    for low, high in ((0, 0.1), (0.1, 0.8), (0.8, 1.01)):
+        inside = (scores >= low) & (scores < high)
+        error = 3 * np.sqrt(0.25 / inside.sum())
+        assert abs(scores[inside].mean() - toxic[inside].mean()) < error
+
+
 def test_texts_without_toxic_terms_have_evidence(spark):
     texts = ["you fool and scoundrel", "such a fool here"] * 5 + ["kind words of a friend", "more kind things"] * 20
     docs = spark.createDataFrame([(i, f"{t} {i}") for i, t in enumerate(texts)], "doc_id long, text string")
