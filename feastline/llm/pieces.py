@@ -17,8 +17,9 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +32,43 @@ from feastline.llm.common import rows_of, table
 BLANK = "▁"
 # Words remembered by one worker; beyond it, the memory starts afresh.
 REMEMBERED = 500_000
-# Words of up to so many characters are merged on a list, longer ones on a heap.
+# Words of up to so many characters are merged many at once, longer ones on a heap.
 SHORT = 40
 NEVER = float("inf")
+# Short words merged side by side, and characters of texts encoded together.
+WORDS_AT_ONCE = 2048
+CHARACTERS_AT_ONCE = 1_000_000
 # Ids sent back to Spark at once.
 IDS_PER_BATCH = 2_000_000
 
 
-class Remembered(dict):
-    """Packed ids by word; a word not met before is merged and listed in ``new``."""
-
-    def __init__(self, merge: Callable[[str], list[int]]):
-        super().__init__()
-        self.merge = merge
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = array("i", self.merge(word)).tobytes()
-        self.new.append(word)
-        return ids
+class Pairs:
+    """The pairs of symbols that form a piece, as sorted numbers, with the cost and the symbol of each."""
+
+    def __init__(self, costs: dict[str, float], ids: dict[str, int]):
+        characters = {c for piece in costs for c in piece}
+        self.names = sorted(characters | set(costs))
+        number = {name: i for i, name in enumerate(self.names)}
+        found = [
+            (number[a] * len(self.names) + number[b], cost, number[piece])
+            for piece, cost in costs.items() for at in range(1, len(piece))
+            if (a := piece[:at]) in number and (b := piece[at:]) in number
+        ]
+        keys, costs_of, made = zip(*sorted(found), strict=True)
+        # An entry that no pair equals ends the table.
+        self.keys, self.costs = np.array([*keys, -1], np.int64), np.array([*costs_of, NEVER])
+        self.made = np.array([*made, 0], np.int64)
+        self.keys[-1] = np.iinfo(np.int64).max
+        self.id_of = np.array([ids.get(name, -1) for name in self.names], np.int32)
+        # Other characters are numbered below 0.
+        self.of_character = -1 - np.arange(0x110000)
+        self.of_character[[ord(c) for c in characters]] = [number[c] for c in characters]
+
+    def look_up(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of joining each two symbols, and what they become."""
+        key = np.where((a >= 0) & (b >= 0), a * len(self.names) + b, -1)
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.costs[at], NEVER), self.made[at]
 
 
 class MergeVocabulary:
@@ -63,41 +82,75 @@ class MergeVocabulary:
         self.ids = {lib.id_to_piece(i): i for i in range(n) if not special[i]}
         self.costs = {p: -lib.get_score(i) for p, i in self.ids.items()}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes_of = [b"" if s else lib.id_to_piece(i).replace(BLANK, " ").encode() for i, s in enumerate(special)]
+        bytes_of = [b"" if s else lib.id_to_piece(i).replace(BLANK, " ").encode() for i, s in enumerate(special)]
         for b, i in enumerate(self.byte_ids):
-            self.bytes_of[i] = bytes([b])
+            bytes_of[i] = bytes([b])
+        self.bytes_of = pa.array(bytes_of, pa.binary())
+        self.line_feed = np.array(self.library.encode("\n")[1:], np.int32).tobytes()
         if any(BLANK in p.lstrip(BLANK) for p in self.ids) or any("\n" in p for p in self.ids):
             raise ValueError("pieces of this vocabulary span words; it cannot be applied word by word")
-        self.known = Remembered(self.merge)
+        self.pairs = Pairs(self.costs, self.ids)
+        self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()
 
-    def merge(self, text: str) -> list[int]:
-        """Ids of one word by merging its best-scored adjacent pairs first."""
-        symbols = list(text)
-        (self._merge_short if len(symbols) <= SHORT else self._merge_long)(symbols)
+    def ids_of(self, symbols: Iterable[str]) -> list[int]:
+        """The ids of symbols; one that is no piece is written as bytes."""
         out: list[int] = []
-        for s in filter(None, symbols):
+        for s in symbols:
             if s in self.ids:
                 out.append(self.ids[s])
             else:
                 out.extend(self.byte_ids[b] for b in s.encode())
         return out
 
-    def _merge_short(self, symbols: list[str]) -> None:
-        """With few pairs, the agenda is a list in text order and its least entry comes first."""
-        cost = self.costs.get
-        agenda = [cost(a + b, NEVER) for a, b in pairwise(symbols)]
-        while agenda and (best := min(agenda)) < NEVER:
-            i = agenda.index(best)
-            symbols[i] += symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = cost(symbols[i] + symbols[i + 1], NEVER)
-            if i:
-                agenda[i - 1] = cost(symbols[i - 1] + symbols[i], NEVER)
-
-    def _merge_long(self, symbols: list[str]) -> None:
-        """With many pairs, the agenda is a heap; symbols that were merged away are left empty."""
+    def merge_short(self, words: list[str]) -> Iterator[bytes]:
+        """The packed ids of short words, of about one length, by merging each word's best-scored pairs first.
+
+        Each row of ``agenda`` holds the costs of one word's adjacent pairs, in
+        text order; its least entry comes next, in all words at once.
+        """
+        width, pairs = max(map(len, words)) + 1, self.pairs
+        codes = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le"), np.int32)
+        sizes = np.array([len(w) for w in words])
+        symbols = pairs.of_character[codes].reshape(len(words), width)
+        symbols[np.arange(width) >= sizes[:, None]] = -1
+        agenda, made = pairs.look_up(symbols[:, :-1], symbols[:, 1:])
+        out, open_ = symbols.copy(), np.arange(len(words))
+        while len(open_):
+            best = agenda.argmin(axis=1)
+            rows = np.arange(len(open_))
+            more = agenda[rows, best] < NEVER
+            if not more.all():
+                out[open_[~more], : symbols.shape[1]] = symbols[~more]
+                open_, best, agenda, made, symbols = open_[more], best[more], agenda[more], made[more], symbols[more]
+                rows = rows[: len(open_)]
+                if not len(open_):
+                    break
+            symbols[rows, best] = made[rows, best]
+            sizes[open_] -= 1
+            # The second symbol of each pair goes, and its neighbours move up.
+            places = np.arange(symbols.shape[1] - 1)
+            symbols = np.take_along_axis(symbols, places + (places > best[:, None]), 1)
+            places = places[:-1]
+            agenda, made = (np.take_along_axis(x, places + (places >= best[:, None]), 1) for x in (agenda, made))
+            for at in (best - 1, best):
+                inside = (at >= 0) & (at < agenda.shape[1])
+                r, c = rows[inside], at[inside]
+                agenda[r, c], made[r, c] = pairs.look_up(symbols[r, c], symbols[r, c + 1])
+        ids = np.where(out >= 0, pairs.id_of[out], -1).astype(np.int32)
+        inside = np.arange(width) < sizes[:, None]
+        packed, ends = ids[inside].tobytes(), np.cumsum(sizes) * 4
+        unknown = (inside & (ids < 0)).any(axis=1).tolist()
+        for n, (start, end) in enumerate(zip((ends - sizes * 4).tolist(), ends.tolist(), strict=True)):
+            if unknown[n]:
+                names = [pairs.names[s] if s >= 0 else chr(-1 - s) for s in out[n, : sizes[n]].tolist()]
+                yield array("i", self.ids_of(names)).tobytes()
+            else:
+                yield packed[start:end]
+
+    def merge_long(self, word: str) -> bytes:
+        """The packed ids of one word with the agenda on a heap; symbols that were merged away are left empty."""
+        symbols = list(word)
         costs, last = self.costs, len(symbols)
         after, before = list(range(1, last + 1)), list(range(-1, last - 1))
         agenda = [(costs[pair], i, pair) for i in range(last - 1) if (pair := symbols[i] + symbols[i + 1]) in costs]
@@ -116,6 +169,24 @@ class MergeVocabulary:
                     heapq.heappush(agenda, (costs[right], i, right))
             if (h := before[i]) >= 0 and (left := symbols[h] + pair) in costs:
                 heapq.heappush(agenda, (costs[left], h, left))
+        return array("i", self.ids_of(filter(None, symbols))).tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, and those for which the sentencepiece library gives others."""
+        words.sort(key=len)
+        short = bisect_right(words, SHORT, key=len)
+        for start in range(0, short, WORDS_AT_ONCE):
+            part = words[start : min(short, start + WORDS_AT_ONCE)]
+            self.known.update(zip(part, self.merge_short(part), strict=True))
+        self.known.update((w, self.merge_long(w)) for w in words[short:])
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = words[start : start + WORDS_AT_ONCE]
+            # No merge crosses a line feed, so many words are checked as one text.
+            text = "".join(f"\n{w}" for w in part if w != "\n")
+            line = self.line_feed
+            own = b"".join(line + self.known[w] for w in part if w != "\n")
+            if np.array(self.library.encode(text.replace(BLANK, " "))[1:], np.int32).tobytes() != own:
+                self.compare(part)
 
     def compare(self, words: list[str]) -> None:
         """Note the words for which the sentencepiece library gives other ids."""
@@ -126,29 +197,46 @@ class MergeVocabulary:
             if word != BLANK and self.known[word] != np.array(ids[2 * (word[0] != BLANK) :], np.int32).tobytes():
                 self.differing.add(word)
 
-    def encode(self, text: str) -> tuple[np.ndarray, bool]:
-        """The ids of a text, and whether the library agrees on each of its words."""
-        if not text:
-            return np.empty(0, np.int32), True
-        words = WORD.findall(BLANK + text.replace(" ", BLANK))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-        if self.known.new:
-            self.compare(self.known.new)
-            self.known.new.clear()
-        return ids, not self.differing or self.differing.isdisjoint(words)
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """The ids of each text, and whether the library agrees on all its words."""
+        split = [WORD.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
+        met = set(chain.from_iterable(split))
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, met
+        if new:
+            self.learn(list(new))
+        return [
+            (np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32), not self.differing or self.differing.isdisjoint(words))
+            for words in split
+        ]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the blank that encoding puts first."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+        if not len(ids):
+            return ""
+        # The bytes of pieces taken in a row lie one after another.
+        taken = self.bytes_of.take(pa.array(ids)).buffers()[2].to_pybytes().decode("utf-8", "replace")
+        return taken[1:] if taken.startswith(" ") else taken
 
 
 # A line feed, or a word with the blank marks before it, or blank marks alone.
 WORD = re.compile(f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
 
 
+def groups_of(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows of (id, text) in groups whose texts have about ``CHARACTERS_AT_ONCE`` characters together."""
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += len(row[1])
+        if size >= CHARACTERS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every text, and the text they decode to.
 
@@ -181,13 +269,13 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
         kind, held = None, 0
         for batch in batches:
             kind = batch.schema.field("id").type
-            for key, text in rows_of([batch], "id", "text"):
-                ids, same = vocabulary.encode(text)
-                keys.append(key)
-                found.append(ids)
-                texts.append(vocabulary.decode(ids))
-                agrees.append(same)
-                held += len(ids)
+            for group in groups_of(rows_of([batch], "id", "text")):
+                keys += [key for key, _ in group]
+                for ids, same in vocabulary.encode([text for _, text in group]):
+                    found.append(ids)
+                    texts.append(vocabulary.decode(ids))
+                    agrees.append(same)
+                    held += len(ids)
                 if held > IDS_PER_BATCH:
                     yield packed()
                     keys, found, texts, agrees, held = [], [], [], [], 0
