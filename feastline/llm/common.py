@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from feastline.session import run_dir
 
 
+# Pairs that come to the driver as one row.
+SLICE = 1 << 12
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -81,3 +85,20 @@ def rows_of(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
             yield from zip(*(part.column(c).to_pylist() for c in columns), strict=True)
+
+
+def pairs_at_driver(rows: DataFrame, first: str, second: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two columns of integers, brought to the driver as packed bytes rather than row by row.
+
+    ``most`` is the number of rows that there can be, which callers keep within a
+    fixed bound. The pairs come in no particular order.
+    """
+
+    def pack(key: tuple, part: pa.Table) -> pa.Table:
+        packed = [pa.array([part.column(c).to_numpy().tobytes()], pa.binary()) for c in ("first", "second")]
+        return pa.table(packed, ["first", "second"])
+
+    pairs = rows.select(F.col(first).cast("bigint").alias("first"), F.col(second).cast("bigint").alias("second"))
+    slices = pairs.groupBy(F.pmod(F.col("first"), F.lit(-(-most // SLICE)))).applyInArrow(pack, "first binary, second binary")
+    held = slices.collect()
+    return tuple(np.frombuffer(b"".join(r[c] for r in held), np.int64) for c in ("first", "second"))

@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feastline.llm.common import mix, rows_of, split_words, table, window_hashes, word_hashes, written
+from feastline.llm.common import free_name, mix, pairs_at_driver, rows_of, split_words, table, window_hashes, word_hashes, written
+from feastline.operators.duplicates import connected_groups
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
@@ -44,7 +45,7 @@ LEADERS = 6
 LEAST_FOUND = 0.01
 # Cells of the table that tells frequent runs from rare ones.
 FREQUENCIES = 1 << 20
-# Links that one task joins into groups at once; more are joined by passes over all tasks.
+# Links that a task joins into groups at once.
 LINKS_AT_ONCE = 1_000_000
 SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, runs binary"
 
@@ -138,42 +139,29 @@ def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
             root = root[root]
 
 
-def joined_at_once(links: DataFrame) -> DataFrame:
-    """``connected`` for links that fit in one task."""
+def connected(links: DataFrame) -> DataFrame:
+    """The least node that each linked node can reach, as (node, root); roots are listed, too.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column("u").to_numpy(), b.column("v").to_numpy()) for b in batches]
+    Each task first joins the links that it holds, so that what is left for the
+    passes over all tasks is at most one link for each node and task.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append((batch.column("a").to_numpy(), batch.column("b").to_numpy()))
+            size += batch.num_rows
+            if size >= LINKS_AT_ONCE:
+                # What is joined so far goes on as fewer links.
+                nodes, roots = least_reachable(*(np.concatenate(side) for side in zip(*held, strict=True)))
+                held, size = [(nodes, roots)], 0
         if held:
             nodes, roots = least_reachable(*(np.concatenate(side) for side in zip(*held, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], ["node", "root"])
-
-    return links.coalesce(1).mapInArrow(run, "node bigint, root bigint")
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], ["a", "b"])
 
-
-def connected(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
-    """The least node that each linked node can reach, as (node, root); roots are listed, too.
-
-    Up to ``at_once`` links are joined in one task. More are turned towards the
-    least neighbour in alternating passes, which leaves stars after a number of
-    passes that grows with the logarithm of the longest chain.
-    """
-    spark = links.sparkSession
-    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v"), spark, "links")
-    if edges.count() <= at_once:
-        return joined_at_once(edges)
-    before = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = written(small.union(lowest).distinct(), spark, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
+    groups = connected_groups(links.select("a", "b").mapInArrow(reduce, "a bigint, b bigint"))
+    least = groups.groupBy("root").agg(F.min("node").alias("least"))
+    return groups.join(least, "root").select("node", F.col("least").alias("root"))
 
 
 def rarest_runs(texts: DataFrame) -> DataFrame:
@@ -193,10 +181,10 @@ def rarest_runs(texts: DataFrame) -> DataFrame:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-    # As many rows as the table has cells, whatever the texts.
-    counted = texts.select("runs").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("runs").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells, times = pairs_at_driver(counted, "cell", "n", FREQUENCIES)
     frequency = np.zeros(FREQUENCIES, np.int64)
-    frequency[counted["cell"].to_numpy(np.int64)] = counted["n"]
+    frequency[cells] = times
     shipped = texts.sparkSession.sparkContext.broadcast(frequency)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,9 +315,10 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """The documents, with all their columns, that stand for their groups: the one with the least id of each."""
     groups = group_documents(docs, id_column, text_column)
     kept = groups.where(F.col("keeper") & F.col(id_column).eqNullSafe(F.col("group_id"))).select("text_key", "group_id").distinct()
-    kept = kept.select(F.struct("text_key", "group_id").alias("kept"))
+    own = free_name(docs, "kept")
+    kept = kept.select(F.struct("text_key", "group_id").alias(own))
     key = F.struct(F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit("")))).alias("text_key"), F.col(id_column).cast("bigint").alias("group_id"))
-    return docs.join(kept, key.eqNullSafe(F.col("kept")), "inner").dropDuplicates(["kept"]).select(*[docs[c] for c in docs.columns])
+    return docs.join(kept, key.eqNullSafe(F.col(own)), "inner").dropDuplicates([own]).select(*[docs[c] for c in docs.columns])
 
 
 def duplicate_groups(spark, folder: str) -> DataFrame:

@@ -95,11 +95,12 @@ def test_empty_table(spark):
     assert nd.group_documents(docs).count() == 0 and nd.keep_one_of_each(docs).count() == 0
 
 
-def test_links_are_joined_alike_in_one_task_and_in_passes(spark):
+def test_links_are_joined_alike_however_many_a_task_holds(spark, monkeypatch):
     rng = random.Random(8)
     pairs = [(n, n + 1) for n in range(100, 140)] + [(rng.randrange(300, 900), rng.randrange(300, 900)) for _ in range(250)]
     links = spark.createDataFrame([*pairs, *pairs[:9], (5, 5)], "a long, b long")
-    once, passes = (sorted(map(tuple, nd.connected(links, at_once=n).collect())) for n in (1000, 0))
-    assert once == passes
+    once = sorted(map(tuple, nd.connected(links).collect()))
+    monkeypatch.setattr(nd, "LINKS_AT_ONCE", 7)
+    assert once == sorted(map(tuple, nd.connected(links.repartition(9)).collect()))
     root = dict(once)
     assert all(root[a] == root[b] <= min(a, b) for a, b in pairs if a != b) and root[140] == 100 and 5 not in root
