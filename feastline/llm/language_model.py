@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feastline.llm.common import fold_of, rows_of, table, word_hashes, written
+from feastline.llm.common import fold_of, pairs_at_driver, rows_of, table, word_hashes, written
 
 CLASSES = 40
 # Endings that get a class by clustering, and how far apart two endings are counted as a pair.
@@ -97,9 +97,10 @@ def ending_pairs(texts: DataFrame, top: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
 
     # As many rows as there are pairs of the endings chosen, whatever the texts.
-    counted = texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    found, times = pairs_at_driver(counted, "pair", "n", size * size)
     pairs = np.zeros(size * size)
-    pairs[counted["pair"].to_numpy(np.int64)] = counted["n"]
+    pairs[found] = times
     return pairs.reshape(size, size)
 
 
@@ -217,14 +218,13 @@ def summed_gradient(texts: DataFrame, classes: np.ndarray, weights: np.ndarray)
         total = np.zeros(CLASSES)
         for g in parts.column("gradient").to_pylist():
             total += np.frombuffer(g, np.float32)
-        return pa.table({"row": [key[0].as_py()], "gradient": [total.tolist()], "used": [float(np.sum(parts.column("used").to_numpy()))]})
+        return pa.table({"row": [key[0].as_py()], "gradient": [total.tobytes()], "used": [float(np.sum(parts.column("used").to_numpy()))]})
 
     parts = texts.select("text").mapInArrow(run, "row bigint, gradient binary, used double")
     # One row for each weight row comes back: their number is fixed.
-    found = parts.groupBy("row").applyInArrow(add, "row bigint, gradient array<double>, used double").toPandas()
     gradient, used = np.zeros(weights.shape), np.zeros(len(weights))
-    if len(found):
-        gradient[found["row"]], used[found["row"]] = np.stack(found["gradient"]), found["used"]
+    for r in parts.groupBy("row").applyInArrow(add, "row bigint, gradient binary, used double").collect():
+        gradient[r["row"]], used[r["row"]] = np.frombuffer(r["gradient"]), r["used"]
     return gradient, used
 
 
@@ -273,9 +273,10 @@ def train(texts: DataFrame) -> Model:
     while least > 0 and held + sizes.get(least - 1, 0) <= COMMON_WORDS:
         least -= 1
         held += sizes.get(least, 0)
-    common = words.where(F.col("n") >= 2**least).select("token", "n").orderBy("token").toPandas()
+    common, counts = pairs_at_driver(words.where(F.col("n") >= 2**least), "token", "n", COMMON_WORDS)
+    order = np.argsort(common)
     rare = words.where(F.col("n") < 2**least).select("token", "n")
-    return Model(classes, weights, class_tokens, class_types, common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64), rare)
+    return Model(classes, weights, class_tokens, class_types, common[order], counts[order], rare)
 
 
 def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
