@@ -297,8 +297,11 @@ def layout(rng: np.random.Generator, words: list[str]) -> str:
 def learn(pages: DataFrame, html_column: str = "html") -> tuple[dict[str, float], BoostedTrees]:
     """Train on layouts filled with the words of up to ``SAMPLE_PAGES`` pages, the first by hash of their html."""
     html = F.col(html_column)
-    rows = pages.where(html.isNotNull()).select(html.alias("html"), F.xxhash64(html).alias("at")).orderBy("at").limit(SAMPLE_PAGES).collect()
-    words = [w for r in rows for _, block in Page(r.html).blocks for w in block.split()[:400]] or ["word"]
+    found = pages.where(html.isNotNull()).select(html.alias("html"), F.xxhash64(html).alias("at"))
+    # Hashes are spread evenly, so a share of their range holds about as many pages; few are left to be sorted.
+    share = min(1.0, 4 * SAMPLE_PAGES / max(1, found.count()))
+    rows = found.where(F.col("at") <= int((share - 0.5) * (1 << 64) * (1 - 1e-9))).orderBy("at").limit(SAMPLE_PAGES).collect()
+    words = [w for r in rows for _, block in Page(r.html).blocks for w in block.split()] or ["word"]
     rng = np.random.default_rng(7)
     made = [Page(layout(rng, words)) for _ in range(LAYOUTS)]
     targets = []
