@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feastline.llm.common import table, written
+from feastline.llm.common import free_name, table, written
 
 # Masks for items of so many tokens or more, up to the next entry. Wherever the replaced tokens
 # of a passage that still counts lie, one of its masks fits between them.
@@ -138,9 +138,10 @@ def find_passages(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents, with all their columns, that hold no benchmark passage."""
-    found = find_passages(docs, benchmark, id_column, text_column).select(F.col("key").alias("found")).distinct()
+    leaked = free_name(docs, "found")
+    found = find_passages(docs, benchmark, id_column, text_column).select(F.col("key").alias(leaked)).distinct()
     key = F.xxhash64(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")))
-    return docs.join(found, key == F.col("found"), "left_anti")
+    return docs.join(found, key == F.col(leaked), "left_anti")
 
 
 def leaked_passages(spark, folder: str) -> DataFrame:
