@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from feastline.llm.common import fold_of, free_name, table, written
 
 # Labelled examples to learn from, at most about; a larger set is thinned by hash.
-MOST_EXAMPLES = 4000
+MOST_EXAMPLES = 2000
 TERM_LETTERS = (4, 8)
 NEIGHBOURS = 25
 THRESHOLD = 0.3
@@ -66,9 +66,24 @@ class Examples:
         order = np.array(sorted(range(n), key=lambda i: often[i]), np.int64)
         self.ids, self.toxic = ids[order], toxic[order].astype(np.float64)
         at = ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
-        terms, times = terms[at], np.concatenate([np.empty(0), *times])[at]
-        places = np.repeat(np.arange(n), sizes[order])
+        self.terms, self.times = terms[at].astype(np.int32), np.concatenate([np.empty(0), *times])[at].astype(np.int32)
+        self.starts = np.concatenate([[0], np.cumsum(sizes[order])])
+        self.curve = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+        self.build()
+
+    def __getstate__(self) -> dict:
+        """Only what the index is built from travels to the tasks; each worker builds it once."""
+        return {name: getattr(self, name) for name in ("ids", "toxic", "hashes", "terms", "times", "starts", "curve")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.build()
 
+    def build(self) -> None:
+        """The weights of terms and vectors, and the index."""
+        n, terms, times = len(self.ids), self.terms.astype(np.int64), self.times
+        df = np.bincount(terms, minlength=len(self.hashes))
+        places = np.repeat(np.arange(n), np.diff(self.starts))
         self.share = (self.toxic.sum() + 0.5) / (n + 5)
         self.weights = np.log((1 + n) / (1 + df)) + 1
         bad, n_bad = np.bincount(terms, self.toxic[places], len(df)), self.toxic.sum()
@@ -78,8 +93,10 @@ class Examples:
 
         parts = (1 + np.log(times)) * self.weights[terms]
         parts /= np.sqrt(np.bincount(places, parts**2, n))[places]
-        # The vectors by example, then the postings by term, in which each block of a term has an entry.
-        self.starts, self.terms, self.times, self.parts = bounds_of(places, n), terms, times, parts
+        # Postings are sorted by term; each block of examples that holds the term has an entry.
+        self.parts = parts
+        # What each term of the text in hand tells of its label; 0 between texts.
+        self.telling = np.zeros(len(df))
         by_term = np.lexsort((places, terms))
         self.held, self.held_parts = places[by_term], parts[by_term]
         entry = terms[by_term] * (n // BLOCK + 1) + self.held // BLOCK
@@ -88,7 +105,6 @@ class Examples:
         self.block_starts = np.append(first, len(entry))
         self.block_most = np.maximum.reduceat(self.held_parts, first) if len(first) else np.empty(0)
         self.entries = bounds_of(terms[by_term][first], len(df))
-        self.curve = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     def vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
         """The unit TF-IDF weights of a text's terms."""
@@ -130,11 +146,12 @@ class Examples:
         places, cosines = self.nearest(terms, weights, but=but)
         if not len(places):
             return self.share, places, cosines
-        telling = np.zeros(len(self.hashes))
+        telling = self.telling
         telling[terms] = weights * self.lean[terms]
         sizes = self.starts[places + 1] - self.starts[places]
         at = ranges(self.starts[places], sizes)
-        votes = np.bincount(np.repeat(np.arange(len(places)), sizes), telling[self.terms[at]] * self.parts[at], len(places))
+        votes = np.add.reduceat(telling[self.terms[at]] * self.parts[at], np.cumsum(sizes) - sizes)
+        telling[terms] = 0
         return (votes @ self.toxic[places] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT), places, cosines
 
     def own_vote(self, place: int) -> float:
