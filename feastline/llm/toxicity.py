@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -94,17 +95,25 @@ class Examples:
         parts = (1 + np.log(times)) * self.weights[terms]
         parts /= np.sqrt(np.bincount(places, parts**2, n))[places]
         # Postings are sorted by term; each block of examples that holds the term has an entry.
-        self.parts = parts
+        entry, at = np.unique(terms * (n // BLOCK + 1) + places // BLOCK, return_inverse=True)
+        term, block = np.divmod(entry, n // BLOCK + 1)
+        self.entries = bounds_of(term, len(df))
+        # Entries of frequent terms are stored side by side, since most texts read them.
+        stored = np.argsort(-df[term], kind="stable")
+        self.row = np.empty(len(entry), np.int64)
+        self.row[stored] = np.arange(len(entry))
+        self.block = block[stored].astype(np.int16)
+        # An entry's postings, with a zero for each example of the block that lacks the term.
+        self.held = np.zeros((len(entry), BLOCK), np.float32)
+        self.held[self.row[at], places % BLOCK] = parts
+        self.block_most = self.held.max(axis=1, initial=0)
+
+        # Terms that tell no more of the labels than chance would have no part in the votes.
+        tells = (n * self.lean >= 1)[terms]
+        self.vote_terms, self.vote_parts = terms[tells], parts[tells]
+        self.vote_starts = bounds_of(places[tells], n)
         # What each term of the text in hand tells of its label; 0 between texts.
         self.telling = np.zeros(len(df))
-        by_term = np.lexsort((places, terms))
-        self.held, self.held_parts = places[by_term], parts[by_term]
-        entry = terms[by_term] * (n // BLOCK + 1) + self.held // BLOCK
-        first = np.flatnonzero(np.append(True, entry[1:] != entry[:-1])) if len(entry) else np.empty(0, np.int64)
-        self.block = self.held[first] // BLOCK
-        self.block_starts = np.append(first, len(entry))
-        self.block_most = np.maximum.reduceat(self.held_parts, first) if len(first) else np.empty(0)
-        self.entries = bounds_of(terms[by_term][first], len(df))
 
     def vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
         """The unit TF-IDF weights of a text's terms."""
@@ -114,29 +123,32 @@ class Examples:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a term, nearest first; ``but`` is left out."""
         sizes = self.entries[terms + 1] - self.entries[terms]
-        entries, own = ranges(self.entries[terms], sizes), np.repeat(weights, sizes)
-        blocks = self.block[entries]
-        most = np.bincount(blocks, own * self.block_most[entries], len(self.ids) // BLOCK + 1)
-        scores = np.zeros(len(self.ids))
+        entries, own = self.row[ranges(self.entries[terms], sizes)], np.repeat(weights, sizes).astype(np.float32)
+        by_block = np.argsort(self.block[entries], kind="stable")
+        entries, own = entries[by_block], own[by_block]
+        starts = bounds_of(self.block[entries], len(self.ids) // BLOCK + 1)
+        most = np.bincount(self.block[entries], own * self.block_most[entries], len(starts) - 1)
+        scores = np.zeros((len(most), BLOCK), np.float32)
 
         def search(chosen: np.ndarray) -> None:
-            inside = chosen[blocks]
-            starts = self.block_starts[entries[inside]]
-            counts = self.block_starts[entries[inside] + 1] - starts
-            at = ranges(starts, counts)
-            scores[:] += np.bincount(self.held[at], np.repeat(own[inside], counts) * self.held_parts[at], len(scores))
+            for block in chosen.nonzero()[0]:
+                inside = slice(starts[block], starts[block + 1])
+                scores[block] = own[inside] @ self.held.take(entries[inside], axis=0)
             if but >= 0:
-                scores[but] = 0
+                scores[but // BLOCK, but % BLOCK] = 0
 
         done = np.zeros(len(most), bool)
         done[np.argsort(-most, kind="stable")[:FIRST_BLOCKS]] = True
         search(done)
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        least = np.partition(scores, -k, axis=None)[-k] if scores.size > k else 0.0
         # A bound may fall below a cosine by a rounding error.
-        rest = ~done & (most > 0) & (most >= least * (1 - 1e-9))
+        rest = ~done & (most > 0) & (most >= least * (1 - 1e-5))
         if rest.any():
             search(rest)
-        hit = scores.nonzero()[0]
+        scores = scores.ravel()
+        hit = np.flatnonzero(scores)
+        if len(hit) > k:
+            hit = hit[scores[hit] >= np.partition(scores[hit], -k)[-k]]
         top = hit[np.argsort(-scores[hit], kind="stable")[:k]]
         return top, scores[top]
 
@@ -148,9 +160,10 @@ class Examples:
             return self.share, places, cosines
         telling = self.telling
         telling[terms] = weights * self.lean[terms]
-        sizes = self.starts[places + 1] - self.starts[places]
-        at = ranges(self.starts[places], sizes)
-        votes = np.add.reduceat(telling[self.terms[at]] * self.parts[at], np.cumsum(sizes) - sizes)
+        sizes = self.vote_starts[places + 1] - self.vote_starts[places]
+        at = ranges(self.vote_starts[places], sizes)
+        own = np.repeat(np.arange(len(places)), sizes)
+        votes = np.bincount(own, telling[self.vote_terms[at]] * self.vote_parts[at], len(places))
         telling[terms] = 0
         return (votes @ self.toxic[places] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT), places, cosines
 
@@ -194,8 +207,8 @@ class Terms(dict):
         return found
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        found = [t for own in map(self.__getitem__, WORDS(text.lower())) for t in own]
-        return np.unique(np.array(found, np.int64), return_counts=True)
+        found = chain.from_iterable(map(self.__getitem__, WORDS(text.lower())))
+        return np.unique(np.fromiter(found, np.int64), return_counts=True)
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> Examples:
