@@ -33,7 +33,7 @@ TERM_LETTERS = (4, 8)
 NEIGHBOURS = 25
 THRESHOLD = 0.3
 # Examples in a block of the index, and blocks searched before the others are judged by their bounds.
-BLOCK, FIRST_BLOCKS = 32, 8
+BLOCK, FIRST_BLOCKS = 64, 4
 # Weight of the share of toxic examples against the votes.
 PRIOR_WEIGHT = 0.002
 REMEMBERED = 500_000
@@ -124,14 +124,15 @@ class Examples:
         """Places and cosines of the ``k`` nearest examples that share a term, nearest first; ``but`` is left out."""
         sizes = self.entries[terms + 1] - self.entries[terms]
         entries, own = self.row[ranges(self.entries[terms], sizes)], np.repeat(weights, sizes).astype(np.float32)
-        by_block = np.argsort(self.block[entries], kind="stable")
+        blocks = self.block[entries]
+        most = np.bincount(blocks, own * self.block_most[entries], len(self.ids) // BLOCK + 1)
+        by_block = np.argsort(blocks, kind="stable")
         entries, own = entries[by_block], own[by_block]
-        starts = bounds_of(self.block[entries], len(self.ids) // BLOCK + 1)
-        most = np.bincount(self.block[entries], own * self.block_most[entries], len(starts) - 1)
+        starts = bounds_of(blocks, len(most)).tolist()
         scores = np.zeros((len(most), BLOCK), np.float32)
 
         def search(chosen: np.ndarray) -> None:
-            for block in chosen.nonzero()[0]:
+            for block in chosen.nonzero()[0].tolist():
                 inside = slice(starts[block], starts[block + 1])
                 scores[block] = own[inside] @ self.held.take(entries[inside], axis=0)
             if but >= 0:
