@@ -13,6 +13,7 @@ Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -133,6 +134,38 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return full.groupBy("key").agg(F.collect_set("rank").alias("ranks"))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    A sum over n numbers that is built place by place copies all earlier places
+    each time, so the array is summed in about sqrt(n) parts of equal length.
+    """
+
+    def running(values: Column) -> Column:
+        start = F.array(F.lit(0).cast("bigint"))
+        return F.aggregate(values, start, lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)))
+
+    def summed(values: Column) -> Column:
+        side = F.ceil(F.sqrt(F.size(values))).cast("int")
+        cut = F.transform(F.sequence(F.lit(0), side), lambda i: running(F.slice(values, i * side + 1, side)))
+        return bound(cut, joined)
+
+    def joined(parts: Column) -> Column:
+        before = running(F.transform(parts, lambda part: F.element_at(part, -1)))
+        moved = F.zip_with(
+            parts, F.slice(before, F.lit(1), F.size(parts)),
+            lambda part, base: F.transform(F.slice(part, F.lit(1), F.size(part) - 1), lambda x: x + base),
+        )
+        return F.flatten(moved)
+
+    return bound(numbers, summed)
+
+
 def matches(text: Column, rule: Rule, rank: int) -> Column:
     """Where a rule matches a text: positions in code points, end exclusive."""
     pairs = F.zip_with(
@@ -140,23 +173,21 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)),
         lambda gap, hit: F.struct(
             F.char_length(gap).cast("bigint").alias("gap"),
-            F.char_length(hit).cast("bigint").alias("hit"),
+            F.coalesce(F.char_length(hit), F.lit(0)).cast("bigint").alias("hit"),
             (F.char_length(F.regexp_extract(hit, rule.pattern, rule.group)) >= rule.least).alias("counts"),
         ),
     )
 
-    # The text between matches and the matches themselves add up to each match's place.
-    def place(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        end = start + x["hit"]
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"),
+    def span(x: Column, before: Column) -> Column:
+        start = before + x["gap"]
+        return F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), (start + x["hit"]).alias("end"), F.lit(rule.kind).alias("kind"),
             x["counts"].alias("counts"),
         )
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(PLACED).alias("spans"))
-    return F.filter(F.aggregate(pairs, first, place, lambda acc: acc["spans"]), lambda s: s["counts"])
+    # The text between matches and the matches themselves add up to each match's place.
+    placed = bound(pairs, lambda p: F.zip_with(p, sums_before(F.transform(p, lambda x: x["gap"] + x["hit"])), span))
+    return F.filter(placed, lambda s: s["counts"])
 
 
 def with_ranks(docs: DataFrame, id_column: str, text_column: str, rules: tuple[Rule, ...]) -> DataFrame:
