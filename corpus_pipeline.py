@@ -4,6 +4,9 @@ Documents that read as toxic go, one of each group of near copies stays,
 documents with benchmark passages go, secrets are masked, and what is left is
 encoded as token ids. Each stage is written as Parquet, and the next one starts
 from what was written.
+
+Null and empty texts are one group of copies, so one of them stays. Extra columns,
+whatever their names, stay up to the last stage. Empty tables give an empty result.
 """
 
 from __future__ import annotations
