@@ -3,20 +3,23 @@
 Vectors are cut into two halves, and each half is quantised with a codebook of
 its own. A pair of centroids, one for each half, names a cell, so two small
 codebooks divide the space finely. A query visits cells in the order of the inner
-products to be expected there, kept on a heap, until the cells hold a given share
-of all vectors, and ranks what they hold by exact inner products. What to expect
-is the product with both centroids, and more where vectors lie far from them:
-the largest products are often with long vectors, whatever cell they are in.
+products to be expected there, until the cells hold a given share of all vectors,
+and ranks what they hold by exact inner products. What to expect is the product
+with both centroids, and more where vectors lie far from them: the largest
+products are often with long vectors, whatever cell they are in.
+
+Index and queries are both cut into parts of bounded size, and each part of the
+queries meets each part of the index in one task. A query brings along how far
+down the order of cells it goes, not a list of the cells.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +30,12 @@ SAMPLE_ROWS = 20_000
 # Share of all vectors whose cells a query visits. Vectors without clusters need most of
 # them for nine in ten true neighbours; clustered ones need far less.
 VISITED = 0.7
-# Vectors stored together in one index row, and queries sent together to a cell.
-PACK = 2048
+# Components of index vectors, and of queries, that one task holds, at most about.
+HELD = 1 << 23
+# Parts into which a smaller index is cut as well, unless they would hold fewer vectors than ``BLOCK``.
+PARTS = 32
+# Queries and vectors multiplied at once.
+BLOCK = 1024
 # How many standard deviations above its mean product a cell is expected to reach.
 REACH = 2.0
 ROUNDS = 12
@@ -73,19 +80,70 @@ def shortfalls(queries: np.ndarray, centroids: np.ndarray, spread: np.ndarray) -
 
 def cells_in_order(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> list[int]:
     """Cells by rising ``first[i] + second[j]`` until they hold ``wanted`` vectors; cells without any are passed over."""
-    a, b = first.argsort(kind="stable"), second.argsort(kind="stable")
-    heap, seen, out, held = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and held < wanted:
-        _, i, j = heapq.heappop(heap)
-        cell = int(a[i]) * len(second) + int(b[j])
-        if sizes[cell]:
-            out.append(cell)
-            held += sizes[cell]
-        for x, y in ((i + 1, j), (i, j + 1)):
-            if x < len(a) and y < len(b) and (x, y) not in seen:
-                seen.add((x, y))
-                heapq.heappush(heap, (first[a[x]] + second[b[y]], x, y))
-    return out
+    order = np.argsort((first[:, None] + second).ravel(), kind="stable")
+    order = order[sizes[order] > 0]
+    return order[: np.searchsorted(np.cumsum(sizes[order]), wanted) + 1].tolist()
+
+
+def places_in_runs(keys: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each run of equal keys."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+    return np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+
+
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+class Best:
+    """The ``k`` largest inner products of each query in a block with the vectors seen so far."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, longest: float, k: int):
+        self.ids, self.queries, self.own, self.vectors, self.k = ids, queries, own, vectors, k
+        # Matrix products differ by rounding from the exact scores; no more than by this.
+        self.slack = 4e-16 * queries.shape[1] * longest * np.linalg.norm(queries, axis=1)
+        self.least = np.full(len(ids), -np.inf)
+        self.seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.waiting = 0
+
+    def see(self, visitors: np.ndarray, start: int, end: int) -> None:
+        """Compare the queries at ``visitors`` with the vectors from ``start`` to ``end``."""
+        products = self.queries[visitors] @ self.vectors[start:end].astype(np.float64).T
+        least = self.least[visitors]
+        if end - start > self.k + 1 and np.isneginf(least).any():
+            # One of them may be the query itself.
+            least = np.maximum(least, np.partition(products, -self.k - 1, axis=1)[:, -self.k - 1] - 2 * self.slack[visitors])
+        near = np.flatnonzero(products >= least[:, None])
+        query, vector = np.divmod(near, end - start)
+        query, vector = visitors[query], vector + start
+        other = self.ids[query] != self.own[vector]
+        self.seen.append((query[other], vector[other], products.ravel()[near[other]]))
+        self.waiting += len(near)
+        if self.waiting > 64 * BLOCK:
+            self.thin()
+
+    def thin(self) -> None:
+        """Keep what may still be among the best."""
+        none = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        query, vector, product = (np.concatenate(c) for c in zip(none, *self.seen, strict=True))
+        order = np.lexsort((-product, query))
+        last = order[places_in_runs(query[order]) == self.k - 1]
+        self.least[query[last]] = product[last] - 2 * self.slack[query[last]]
+        kept = product >= self.least[query]
+        self.seen, self.waiting = [(query[kept], vector[kept], product[kept])], 0
+
+    def found(self) -> pa.Table:
+        """The best by exact scores; ties go to the smaller id."""
+        self.thin()
+        query, vector, _ = self.seen[0]
+        # Products are summed in the order of the dimensions, so equal vectors score alike everywhere.
+        score = np.zeros(len(query))
+        for d in range(self.queries.shape[1]):
+            score += self.queries[query, d] * self.vectors[vector, d]
+        order = np.lexsort((self.own[vector], -score, query))
+        order = order[places_in_runs(query[order]) < self.k]
+        return pa.table([self.ids[query[order]], self.own[vector[order]], score[order]], ["query_id", "vec_id", "score"])
 
 
 def nearest(
@@ -107,7 +165,6 @@ def nearest(
     spark = vectors.sparkSession
     rows = written(usable(vectors, id_column, vector_column), spark, "vectors")
     total = rows.count()
-    found = "query_id bigint, vec_id bigint, score double"
     if total < 2:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     # A share of all rows, chosen by hash, that keeps the sample within its bound.
@@ -139,47 +196,63 @@ def nearest(
         np.sqrt(o.reshape(size, size).sum(axis=axis) / np.maximum(1, counts.reshape(size, size).sum(axis=axis)) / max(1, dimensions))
         for o, axis, dimensions in zip(off, (1, 0), (half, sample.shape[1] - half), strict=True)
     ]
-    # Crowded cells are stored as several packs, so no row of the index grows with its cell.
-    packs = F.element_at(F.array(*[F.lit(int(-(-n // PACK) or 1)) for n in counts]), F.col("cell") + 1)
-    index = placed.groupBy("cell", F.pmod(F.xxhash64("vec_id"), packs).alias("pack")).agg(F.collect_list(F.struct("vec_id", "v")).alias("held"))
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), PACK):
-                part = batch.iloc[start : start + PACK]
-                ids, x = part["vec_id"].to_numpy(), np.stack(part["v"]).astype(np.float32)
-                first, second = (shortfalls(h, c, s) for h, c, s in zip((x[:, :half], x[:, half:]), books.value, spreads, strict=True))
-                visits: dict[int, list[int]] = {}
-                for q in range(len(ids)):
-                    for cell in cells_in_order(first[q], second[q], counts, max(visited * total, k + 1)):
-                        visits.setdefault(cell, []).append(q)
-                yield pd.DataFrame(
-                    [(c, ids[q].tobytes(), x[q].tobytes()) for c, q in visits.items()], columns=["cell", "queries", "points"]
-                )
-
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            best = []
-            for queries, points, held in batch.itertuples(index=False):
-                ids = np.frombuffer(queries, np.int64)
-                x = np.frombuffer(points, np.float32).reshape(len(ids), -1).astype(np.float64)
-                held = sorted(held, key=lambda r: r["vec_id"])
-                own = np.array([r["vec_id"] for r in held])
-                y = np.stack([r["v"] for r in held]).astype(np.float64)
-                # Products are summed in the order of the dimensions, so equal vectors score alike everywhere.
-                score = np.zeros((len(ids), len(own)))
-                for d in range(x.shape[1]):
-                    score += x[:, d, None] * y[None, :, d]
-                score[ids[:, None] == own[None, :]] = -np.inf
-                top = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                part = pd.DataFrame({"query_id": ids.repeat(top.shape[1]), "vec_id": own[top].ravel(), "score": np.take_along_axis(score, top, 1).ravel()})
-                best.append(part[part["score"] > -np.inf])
-            if best:
-                joined = pd.concat(best).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-                yield joined.groupby("query_id").head(k)
-
-    routed = placed.where(is_query).select("vec_id", "v").mapInPandas(route, "cell int, queries binary, points binary")
-    scored = routed.join(index, "cell").select("queries", "points", "held").mapInPandas(rank, found)
+    most = max(1, HELD // sample.shape[1])
+    parts = max(-(-total // most), min(PARTS, -(-total // BLOCK)))
+    groups = max(1, -(-placed.where(is_query).count() // most))
+    # Parts hold whole cells as far as they can; a crowded cell is spread over several.
+    starts = np.cumsum(counts) - counts
+    cells = spark.createDataFrame([(int(c), int(starts[c]), int(counts[c])) for c in counts.nonzero()[0]], "cell int, start bigint, n bigint")
+    place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("n"))
+    index = placed.join(F.broadcast(cells), "cell").select(
+        "vec_id", "v", "cell", F.floor(place * parts / total).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
+    )
+
+    def expected(x: np.ndarray) -> list[np.ndarray]:
+        return [shortfalls(h, c, s) for h, c, s in zip((x[:, :half], x[:, half:]), books.value, spreads, strict=True)]
+
+    @F.pandas_udf("double")
+    def last_visit(v: pd.Series) -> pd.Series:
+        """How far down the order of cells a query goes."""
+        out = []
+        for first, second in zip(*expected(np.stack(v).astype(np.float64)), strict=True):
+            i, j = divmod(cells_in_order(first, second, counts, max(visited * total, k + 1))[-1], size)
+            # A little further, since sums may differ in rounding where they are compared.
+            out.append(first[i] + second[j] + 1e-9 * (np.abs(first).max() + np.abs(second).max()))
+        return pd.Series(out)
+
+    queries = placed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("point"), last_visit("v").alias("last")).select(
+        "*", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("group"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+    )
+
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = []
+        if len(asked) and len(held):
+            ids, last, x = asked["query_id"].to_numpy(), asked["last"].to_numpy(), matrix(asked["point"])
+            own, cell, y = held["vec_id"].to_numpy(), held["cell"].to_numpy(), matrix(held["v"])
+            # A query takes at most k of equal vectors, those with the smallest ids, and may be one itself.
+            same = np.unique(np.ascontiguousarray(y).view(f"V{y.itemsize * y.shape[1]}").ravel(), return_inverse=True)[1]
+            order = np.lexsort((own, same))
+            order = order[places_in_runs(same[order]) <= k]
+            order = order[np.argsort(cell[order], kind="stable")]
+            own, cell, y = own[order], cell[order], y[order]
+            longest = max(np.linalg.norm(y[i : i + BLOCK].astype(np.float64), axis=1).max() for i in range(0, len(y), BLOCK))
+            edges = np.append(np.flatnonzero(places_in_runs(cell) % BLOCK == 0), len(cell))
+            for start in range(0, len(ids), BLOCK):
+                block = slice(start, start + BLOCK)
+                best = Best(ids[block], x[block].astype(np.float64), own, y, longest, k)
+                first, second = expected(best.queries)
+                for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                    i, j = divmod(cell[begin], size)
+                    visitors = np.flatnonzero(first[:, i] + second[:, j] <= last[block])
+                    if len(visitors):
+                        best.see(visitors, begin, end)
+                found.append(best.found())
+        none = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])
+        return pa.concat_tables([none, *found])
+
+    scored = queries.groupBy("group", "part").cogroup(index.groupBy("group", "part")).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from feastline.llm import neighbours
 from feastline.llm.neighbours import cells_in_order, nearest, neighbours_of_every_twentieth
 
 
@@ -55,6 +56,25 @@ def test_recall_on_vectors_of_unequal_length(spark):
     assert np.mean([len(got[20 * n] & set(w.tolist())) / 20 for n, w in enumerate(want)]) >= 0.9
 
 
+def test_many_parts_of_queries_and_index(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "HELD", 40 * 5)
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.normal(size=5).tolist()) for i in range(1500)]
+    # Large groups of copies, and vectors that only double precision tells apart.
+    rows += [(i, rows[i % 2][1]) for i in range(1500, 1900)]
+    rows += [(1900 + i, [9.0 + i * 1e-12] * 5) for i in range(50)]
+    got = {}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for r in nearest(df, F.col("vec_id") % 20 == 0, visited=1.0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    by_id = dict(rows)
+
+    def score(q, i):
+        return sum(a * b for a, b in zip(by_id[q], by_id[i], strict=True))
+
+    assert got == {q: sorted((i for i in by_id if i != q), key=lambda i: (-score(q, i), i))[:20] for q in by_id if q % 20 == 0}
+
+
 def test_cells_come_by_summed_distance():
     a, b = np.array([3.0, 1.0, 2.0]), np.array([0.5, 0.1])
     order = cells_in_order(a, b, np.ones(6, int), 6)
