@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feastline.functions.text import fold
-from feastline.operators.common import lookup
+from feastline.operators.common import lookup, stored
 from feastline.operators.ledger import booking_totals
 from feastline.schema import ENUMS, MAX_LENGTH, PRIMARY_KEY, REFERENCES, REQUIRED_COLUMNS, SCHEMAS, STATE_TABLES, UNIQUE_TEXT
 
@@ -135,12 +135,16 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def flag_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """The table's rows with ``reasons``: every rule the row breaks (empty when clean)."""
+    """The table's rows with ``reasons``: every rule the row breaks (empty when clean).
+
+    Repeated and dangling values are found from their columns alone and stored, so
+    the rows themselves need not move as long as these values are few.
+    """
     df = tables[name].withColumn("reasons", _domain_reasons(name))
     for column, value in _unique_columns(name):
-        dup = duplicate_values(tables, name, column, value).select(
+        dup = stored(duplicate_values(tables, name, column, value).select(
             F.col("value").alias(f"_dup_{column}"), F.lit(True).alias(f"_hit_{column}")
-        )
+        ))
         df = lookup(df.withColumn("_value", value), "_value", dup, f"_dup_{column}", {f"_hit_{column}": f"_hit_{column}"})
         df = df.withColumn(
             "reasons",
@@ -149,11 +153,11 @@ def flag_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
     for table, column, parent, parent_key, _ in REFERENCES:
         if table != name:
             continue
-        keys = tables[parent].select(F.col(parent_key).alias(f"_fk_{column}")).where(
-            F.col(f"_fk_{column}").isNotNull()
-        ).distinct().withColumn(f"_fk_hit_{column}", F.lit(True))
-        df = lookup(df, column, keys, f"_fk_{column}", {f"_fk_hit_{column}": f"_fk_hit_{column}"})
-        bad = F.col(column).isNotNull() & F.col(f"_fk_hit_{column}").isNull()
+        named = tables[table].select(F.col(column).alias(f"_fk_{column}")).where(F.col(f"_fk_{column}").isNotNull()).distinct()
+        keys = tables[parent].select(F.col(parent_key).alias(f"_fk_{column}"))
+        missing = stored(named.join(keys, f"_fk_{column}", "left_anti").withColumn(f"_fk_hit_{column}", F.lit(True)))
+        df = lookup(df, column, missing, f"_fk_{column}", {f"_fk_hit_{column}": f"_fk_hit_{column}"})
+        bad = F.col(f"_fk_hit_{column}")
         df = df.withColumn(
             "reasons", F.when(bad, F.array_append("reasons", F.lit(f"foreign_key:{column}"))).otherwise(F.col("reasons"))
         ).drop(f"_fk_hit_{column}")

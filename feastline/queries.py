@@ -481,8 +481,8 @@ def quarantine_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _state(spark, tables_dir)
     out = run_dir(spark, "quarantine_tables")
     writes = []
-    for name in STATE_TABLES:
-        clean, held = integrity.quarantine(tables, name)
+    split = run_all([lambda name=name: integrity.quarantine(tables, name) for name in STATE_TABLES])
+    for name, (clean, held) in zip(STATE_TABLES, split, strict=True):
         writes.append(lambda clean=clean, name=name: clean.write.parquet(os.path.join(out, "clean", name)))
         writes.append(lambda held=held, name=name: held.write.parquet(os.path.join(out, "quarantined", name)))
     run_all(writes)
