@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feastline.operators.common import lookup
+from feastline.operators.common import lookup, named_rows
 from feastline.operators.ordering import ordered_scan
 
 BOOKING_COLUMNS = [
@@ -27,8 +27,10 @@ def _with_customer(bookings: DataFrame, users: DataFrame, columns: dict[str, str
     return bookings.join(cust, "customer_id", "inner")
 
 
-def _with_handler(df: DataFrame, users: DataFrame) -> DataFrame:
-    return lookup(df, "handled_by", users, "user_id", {"firstname": "staff_firstname", "lastname": "staff_lastname"})
+def _with_handler(df: DataFrame, bookings: DataFrame, users: DataFrame) -> DataFrame:
+    """Names of the handlers, who are few; ``bookings`` holds all that ``df`` may name."""
+    staff = named_rows(bookings, "handled_by", users, "user_id", ["firstname", "lastname"])
+    return lookup(df, "handled_by", staff, "user_id", {"firstname": "staff_firstname", "lastname": "staff_lastname"})
 
 
 def booking_list(bookings: DataFrame, users: DataFrame, viewer: int | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def booking_list(bookings: DataFrame, users: DataFrame, viewer: int | None = Non
         users,
         {"firstname": "customer_firstname", "lastname": "customer_lastname", "contact_number": "contact_number"},
     )
-    b = _with_handler(b, users)
+    b = _with_handler(b, bookings, users)
     ranked = ordered_scan(b, newest_bookings())
     return ranked.select(
         "position",
@@ -65,7 +67,7 @@ def booking_header(bookings: DataFrame, users: DataFrame) -> DataFrame:
             "contact_number": "customer_contact",
         },
     )
-    b = _with_handler(b, users)
+    b = _with_handler(b, bookings, users)
     return b.select(
         *BOOKING_COLUMNS,
         "customer_firstname", "customer_lastname", "customer_email", "customer_contact",
@@ -73,31 +75,39 @@ def booking_header(bookings: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def booking_lines(items: DataFrame, services: DataFrame) -> DataFrame:
-    """Stored lines with the service's current name and unit, by item_id within the booking.
+def named_lines(items: DataFrame, services: DataFrame) -> DataFrame:
+    """Stored lines with the service's current name and unit.
 
     The catalog is small and does not grow with bookings, so the planner's
     size check broadcasts it; a hot service then costs no shuffle skew.
     """
     svc = services.select("service_id", "service_name", "unit")
-    lines = items.select("item_id", "booking_id", "service_id", "quantity", "unit_price", "subtotal").join(
+    return items.select("item_id", "booking_id", "service_id", "quantity", "unit_price", "subtotal").join(
         svc, "service_id", "inner"
     )
-    ranked = ordered_scan(lines, [F.col("item_id")], group=["booking_id"])
+
+
+def booking_lines(items: DataFrame, services: DataFrame) -> DataFrame:
+    """Stored lines with the service's current name and unit, by item_id within the booking."""
+    ranked = ordered_scan(named_lines(items, services), [F.col("item_id")], group=["booking_id"])
     return ranked.select(
         "item_id", "booking_id", F.col("position").cast("int"), "service_id", "quantity", "unit_price", "subtotal", "service_name", "unit"
     )
 
 
-def booking_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
-    """Payments with the recorder's name, newest first within each booking."""
-    rec = users.select(
+def named_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Payments with the name of who recorded them; few people record many payments."""
+    rec = named_rows(payments, "recorded_by", users, "user_id", ["firstname", "lastname"]).select(
         F.col("user_id").alias("recorded_by"),
         F.col("firstname").alias("recorded_by_firstname"),
         F.col("lastname").alias("recorded_by_lastname"),
     )
-    p = payments.select(*PAYMENT_COLUMNS).join(rec, "recorded_by", "inner")
-    ranked = ordered_scan(p, newest_payments(), group=["booking_id"])
+    return payments.select(*PAYMENT_COLUMNS).join(rec, "recorded_by", "inner")
+
+
+def booking_payments(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Payments with the recorder's name, newest first within each booking."""
+    ranked = ordered_scan(named_payments(payments, users), newest_payments(), group=["booking_id"])
     return ranked.select(
         "payment_id", "booking_id", F.col("position").cast("int"), *PAYMENT_COLUMNS[2:], "recorded_by_firstname", "recorded_by_lastname"
     )

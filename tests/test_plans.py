@@ -56,6 +56,17 @@ def small_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_bookings_are_not_gathered_by_handler(spark, small_broadcasts):
+    from feastline.operators.bookings import booking_header
+
+    users, bookings = _people_and_bookings(spark)
+    header = booking_header(bookings, users)
+    plan = _plan(header)
+    # One join moves the bookings, the one with their customers.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
+    assert header.where("staff_firstname = concat('n', handled_by)").count() == 1000
+
+
 def test_rows_stay_in_place_while_few_are_quarantined(spark, small_broadcasts):
     from feastline.operators.integrity import flag_rows
 
