@@ -76,3 +76,13 @@ def test_rows_stay_in_place_while_few_are_quarantined(spark, small_broadcasts):
     flagged = flag_rows({"users": users, "bookings": bookings}, "bookings")
     assert "SortMergeJoin" not in _plan(flagged)
     assert [r.booking_id for r in flagged.where("array_contains(reasons, 'foreign_key:customer_id')").collect()] == [7]
+
+
+def test_listed_bookings_are_not_gathered_by_handler(spark, small_broadcasts):
+    from feastline.operators import bookings as reads
+
+    users, bookings = _people_and_bookings(spark)
+    named = reads._with_handler(bookings, bookings, users)
+    assert "SortMergeJoin" not in _plan(named)
+    listed = reads.booking_list(bookings, users)
+    assert listed.where("staff_firstname = concat('n', handled_by)").count() == 1000
