@@ -199,7 +199,7 @@ def booking_detail(bookings: DataFrame, users: DataFrame, items: DataFrame, serv
     Lines and payments are collected per booking separately, then joined to the
     header, so neither multiplies the other; missing children are empty arrays.
     """
-    from feastline.operators.bookings import booking_header, booking_lines, booking_payments
+    from feastline.operators.bookings import booking_header, named_lines, named_payments
     from feastline.operators.ledger import booking_balance
 
     if viewer is not None:
@@ -208,11 +208,13 @@ def booking_detail(bookings: DataFrame, users: DataFrame, items: DataFrame, serv
     line_fields = ["item_id", "service_id", "service_name", "unit", "quantity", "unit_price", "subtotal"]
     pay_fields = ["payment_id", "amount_paid", "payment_method", "reference_no", "recorded_by", "payment_date",
                   "recorded_by_firstname", "recorded_by_lastname"]
-    lines = booking_lines(items, services).groupBy("booking_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", *line_fields))).alias("_l")
+    # Each array is sorted by its leading fields: lines by item, payments from the newest.
+    lines = named_lines(items, services).groupBy("booking_id").agg(
+        F.sort_array(F.collect_list(F.struct(*line_fields))).alias("_l")
     )
-    pays = booking_payments(payments, users).groupBy("booking_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", *pay_fields))).alias("_p")
+    newest = F.struct(F.col("payment_date").alias("_date"), *pay_fields)
+    pays = named_payments(payments, users).groupBy("booking_id").agg(
+        F.sort_array(F.collect_list(newest), asc=False).alias("_p")
     )
     bal = booking_balance(bookings, payments)
     j = header.join(lines, "booking_id", "left").join(pays, "booking_id", "left").join(bal, "booking_id", "left")

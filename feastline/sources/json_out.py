@@ -19,5 +19,8 @@ def to_documents(df: DataFrame, key: str) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write one JSON document per line; the text is written as it was made."""
-    docs.select("json").write.mode("errorifexists").text(path)
+    """Write one JSON document per line; the text is written as it was made, in gzip files.
+
+    Field names repeat in every document, so the files take a fraction of the text's size.
+    """
+    docs.select("json").write.mode("errorifexists").text(path, compression="gzip")
