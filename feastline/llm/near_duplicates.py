@@ -6,14 +6,15 @@ least runs are taken and kept in the order in which they stand in the text. Two
 texts agree in such a sample more often the fewer edits lie between them, and
 moved passages count as edits, too.
 
-Texts that share a sample are candidates. In each bucket of candidates one text
-leads and is compared with the others, so a bucket of any size costs one
-comparison for each member; buckets whose members have not all met in one group
-get other leaders while those still join many texts. What is left apart in such
-buckets is searched by prefixes: texts as similar as copies must share one of the
-runs that are rarest in them, so every pair that does is compared, however many
-texts hold the same frequent runs. Candidates are verified by aligning their
-labelled runs in a band around the diagonal.
+Texts that share a sample are candidates. In each bucket of candidates the text
+that meets most others leads and is compared with the rest, so a bucket of any
+size costs one comparison for each member. Members that do not join their leader
+choose another among themselves, while that still joins many texts. What is left
+apart in such buckets is searched by prefixes: texts as similar as copies must
+share one of the runs that are rarest in them, so every pair that does is
+compared, however many texts hold the same frequent runs. Candidates are verified
+by aligning their labelled runs in a band around the diagonal; pairs that a few
+bits of each text already show to be too different are left out before.
 """
 
 from __future__ import annotations
@@ -39,15 +40,15 @@ SAMPLES, RUNS = 16, 3
 BAND = 64
 _rng = np.random.default_rng(11)
 ORDERS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-# Texts that lead a bucket in one pass, once the first pass has joined the bulk of each bucket.
-LEADERS = 6
-# Links that a pass must find for each comparison to be followed by another pass of leaders.
+# Links that a pass must find for each pair of text and leader to be followed by another pass.
 LEAST_FOUND = 0.01
 # Cells of the table that tells frequent runs from rare ones.
 FREQUENCIES = 1 << 20
 # Links that a task joins into groups at once.
 LINKS_AT_ONCE = 1_000_000
-SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, runs binary"
+# Bits that tell most pairs of different texts apart before their runs are fetched; a multiple of 64.
+MARKS = 512
+SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, marks array<bigint>, runs binary"
 
 
 def labelled_runs(text: str | None) -> np.ndarray:
@@ -78,6 +79,15 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def marks(runs: np.ndarray) -> np.ndarray:
+    """``MARKS`` bits, each telling whether an odd number of the runs fall on it.
+
+    A run that two texts share changes no bit between them, so they differ in at
+    most as many bits as there are runs without a match.
+    """
+    return np.packbits(np.bincount(runs % MARKS, minlength=MARKS) & 1 == 1).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of two texts' runs that an alignment within the band matches in order.
 
@@ -110,18 +120,23 @@ def sketched(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                sketches, packed = [], []
+                sketches, marked, packed = [], [], []
                 for (text,) in rows_of([part], "text"):
                     runs = labelled_runs(text)
                     sketches.append(sketch(runs))
-                    packed.append((runs >> np.uint64(32)).astype(np.uint32).tobytes())
-                ends = pa.array(np.arange(len(sketches) + 1, dtype=np.int32) * SAMPLES)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sketches)))
-                columns = [part.column("doc_id"), part.column("text_key"), lists, pa.array(packed, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "sketch", "runs"])
+                    runs = (runs >> np.uint64(32)).astype(np.uint32)
+                    marked.append(marks(runs))
+                    packed.append(runs.tobytes())
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(rows[0])), pa.array(np.concatenate(rows)))
+                    for rows in (sketches, marked)
+                ]
+                columns = [part.column("doc_id"), part.column("text_key"), *lists, pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "sketch", "marks", "runs"])
 
     made = rows.withColumn("text_key", F.unhex(F.md5("text"))).mapInArrow(run, SKETCHED)
-    return written(made.withColumn("node", F.monotonically_increasing_id()), docs.sparkSession, "sketches")
+    numbered = made.withColumn("node", F.monotonically_increasing_id()).withColumn("size", F.expr("length(runs) div 4"))
+    return written(numbered, docs.sparkSession, "sketches")
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +157,9 @@ def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def connected(links: DataFrame) -> DataFrame:
     """The least node that each linked node can reach, as (node, root); roots are listed, too.
 
-    Each task first joins the links that it holds, so that what is left for the
-    passes over all tasks is at most one link for each node and task.
+    Each task first joins the links that it holds, so that what is left is at most
+    one link for each node and task. If that is no more than a task holds at once,
+    it is joined at once; otherwise by passes over all tasks.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +175,10 @@ def connected(links: DataFrame) -> DataFrame:
             nodes, roots = least_reachable(*(np.concatenate(side) for side in zip(*held, strict=True)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], ["a", "b"])
 
-    groups = connected_groups(links.select("a", "b").mapInArrow(reduce, "a bigint, b bigint"))
+    left = written(links.select("a", "b").mapInArrow(reduce, "a bigint, b bigint").where("a != b"), links.sparkSession, "links")
+    if left.count() <= LINKS_AT_ONCE:
+        return left.coalesce(1).mapInArrow(reduce, "a bigint, b bigint").toDF("node", "root")
+    groups = connected_groups(left)
     least = groups.groupBy("root").agg(F.min("node").alias("least"))
     return groups.join(least, "root").select("node", F.col("least").alias("root"))
 
@@ -206,15 +225,17 @@ def possible_pairs(members: DataFrame, runs: DataFrame) -> DataFrame:
     """All pairs (a, b) of texts of different groups that may be similar, among those in buckets with several groups."""
     spark = members.sparkSession
     # In a bucket of two, both have been compared.
-    apart = members.groupBy("sample", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    apart = apart.where("low != high and n > 2").select("sample", "value")
-    texts = members.join(apart, ["sample", "value"], "left_semi").select("node", "root").distinct().join(runs, "node")
-    rare = written(rarest_runs(written(texts, spark, "texts-apart")), spark, "rare-runs")
+    apart = members.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    apart = apart.where("low != high and n > 2").select("value")
+    texts = written(members.join(apart, "value", "left_semi").select("node", "root").distinct(), spark, "nodes-apart")
+    rare = written(rarest_runs(written(texts.join(runs, "node"), spark, "texts-apart")), spark, "rare-runs")
+    # Most runs are held by one group alone, and go before anything is joined.
+    common = rare.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("run")
+    rare = written(rare.join(written(common, spark, "common-runs"), "run", "left_semi"), spark, "shared-runs")
     # One side leaves out the largest group of each run, whose members need not meet each other.
-    largest = rare.groupBy("run", "root").count().groupBy("run").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
-    shared = largest.where("groups > 1").drop("groups")
-    x = rare.join(shared, "run").where("root != largest").drop("largest").alias("x")
-    y = rare.join(shared, "run", "left_semi").alias("y")
+    largest = rare.groupBy("run", "root").count().groupBy("run").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    x = rare.join(largest, "run").where("root != largest").drop("largest").alias("x")
+    y = rare.alias("y")
     least = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
     met = x.join(
         y,
@@ -227,60 +248,88 @@ def possible_pairs(members: DataFrame, runs: DataFrame) -> DataFrame:
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Roots of all texts linked to others, from ``texts`` (node, sketch) and the runs stored in ``rows``."""
-    spark = rows.sparkSession
-    entries = texts.select("node", F.posexplode("sketch").alias("sample", "value"))
-    crowded = entries.groupBy("sample", "value").count().where("count > 1").drop("count")
-    entries = written(entries.join(crowded, ["sample", "value"]), spark, "candidates")
-    runs = rows.select("node", "runs").join(entries.select("node").distinct(), "node", "left_semi")
-    runs = written(runs, spark, "candidate-runs")
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar, stored."""
+    spark = pairs.sparkSession
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("marks").alias(f"marks_{side}")), side)
+    # Similar texts have this share of their runs, at most, without a match, and differ in no more marks.
+    unmatched = (1 - LEAST_SIMILARITY) / (1 + LEAST_SIMILARITY)
+    differing = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+    near = (F.abs(F.col("size_a") - F.col("size_b")) <= unmatched * (F.col("size_a") + F.col("size_b")) + 1e-6) & (
+        differing <= unmatched * (F.col("size_a") + F.col("size_b")) + 1e-6
+    )
+    pairs = written(pairs.where(near).select("a", "b"), spark, "pairs")
 
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b, strict=True)], dtype=float)
 
+    # Each side fetches its runs by itself, so that only texts in pairs are moved while pairs are few.
+    first, second = (pairs.join(runs.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")), side) for side in "ab")
+    compared = first.join(second, ["a", "b"]).select("a", "b", compare("runs_a", "runs_b").alias("similarity"))
+    return written(compared.where(F.col("similarity") >= LEAST_SIMILARITY).select("a", "b"), spark, "similar-pairs")
+
+
+def joined(roots: DataFrame | None, found: DataFrame) -> DataFrame:
+    """The groups ``roots`` (node, root) once the links ``found`` are added."""
+    spark = found.sparkSession
+    if roots is None:
+        return written(connected(found), spark, "groups")
+    # Later links join whole groups, so only their roots need to be connected.
+    root_of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"}
+    between = found.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
+    between = between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    higher = written(connected(between), spark, "joined-groups").select(F.col("node").alias("root"), F.col("root").alias("top"))
+    raised = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    added = higher.join(roots, higher["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("top").alias("root"))
+    return written(raised.union(added), spark, "groups")
+
+
+def led_by_one(members: DataFrame) -> DataFrame:
+    """Each member of a bucket but its leader, with that ``leader``: the text that meets most others in all its buckets."""
+    leaders = members.groupBy("value").agg(F.max_by("node", F.struct("meets", "node")).alias("leader"))
+    return members.join(leaders, "value").where("node != leader")
+
+
+def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """Roots of all texts linked to others, from ``texts`` (node, sketch) and what is stored of them in ``rows``."""
+    spark = rows.sparkSession
+    entries = texts.select("node", F.explode(F.array_distinct("sketch")).alias("value"))
+    # Most samples belong to one text alone, so the list of the others is short.
+    crowded = written(entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), spark, "buckets")
+    entries = written(entries.join(crowded, "value"), spark, "candidates")
+    meets = written(entries.groupBy("node").agg(F.sum("n").alias("meets")), spark, "meetings")
+    runs = written(rows.select("node", "size", "marks", "runs").join(meets, "node"), spark, "candidate-runs")
+    nodes = written(runs.drop("runs"), spark, "candidate-nodes")
+
+    members = entries.select("node", "value").join(meets, "node")
     tried = roots = None
-    last = False
     while True:
-        if roots is None:
-            # The least text leads first, so that most links point to the root of their group at once.
-            members = entries.withColumn("root", F.col("node"))
-            orders = [F.col("node")]
-        else:
-            members = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            orders = [F.xxhash64("node", "sample", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
-        if last:
-            pairs = possible_pairs(members, runs)
-        else:
-            leaders = F.array_distinct(F.array(*[F.min_by(F.struct("node", "root"), order) for order in orders]))
-            led = members.groupBy("sample", "value").agg(leaders.alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high"))
-            # Buckets that have become one group need no further leader.
-            met = members.join(led.where("low != high"), ["sample", "value"]).withColumn("leader", F.explode("leaders"))
-            pairs = met.where(F.col("root") != F.col("leader.root"))
-            pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+        led = written(led_by_one(members), spark, "led")
+        pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        first, second = (runs.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")) for side in "ab")
-        compared = pairs.join(first, "a").join(second, "b").select("a", "b", compare("runs_a", "runs_b").alias("similarity"))
-        compared = written(compared, spark, "comparisons")
-        found = compared.where(F.col("similarity") >= LEAST_SIMILARITY).select("a", "b")
-        n_found, n_compared = found.count(), compared.count()
-        if n_found and roots is None:
-            roots, turn = written(connected(found), spark, "groups"), 0
-        elif n_found:
-            # Later links join whole groups, so only their roots need to be connected.
-            root_of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"}
-            between = found.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left")
-            between = between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
-            higher = written(connected(between), spark, "joined-groups").select(F.col("node").alias("root"), F.col("root").alias("top"))
-            raised = roots.join(higher, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-            added = higher.join(roots, higher["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("top").alias("root"))
-            roots, turn = written(raised.union(added), spark, "groups"), turn + 1
-        if last:
-            return roots
-        last = n_found <= LEAST_FOUND * n_compared
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
+        pairs = written(pairs, spark, "leader-pairs")
+        found = similar_pairs(pairs, nodes, runs)
+        n_found = found.count()
+        tried = pairs if tried is None else tried.union(pairs)
+        if n_found:
+            roots = joined(roots, found)
+        if n_found <= LEAST_FOUND * pairs.count():
+            break
+        # Who has not come into the leader's group goes on with the others left in the bucket.
+        own, top = (roots.select(F.col("node").alias(n), F.col("root").alias(r)) for n, r in (("node", "own"), ("leader", "top")))
+        placed = led.join(own, "node", "left").join(top, "leader", "left")
+        members = placed.where(F.coalesce("own", "node") != F.coalesce("top", "leader")).select("node", "value", "meets")
+    grouped = entries.select("node", "value")
+    if roots is None:
+        grouped = grouped.withColumn("root", F.col("node"))
+    else:
+        grouped = grouped.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    possible = possible_pairs(grouped, runs.select("node", "runs")).join(tried, ["a", "b"], "left_anti")
+    found = similar_pairs(possible, nodes, runs)
+    return roots if found.isEmpty() else joined(roots, found)
 
 
 def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -294,10 +343,10 @@ def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     rows = sketched(docs, id_column, text_column)
     # Equal texts are joined first, so thousands of copies enter the search once.
-    equal = rows.groupBy("text_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("least"))
+    equal = rows.groupBy("text_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("least"), F.first("sketch").alias("sketch"))
     equal = written(equal, docs.sparkSession, "texts")
-    texts = rows.select("node", "sketch").join(equal.select("node"), "node", "left_semi")
-    roots = find_links(rows, texts)
+    roots = find_links(rows, equal.select("node", "sketch"))
+    equal = equal.drop("sketch")
     if roots is None:
         grouped = equal.withColumn("root", F.col("node"))
     else:

@@ -104,3 +104,19 @@ def test_links_are_joined_alike_however_many_a_task_holds(spark, monkeypatch):
     assert once == sorted(map(tuple, nd.connected(links.repartition(9)).collect()))
     root = dict(once)
     assert all(root[a] == root[b] <= min(a, b) for a, b in pairs if a != b) and root[140] == 100 and 5 not in root
+
+
+def test_each_member_of_a_bucket_meets_one_leader(spark):
+    # All 300 texts share bucket 1, and text 7 meets most others elsewhere.
+    rows = [(n, 1, 900 if n == 7 else 300) for n in range(300)] + [(7, 2, 900), (8, 2, 300)]
+    led = nd.led_by_one(spark.createDataFrame(rows, "node long, value long, meets long")).collect()
+    assert len(led) == 300 and {r.leader for r in led} == {7} and 7 not in {r.node for r in led}
+
+
+def test_marks_never_differ_more_than_the_runs():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        a = rng.integers(0, 1 << 32, size, dtype=np.uint32)
+        b = np.concatenate([a[size // 5 :], rng.integers(0, 1 << 32, size // 7, dtype=np.uint32)])
+        differing = sum(int(x).bit_count() for x in (nd.marks(a) ^ nd.marks(b)).view(np.uint64))
+        assert len(nd.marks(a)) == nd.MARKS // 64 and differing <= size // 5 + size // 7
