@@ -60,3 +60,9 @@ def test_dense_keys_across_many_buckets_match_row_number(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, g long")
     assert ordered_scan(df, [F.col("id")], group=["g"]).count() == 0
+
+
+def test_no_task_gathers_several_partitions(spark):
+    got = ordered_scan(spark.range(8000), [F.col("id")], partitions=16)
+    sizes = [r["count"] for r in got.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2 * 8000 / 16
