@@ -18,7 +18,8 @@ from feastline.operators.common import pin
 from feastline.plans import accounts as A
 from feastline.plans import bookings as B
 from feastline.plans import catalog as C
-from feastline.schema import SCHEMAS
+from feastline.plans.parallel import run_all
+from feastline.plans.store import BatchResult
 
 
 @dataclass
@@ -31,42 +32,56 @@ class EndState:
 
 
 def replay(ingested: DataFrame, tables: dict[str, DataFrame]) -> EndState:
-    """Apply every request of the log to the eight tables."""
+    """Apply every request of the log to the eight tables.
+
+    Steps that do not read each other run side by side, since most keep only a part of the cluster busy.
+    """
     users = tables["users"]
-    rejects: list[DataFrame] = []
 
-    # Accounts: made first, then reviewed, switched and edited.
-    created = A.accounts_of_log(ingested, users)
+    def accounts_made() -> tuple[DataFrame, DataFrame]:
+        created = A.accounts_of_log(ingested, users)
+        return created, A.all_accounts(created, users)
+
+    def services_made() -> tuple[C.CatalogOverLog, DataFrame]:
+        catalog = C.catalog_over_log(ingested, tables["services"], tables["service_categories"], users)
+        return catalog, pin(catalog.versions)
+
+    (created, everyone), (catalog, versions) = run_all([accounts_made, services_made])
     made = A.creation_result(created, users, tables["notifications"], ["seq", "user_id"])
-    everyone = pin(A.all_accounts(created, users))
-    reviewed = A.verify_customers(ingested, everyone, tables["verification_logs"])
-    rejects += [made.rejects, reviewed.rejects]
-    rejects += [A.set_account_status(ingested, everyone).rejects, A.update_profiles(ingested, everyone).rejects]
-    statuses = pin(A.account_status_history(ingested, everyone))
-    logins = A.logins_as_of(ingested, everyone, statuses)
-    refused = F.when(F.col("user_id").isNull(), F.lit("unknown_email")).otherwise(F.lit("not_allowed"))
-    rejects.append(logins.where(~F.col("allowed")).select("seq", refused.alias("reason")))
-
-    catalog = C.catalog_over_log(ingested, tables["services"], tables["service_categories"], users)
-    versions = pin(catalog.versions)
-    rejects += catalog.rejects
-
-    # Bookings: priced at the versions in force, then extended and moved on.
-    booked = B.create_bookings(ingested, everyone, versions, tables["bookings"], tables["booking_items"])
-    makers = booked.output.select("booking_id", F.col("seq").alias("made_by"))
-    bookings = pin(booked.after("bookings", tables["bookings"]).join(makers, "booking_id", "left"))
+    # Checked once: reviews, switches, edits, the periods of each status and the final accounts all read them.
+    asked = A.account_requests(ingested, everyone)
+
+    def logins_refused() -> DataFrame:
+        statuses = pin(A.account_status_history(ingested, everyone, asked))
+        logins = A.logins_as_of(ingested, everyone, statuses)
+        refused = F.when(F.col("user_id").isNull(), F.lit("unknown_email")).otherwise(F.lit("not_allowed"))
+        return logins.where(~F.col("allowed")).select("seq", refused.alias("reason"))
+
+    def bookings_made() -> tuple[BatchResult, DataFrame]:
+        # Priced at the versions in force.
+        booked = B.create_bookings(ingested, everyone, versions, tables["bookings"], tables["booking_items"])
+        makers = booked.output.select("booking_id", F.col("seq").alias("made_by"))
+        # Only new bookings are joined with their requests and pinned; the stored ones stay where they lie.
+        new = pin(booked.appends["bookings"].join(makers, "booking_id"))
+        return booked, tables["bookings"].withColumn("made_by", F.lit(None).cast("bigint")).unionByName(new)
+
+    reviewed, logins, (booked, bookings) = run_all([
+        lambda: A.verify_customers(ingested, everyone, tables["verification_logs"], asked), logins_refused, bookings_made,
+    ])
     lines = booked.after("booking_items", tables["booking_items"])
-    extended = B.add_booking_items(ingested, everyone, versions, bookings, lines)
-    moved = B.update_booking_status(ingested, everyone, bookings)
-    paid = B.record_payments(ingested, everyone, bookings, tables["payments"])
-    rejects += [booked.rejects, extended.rejects, moved.rejects, paid.rejects]
+    extended, moved, paid = run_all([
+        lambda: B.add_booking_items(ingested, everyone, versions, bookings, lines),
+        lambda: B.update_booking_status(ingested, everyone, bookings),
+        lambda: B.record_payments(ingested, everyone, bookings, tables["payments"]),
+    ])
 
-    refusals = rejects[0]
-    for r in rejects[1:]:
+    refusals = logins
+    switched, edited = A.set_account_status(ingested, everyone, asked), A.update_profiles(ingested, everyone, asked)
+    for r in [*(x.rejects for x in (made, reviewed, switched, edited, booked, extended, moved, paid)), *catalog.rejects]:
         refusals = refusals.unionByName(r)
     return EndState(
         tables={
-            "users": A.merge_user_changes(ingested, everyone),
+            "users": A.merge_user_changes(ingested, everyone, asked),
             "service_categories": catalog.categories,
             "services": catalog.services,
             "bookings": B.merge_booking_changes(bookings, extended.changes, moved.changes),

@@ -577,7 +577,8 @@ def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "replay_requests")
-    ing = pin(request_log.ingest(t.api_requests))
+    # Bodies are parsed by now; every step reads the log again, so their text is left behind.
+    ing = pin(request_log.ingest(t.api_requests).drop("body"))
     end = replay(ing, _state(spark, tables_dir))
     request_log.outcomes(ing, end.rejects).write.parquet(os.path.join(out, "outcomes"))
     return SnapshotStore(spark, out, tables_dir).publish(1, end.tables, end.appends)

@@ -227,6 +227,20 @@ def check(log, tables):
     return service
 
 
+def test_account_requests_are_checked_once(spark, sf_mid, monkeypatch):
+    from feastline.plans import accounts
+
+    checked = []
+    for name in ("review_requests", "status_requests", "profile_requests"):
+        check_all = getattr(accounts, name)
+        monkeypatch.setattr(accounts, name, lambda *a, name=name, check_all=check_all: checked.append(name) or check_all(*a))
+    t = Tables(spark, sf_mid)
+    # The first requests are enough: the number of checks does not depend on the log.
+    end = replay(ingest(t.api_requests.where("seq < 200")).checkpoint(), {name: getattr(t, name) for name in STATE_TABLES})
+    assert end.tables["users"].count() >= t.users.count()
+    assert sorted(checked) == ["profile_requests", "review_requests", "status_requests"]
+
+
 def test_sample_log(spark, sf_mid):
     t = Tables(spark, sf_mid)
     service = check(t.api_requests, {n: t[n] for n in STATE_TABLES})
