@@ -48,7 +48,8 @@ FREQUENCIES = 1 << 20
 LINKS_AT_ONCE = 1_000_000
 # Bits that tell most pairs of different texts apart before their runs are fetched; a multiple of 64.
 MARKS = 512
-SKETCHED = "doc_id bigint, text_key binary, sketch array<bigint>, marks array<bigint>, runs binary"
+# Bits of the table that tells where texts with candidates are read; a multiple of 64.
+KEY_BITS = 1 << 26
 
 
 def labelled_runs(text: str | None) -> np.ndarray:
@@ -112,31 +113,59 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return matched / (len(a) + len(b) - matched)
 
 
-def sketched(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One stored row per document, numbered: its sketch and its runs as 32-bit numbers."""
-    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+def as_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of equal length as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(rows[0])), pa.array(np.concatenate(rows)))
+
+
+def sketched(rows: DataFrame) -> DataFrame:
+    """One stored row per document of ``rows`` (doc_id, text, text_key), numbered: its sketch without its text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                sketches = as_lists([sketch(labelled_runs(text)) for (text,) in rows_of([part], "text")])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), sketches], ["doc_id", "text_key", "sketch"])
+
+    made = rows.mapInArrow(run, "doc_id bigint, text_key binary, sketch array<bigint>")
+    return written(made.withColumn("node", F.monotonically_increasing_id()), rows.sparkSession, "sketches")
+
+
+def runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (text_key and more) with the texts' runs as 32-bit numbers, their count ``size`` and their marks, stored.
+
+    Runs take as much room as the texts, and most texts have no candidates. So the
+    runs are made from the texts again, for those that are wanted. A table of bits
+    by hashed keys leaves out nearly all others where they are read, and the keys
+    themselves decide.
+    """
+    spark = rows.sparkSession
+    cell = F.pmod(F.xxhash64("text_key"), F.lit(KEY_BITS))
+    bit = F.expr("shiftleft(1L, cast(cell % 64 as int))")
+    words = wanted.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    places, bits = pairs_at_driver(words, "word", "bits", KEY_BITS // 64)
+    held = np.zeros(KEY_BITS // 64, np.int64)
+    held[places] = bits
+    shipped = spark.sparkContext.broadcast(held)
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(cells: pd.Series) -> pd.Series:
+        c = cells.to_numpy()
+        return pd.Series(shipped.value[c // 64] >> (c % 64) & 1 == 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                sketches, marked, packed = [], [], []
-                for (text,) in rows_of([part], "text"):
-                    runs = labelled_runs(text)
-                    sketches.append(sketch(runs))
-                    runs = (runs >> np.uint64(32)).astype(np.uint32)
-                    marked.append(marks(runs))
-                    packed.append(runs.tobytes())
-                lists = [
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(rows[0])), pa.array(np.concatenate(rows)))
-                    for rows in (sketches, marked)
-                ]
-                columns = [part.column("doc_id"), part.column("text_key"), *lists, pa.array(packed, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "sketch", "marks", "runs"])
-
-    made = rows.withColumn("text_key", F.unhex(F.md5("text"))).mapInArrow(run, SKETCHED)
-    numbered = made.withColumn("node", F.monotonically_increasing_id()).withColumn("size", F.expr("length(runs) div 4"))
-    return written(numbered, docs.sparkSession, "sketches")
+                runs = [(labelled_runs(text) >> np.uint64(32)).astype(np.uint32) for (text,) in rows_of([part], "text")]
+                columns = [part.column("text_key"), pa.array([len(r) for r in runs], pa.int64()), as_lists([marks(r) for r in runs])]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([r.tobytes() for r in runs], pa.binary())], ["text_key", "size", "marks", "runs"])
+
+    made = rows.where(may_be_wanted(cell)).select("text_key", "text").mapInArrow(run, "text_key binary, size bigint, marks array<bigint>, runs binary")
+    # Equal texts have equal runs.
+    once = made.groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("size", "marks", "runs")])
+    return written(once.join(wanted, "text_key").drop("text_key"), spark, "candidate-runs")
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,14 +322,14 @@ def led_by_one(members: DataFrame) -> DataFrame:
 
 
 def find_links(rows: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Roots of all texts linked to others, from ``texts`` (node, sketch) and what is stored of them in ``rows``."""
+    """Roots of all texts linked to others, from ``texts`` (node, text_key, sketch) and the documents ``rows``."""
     spark = rows.sparkSession
     entries = texts.select("node", F.explode(F.array_distinct("sketch")).alias("value"))
     # Most samples belong to one text alone, so the list of the others is short.
     crowded = written(entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), spark, "buckets")
     entries = written(entries.join(crowded, "value"), spark, "candidates")
     meets = written(entries.groupBy("node").agg(F.sum("n").alias("meets")), spark, "meetings")
-    runs = written(rows.select("node", "size", "marks", "runs").join(meets, "node"), spark, "candidate-runs")
+    runs = runs_of(rows, written(texts.select("node", "text_key").join(meets, "node"), spark, "candidate-keys"))
     nodes = written(runs.drop("runs"), spark, "candidate-nodes")
 
     members = entries.select("node", "value").join(meets, "node")
@@ -339,13 +368,15 @@ def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies is its own; ``keeper`` marks the text that stands for the group. Equal
     texts, null and empty ones included, are one group; so are texts without any
     word. Texts of fewer than five words are grouped only if their words are
-    equal. An id may be null or repeat; other columns are ignored.
+    equal. An id may be null or repeat; other columns are ignored. The documents are read twice.
     """
-    rows = sketched(docs, id_column, text_column)
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    texts = texts.withColumn("text_key", F.unhex(F.md5("text")))
+    rows = sketched(texts)
     # Equal texts are joined first, so thousands of copies enter the search once.
     equal = rows.groupBy("text_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("least"), F.first("sketch").alias("sketch"))
     equal = written(equal, docs.sparkSession, "texts")
-    roots = find_links(rows, equal.select("node", "sketch"))
+    roots = find_links(texts, equal)
     equal = equal.drop("sketch")
     if roots is None:
         grouped = equal.withColumn("root", F.col("node"))

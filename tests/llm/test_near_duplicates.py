@@ -120,3 +120,21 @@ def test_marks_never_differ_more_than_the_runs():
         b = np.concatenate([a[size // 5 :], rng.integers(0, 1 << 32, size // 7, dtype=np.uint32)])
         differing = sum(int(x).bit_count() for x in (nd.marks(a) ^ nd.marks(b)).view(np.uint64))
         assert len(nd.marks(a)) == nd.MARKS // 64 and differing <= size // 5 + size // 7
+
+
+def test_runs_are_stored_for_wanted_texts_alone(spark, monkeypatch):
+    # With so few bits, many texts look wanted that are not.
+    monkeypatch.setattr(nd, "KEY_BITS", 64)
+    texts = [" ".join(f"w{i * j}" for j in range(9 + i)) for i in range(200)]
+    rows = spark.createDataFrame([(i, t, t.encode()) for i, t in enumerate([*texts, texts[3]])], "doc_id long, text string, text_key binary")
+    wanted = rows.where("doc_id in (3, 50, 64)").selectExpr("text_key", "doc_id as node")
+    got = {r.node: r for r in nd.runs_of(rows, wanted).collect()}
+    assert sorted(got) == [3, 50, 64]
+    for node, r in got.items():
+        assert r.size == len(texts[node].split()) - 4 and len(r.runs) == 4 * r.size
+        assert r.marks == nd.marks(np.frombuffer(r.runs, np.uint32)).tolist()
+
+
+def test_sketches_do_not_hold_the_runs(spark):
+    rows = spark.createDataFrame([(1, "a b " * 5000, b"key")], "doc_id long, text string, text_key binary")
+    assert nd.sketched(rows).columns == ["doc_id", "text_key", "sketch", "node"]
