@@ -8,14 +8,17 @@ and ranks what they hold by exact inner products. What to expect is the product
 with both centroids, and more where vectors lie far from them: the largest
 products are often with long vectors, whatever cell they are in.
 
-Index and queries are both cut into parts of bounded size, and each part of the
-queries meets each part of the index in one task. A query brings along how far
-down the order of cells it goes, not a list of the cells.
+The index is cut into a fixed number of parts, whatever its size, and each group of
+queries meets each part in one task, which reads the part piece by piece and keeps
+only the nearest so far. So a query brings back a fixed number of rows at most, and
+a task holds a bounded number of vectors. A query brings along how far down the
+order of cells it goes, not a list of the cells.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,8 +35,8 @@ SAMPLE_ROWS = 20_000
 VISITED = 0.7
 # Components of index vectors, and of queries, that one task holds, at most about.
 HELD = 1 << 23
-# Parts into which a smaller index is cut as well, unless they would hold fewer vectors than ``BLOCK``.
-PARTS = 32
+# Parts of the index, and groups of queries at least. A query brings back up to ``k`` rows from each part.
+PARTS, GROUPS = 16, 2
 # Queries and vectors multiplied at once.
 BLOCK = 1024
 # How many standard deviations above its mean product a cell is expected to reach.
@@ -96,14 +99,26 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def nearest_first(found: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of (query_id, vec_id, score) for each query, by query and rank; ties go to the smaller id."""
+    query, own, score = (found[c].to_numpy() for c in ("query_id", "vec_id", "score"))
+    order = np.lexsort((own, -score, query))
+    return found.take(order[places_in_runs(query[order]) < k])
+
+
 class Best:
-    """The ``k`` largest inner products of each query in a block with the vectors seen so far."""
+    """The ``k`` largest inner products of each query in a block with the vectors seen so far.
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, longest: float, k: int):
+    ``least`` is the score that a vector must reach to be of interest to a query.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, queries: np.ndarray, least: np.ndarray, own: np.ndarray, vectors: np.ndarray, longest: float, k: int
+    ):
         self.ids, self.queries, self.own, self.vectors, self.k = ids, queries, own, vectors, k
         # Matrix products differ by rounding from the exact scores; no more than by this.
         self.slack = 4e-16 * queries.shape[1] * longest * np.linalg.norm(queries, axis=1)
-        self.least = np.full(len(ids), -np.inf)
+        self.least = least - 2 * self.slack
         self.seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.waiting = 0
 
@@ -129,7 +144,7 @@ class Best:
         query, vector, product = (np.concatenate(c) for c in zip(none, *self.seen, strict=True))
         order = np.lexsort((-product, query))
         last = order[places_in_runs(query[order]) == self.k - 1]
-        self.least[query[last]] = product[last] - 2 * self.slack[query[last]]
+        self.least[query[last]] = np.maximum(self.least[query[last]], product[last] - 2 * self.slack[query[last]])
         kept = product >= self.least[query]
         self.seen, self.waiting = [(query[kept], vector[kept], product[kept])], 0
 
@@ -141,32 +156,16 @@ class Best:
         score = np.zeros(len(query))
         for d in range(self.queries.shape[1]):
             score += self.queries[query, d] * self.vectors[vector, d]
-        order = np.lexsort((self.own[vector], -score, query))
-        order = order[places_in_runs(query[order]) < self.k]
-        return pa.table([self.ids[query[order]], self.own[vector[order]], score[order]], ["query_id", "vec_id", "score"])
+        return nearest_first(pa.table([self.ids[query], self.own[vector], score], ["query_id", "vec_id", "score"]), self.k)
 
 
-def nearest(
-    vectors: DataFrame,
-    is_query,
-    k: int = 20,
-    visited: float = VISITED,
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-) -> DataFrame:
-    """The ``k`` nearest other vectors found for each row that ``is_query`` (a condition on vec_id) selects.
-
-    Returns query_id, rank (from 1), vec_id and score, the inner product in double
-    precision; ties go to the smaller vec_id. Vectors that are null, zero or hold
-    null or non-finite components take no part, nor do those without an id or of
-    another length than most. A repeated id counts once, with its least vector.
-    With ``k`` other vectors or fewer, all are returned. Other columns are ignored.
-    """
+def best_of_parts(vectors: DataFrame, is_query, k: int, visited: float, id_column: str, vector_column: str) -> DataFrame:
+    """The ``k`` nearest (query_id, vec_id, score) that each query finds in each part of the index; see ``nearest``."""
     spark = vectors.sparkSession
     rows = written(usable(vectors, id_column, vector_column), spark, "vectors")
     total = rows.count()
     if total < 2:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+        return spark.createDataFrame([], "query_id bigint, vec_id bigint, score double")
     # A share of all rows, chosen by hash, that keeps the sample within its bound.
     share = min(1.0, SAMPLE_ROWS / total)
     chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) <= int(share * (1 << 30))
@@ -197,14 +196,13 @@ def nearest(
         for o, axis, dimensions in zip(off, (1, 0), (half, sample.shape[1] - half), strict=True)
     ]
     most = max(1, HELD // sample.shape[1])
-    parts = max(-(-total // most), min(PARTS, -(-total // BLOCK)))
-    groups = max(1, -(-placed.where(is_query).count() // most))
+    groups = max(GROUPS, -(-placed.where(is_query).count() // most))
     # Parts hold whole cells as far as they can; a crowded cell is spread over several.
     starts = np.cumsum(counts) - counts
     cells = spark.createDataFrame([(int(c), int(starts[c]), int(counts[c])) for c in counts.nonzero()[0]], "cell int, start bigint, n bigint")
     place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("n"))
     index = placed.join(F.broadcast(cells), "cell").select(
-        "vec_id", "v", "cell", F.floor(place * parts / total).cast("int").alias("part"),
+        "vec_id", "v", "cell", F.floor(place * PARTS / total).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
     )
 
@@ -221,38 +219,77 @@ def nearest(
             out.append(first[i] + second[j] + 1e-9 * (np.abs(first).max() + np.abs(second).max()))
         return pd.Series(out)
 
-    queries = placed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("point"), last_visit("v").alias("last")).select(
-        "*", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+    queries = placed.where(is_query).select("vec_id", "v", last_visit("v").alias("last")).select(
+        "*", F.lit(-1).alias("cell"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"),
     )
 
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = []
-        if len(asked) and len(held):
-            ids, last, x = asked["query_id"].to_numpy(), asked["last"].to_numpy(), matrix(asked["point"])
-            own, cell, y = held["vec_id"].to_numpy(), held["cell"].to_numpy(), matrix(held["v"])
-            # A query takes at most k of equal vectors, those with the smallest ids, and may be one itself.
-            same = np.unique(np.ascontiguousarray(y).view(f"V{y.itemsize * y.shape[1]}").ravel(), return_inverse=True)[1]
-            order = np.lexsort((own, same))
-            order = order[places_in_runs(same[order]) <= k]
-            order = order[np.argsort(cell[order], kind="stable")]
-            own, cell, y = own[order], cell[order], y[order]
-            longest = max(np.linalg.norm(y[i : i + BLOCK].astype(np.float64), axis=1).max() for i in range(0, len(y), BLOCK))
-            edges = np.append(np.flatnonzero(places_in_runs(cell) % BLOCK == 0), len(cell))
-            for start in range(0, len(ids), BLOCK):
-                block = slice(start, start + BLOCK)
-                best = Best(ids[block], x[block].astype(np.float64), own, y, longest, k)
-                first, second = expected(best.queries)
-                for begin, end in zip(edges[:-1], edges[1:], strict=True):
-                    i, j = divmod(cell[begin], size)
-                    visitors = np.flatnonzero(first[:, i] + second[:, j] <= last[block])
-                    if len(visitors):
-                        best.see(visitors, begin, end)
-                found.append(best.found())
-        none = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])
-        return pa.concat_tables([none, *found])
-
-    scored = queries.groupBy("group", "part").cogroup(index.groupBy("group", "part")).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    def meet(asked: pa.Table, held: pa.Table, before: pa.Table) -> pa.Table:
+        """The best of each query, given the best ``before`` it met the vectors ``held``."""
+        ids, last, x = asked["vec_id"].to_numpy(), asked["last"].to_numpy(), matrix(asked["v"])
+        own, cell, y = held["vec_id"].to_numpy(), held["cell"].to_numpy(), matrix(held["v"])
+        full = np.flatnonzero(places_in_runs(before["query_id"].to_numpy()) == k - 1)
+        least = np.full(len(ids), -np.inf)
+        least[np.searchsorted(ids, before["query_id"].to_numpy()[full])] = before["score"].to_numpy()[full]
+        # A query takes at most k of equal vectors, those with the smallest ids, and may be one itself.
+        same = np.unique(np.ascontiguousarray(y).view(f"V{y.itemsize * y.shape[1]}").ravel(), return_inverse=True)[1]
+        order = np.lexsort((own, same))
+        order = order[places_in_runs(same[order]) <= k]
+        order = order[np.argsort(cell[order], kind="stable")]
+        own, cell, y = own[order], cell[order], y[order]
+        longest = max(np.linalg.norm(y[i : i + BLOCK].astype(np.float64), axis=1).max() for i in range(0, len(y), BLOCK))
+        edges = np.append(np.flatnonzero(places_in_runs(cell) % BLOCK == 0), len(cell))
+        found = [before]
+        for start in range(0, len(ids), BLOCK):
+            block = slice(start, start + BLOCK)
+            best = Best(ids[block], x[block].astype(np.float64), least[block], own, y, longest, k)
+            first, second = expected(best.queries)
+            for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                i, j = divmod(cell[begin], size)
+                visitors = np.flatnonzero(first[:, i] + second[:, j] <= last[block])
+                if len(visitors):
+                    best.see(visitors, begin, end)
+            found.append(best.found())
+        return nearest_first(pa.concat_tables(found), k)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A group of queries, sorted by id, and then the vectors of one part, sorted by cell."""
+        found = pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_id", "vec_id", "score"])
+        asked, held, rows = [], [], 0
+        for batch in batches:
+            n = int((batch.column("cell").to_numpy() < 0).sum())
+            asked += [batch.slice(0, n)] if n else []
+            held += [batch.slice(n)] if n < batch.num_rows else []
+            rows += batch.num_rows - n
+            if asked and rows >= most:
+                found = meet(pa.Table.from_batches(asked), pa.Table.from_batches(held), found)
+            if not asked or rows >= most:
+                held, rows = [], 0
+        if asked and held:
+            found = meet(pa.Table.from_batches(asked), pa.Table.from_batches(held), found)
+        yield from found.combine_chunks().to_batches()
+
+    met = queries.unionByName(index, allowMissingColumns=True).repartition("group", "part").sortWithinPartitions("group", "part", "cell", "vec_id")
+    return met.groupBy("group", "part").applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+
+def nearest(
+    vectors: DataFrame,
+    is_query,
+    k: int = 20,
+    visited: float = VISITED,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """The ``k`` nearest other vectors found for each row that ``is_query`` (a condition on vec_id) selects.
+
+    Returns query_id, rank (from 1), vec_id and score, the inner product in double
+    precision; ties go to the smaller vec_id. Vectors that are null, zero or hold
+    null or non-finite components take no part, nor do those without an id or of
+    another length than most. A repeated id counts once, with its least vector.
+    With ``k`` other vectors or fewer, all are returned. Other columns are ignored.
+    """
+    scored = best_of_parts(vectors, is_query, k, visited, id_column, vector_column)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -87,3 +87,13 @@ def test_few_or_no_vectors(spark):
     assert nearest(spark.createDataFrame([], schema), F.col("vec_id") % 20 == 0).count() == 0
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], schema)
     assert [tuple(r) for r in nearest(two, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 1, 0.5)]
+
+
+def test_a_query_brings_back_no_more_rows_from_a_larger_index(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "HELD", 40 * 5)
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=5).tolist()) for i in range(2400)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for size in (800, 2400):
+        found = neighbours.best_of_parts(df.where(F.col("vec_id") < size), F.col("vec_id") % 20 == 0, 1, 1.0, "vec_id", "embedding")
+        assert size // 20 <= found.count() <= neighbours.PARTS * size // 20
