@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feastline.llm.common import free_name, mix, pairs_at_driver, rows_of, split_words, table, window_hashes, word_hashes, written
@@ -48,7 +48,7 @@ FREQUENCIES = 1 << 20
 LINKS_AT_ONCE = 1_000_000
 # Bits that tell most pairs of different texts apart before their runs are fetched; a multiple of 64.
 MARKS = 512
-# Bits of the table that tells where texts with candidates are read; a multiple of 64.
+# Bits of a table that tells which rows may have one of many keys; a multiple of 64.
 KEY_BITS = 1 << 26
 
 
@@ -132,6 +132,24 @@ def sketched(rows: DataFrame) -> DataFrame:
     return written(made.withColumn("node", F.monotonically_increasing_id()), rows.sparkSession, "sketches")
 
 
+def key_table(keys: DataFrame) -> DataFrame:
+    """The one column of ``keys`` as a table of bits, stored as words of 64: each key sets the bit that its hash names.
+
+    It has at most ``KEY_BITS`` / 64 rows for any number of keys, so it fits every
+    executor, and large rows can be told apart by it where they are read.
+    """
+    cell = F.pmod(F.xxhash64(keys.columns[0]), F.lit(KEY_BITS))
+    bit = F.expr("shiftleft(1L, cast(cell % 64 as int))")
+    words = keys.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return F.broadcast(written(words, keys.sparkSession, "key-bits"))
+
+
+def may_be_in(key: Column, words: DataFrame) -> Column:
+    """Condition to join rows with a ``key_table``: true for all keys in it, and for few others while it has room."""
+    cell = F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+    return (F.floor(cell / 64) == words["word"]) & (F.getbit(words["bits"], (cell % 64).cast("int")) == 1)
+
+
 def runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` (text_key and more) with the texts' runs as 32-bit numbers, their count ``size`` and their marks, stored.
 
@@ -140,19 +158,6 @@ def runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     by hashed keys leaves out nearly all others where they are read, and the keys
     themselves decide.
     """
-    spark = rows.sparkSession
-    cell = F.pmod(F.xxhash64("text_key"), F.lit(KEY_BITS))
-    bit = F.expr("shiftleft(1L, cast(cell % 64 as int))")
-    words = wanted.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    places, bits = pairs_at_driver(words, "word", "bits", KEY_BITS // 64)
-    held = np.zeros(KEY_BITS // 64, np.int64)
-    held[places] = bits
-    shipped = spark.sparkContext.broadcast(held)
-
-    @F.pandas_udf("boolean")
-    def may_be_wanted(cells: pd.Series) -> pd.Series:
-        c = cells.to_numpy()
-        return pd.Series(shipped.value[c // 64] >> (c % 64) & 1 == 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,10 +167,12 @@ def runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                 columns = [part.column("text_key"), pa.array([len(r) for r in runs], pa.int64()), as_lists([marks(r) for r in runs])]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([r.tobytes() for r in runs], pa.binary())], ["text_key", "size", "marks", "runs"])
 
-    made = rows.where(may_be_wanted(cell)).select("text_key", "text").mapInArrow(run, "text_key binary, size bigint, marks array<bigint>, runs binary")
+    words = key_table(wanted.select("text_key"))
+    likely = rows.join(words, may_be_in(rows["text_key"], words), "left_semi").select("text_key", "text")
+    made = likely.mapInArrow(run, "text_key binary, size bigint, marks array<bigint>, runs binary")
     # Equal texts have equal runs.
     once = made.groupBy("text_key").agg(*[F.first(c).alias(c) for c in ("size", "marks", "runs")])
-    return written(once.join(wanted, "text_key").drop("text_key"), spark, "candidate-runs")
+    return written(once.join(wanted, "text_key").drop("text_key"), rows.sparkSession, "candidate-runs")
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -391,14 +398,33 @@ def group_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return found.select(id_column, "text_key", "group_id", "keeper")
 
 
+def row_key(text_key: Column, doc_id: Column) -> Column:
+    """A text and an id as one key, which is never null."""
+    return F.concat_ws(" ", F.hex(text_key), doc_id.cast("bigint"))
+
+
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents, with all their columns, that stand for their groups: the one with the least id of each."""
-    groups = group_documents(docs, id_column, text_column)
-    kept = groups.where(F.col("keeper") & F.col(id_column).eqNullSafe(F.col("group_id"))).select("text_key", "group_id").distinct()
-    own = free_name(docs, "kept")
-    kept = kept.select(F.struct("text_key", "group_id").alias(own))
-    key = F.struct(F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit("")))).alias("text_key"), F.col(id_column).cast("bigint").alias("group_id"))
-    return docs.join(kept, key.eqNullSafe(F.col(own)), "inner").dropDuplicates([own]).select(*[docs[c] for c in docs.columns])
+    """The documents, with all their columns, that stand for their groups: the one with the least id of each.
+
+    Documents are large and most of them stay, so they are not moved to be told
+    apart. Those whose key is surely not among the others' stay where they are
+    read; only the few that a table of bits leaves in doubt, and rows that repeat
+    both text and id, are joined with the keys that stay.
+    """
+    spark = docs.sparkSession
+    stays = F.col("keeper") & F.col(id_column).eqNullSafe(F.col("group_id"))
+    keys = group_documents(docs, id_column, text_column).select(row_key(F.col("text_key"), F.col(id_column)).alias("key"), stays.alias("stays"))
+    keys = written(keys.groupBy("key").agg(F.first("stays").alias("stays"), F.count("*").alias("n")), spark, "document-keys")
+    others = key_table(keys.where("not stays or n > 1").select("key"))
+    doubtful = written(keys.where("stays").join(others, may_be_in(keys["key"], others), "left_semi").select("key"), spark, "doubtful-keys")
+    likely = key_table(doubtful)
+
+    own = row_key(F.unhex(F.md5(F.coalesce(docs[text_column], F.lit("")))), docs[id_column])
+    sure = docs.join(others, may_be_in(own, others), "left_anti")
+    name = free_name(docs, "kept")
+    held = docs.join(likely, may_be_in(own, likely), "left_semi").withColumn(name, own)
+    checked = held.join(doubtful.toDF(name), name).dropDuplicates([name]).select(*docs.columns)
+    return sure.union(checked)
 
 
 def duplicate_groups(spark, folder: str) -> DataFrame:

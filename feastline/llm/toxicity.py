@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ THRESHOLD = 0.3
 BLOCK, FIRST_BLOCKS = 64, 4
 # Weight of the share of toxic examples against the votes.
 PRIOR_WEIGHT = 0.002
-REMEMBERED = 500_000
+# Words whose terms a task remembers.
+REMEMBERED = 100_000
+EVIDENCE = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -266,12 +269,15 @@ def score_texts(docs: DataFrame, model: Examples, text_column: str = "text", pre
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, evidence array<struct<doc_id:bigint,cosine:double,toxic:int>>")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("score double, evidence array<struct<doc_id:bigint,cosine:double,toxic:int>>")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         examples = shipped.value
         known = Terms(examples.hashes)
         for texts in batches:
-            yield pd.DataFrame([examples.score(*known.count(t or "")) for t in texts], columns=["score", "evidence"])
+            # One text at a time becomes a Python string, since a batch may hold many large ones.
+            found = [examples.score(*known.count(t.as_py() or "")) for t in texts]
+            evidence = pa.array([[dict(zip(EVIDENCE.names, e, strict=True)) for e in own] for _, own in found], pa.list_(EVIDENCE))
+            yield pa.StructArray.from_arrays([pa.array([score for score, _ in found], pa.float64()), evidence], ["score", "evidence"])
 
     both = free_name(docs, "scored")
     scored = docs.withColumn(both, scores(F.col(text_column)))

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -138,3 +138,21 @@ def test_runs_are_stored_for_wanted_texts_alone(spark, monkeypatch):
 def test_sketches_do_not_hold_the_runs(spark):
     rows = spark.createDataFrame([(1, "a b " * 5000, b"key")], "doc_id long, text string, text_key binary")
     assert nd.sketched(rows).columns == ["doc_id", "text_key", "sketch", "node"]
+
+
+def test_documents_that_stay_are_not_moved(spark):
+    docs = spark.createDataFrame([(i, f"own words of text {i}") for i in range(50)], "doc_id long, text string")
+    kept = nd.keep_one_of_each(docs)
+    above, _, below = kept._jdf.queryExecution().executedPlan().toString().partition("LeftAnti")
+    assert below and "Exchange hashpartitioning" not in above
+    assert kept.count() == 50
+
+
+def test_one_row_stays_of_each_group_when_the_bits_tell_little(spark, monkeypatch):
+    # With so few bits, nearly every row is in doubt.
+    monkeypatch.setattr(nd, "KEY_BITS", 64)
+    rows = [(i, f"own words of text {i % 150}", i) for i in range(200)] + [(3, "own words of text 3", -1), (None, "no id", 1), (None, "no id", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, word long")
+    kept = nd.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([*range(150), None])
